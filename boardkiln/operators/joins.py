@@ -1,0 +1,20 @@
+"""Join helpers."""
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a catalog-sized side is broadcast.  Catalog rows (boards,
+# sources, templates metadata) are a few hundred bytes, so this stays far below the
+# executor memory a broadcast may take.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the side is left to
+    the planner, which shuffles both sides (with adaptive skew-join splitting).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
