@@ -25,7 +25,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     of :func:`boardkiln.session.prepare`.
     """
     content = F.col("content")
-    valid_utf8 = F.expr("is_valid_utf8(content)")
+    valid_utf8 = F.call_function("is_valid_utf8", content)
     has_bom = F.substring(content, 1, 3) == F.lit(UTF8_BOM)
     as_utf8 = content.cast("string")
     as_cp949 = F.decode(content, CP949)
