@@ -178,3 +178,24 @@ def test_order_survives_many_partitions(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     b = {r.board: r.csv_text for r in M.assemble_csv_job(spark, root).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.1"])
+def test_typed_read_matches_python_csv(spark, data_root, sf):
+    from boardkiln.operators import typed
+
+    root = os.path.join(data_root, sf)
+    fs, merges = expected_merges(root)
+    want = set()
+    for b, (_, ls) in merges.items():
+        if not ls:
+            continue
+        recs = [r for r in csv.reader(io.StringIO("\n".join(ls) + "\n", newline="")) if r]
+        for i, r in enumerate(recs[1:], 1):
+            for j, v in enumerate(r):
+                want.add((b, i, recs[0][j] if j < len(recs[0]) else f"_c{j}", v if v != "" else None))
+    values = typed.csv_typed_read_job(spark, root)
+    assert {(r.board, r.record_no, r.column_name, r.value) for r in values.collect()} == want
+    board = sorted(merges)[0]
+    one = typed.typed_board(values, board)
+    assert one.count() == values.where(values.board == board).select("record_no").distinct().count()
