@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from boardkiln.functions.text import strip_space
 from boardkiln.operators.joins import broadcast_if_small
 from boardkiln.operators.metrics import DEFAULT_START, _revenue
-from boardkiln.operators.orders import CURRENT_ORDERS_SQL, counted_orders, current_orders
+from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.functions.text import month_label
 from boardkiln.sources.tables import read_table
 from boardkiln.session import shared_root
@@ -92,7 +92,8 @@ def member_identity_groups_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scorecard_by_person_job(spark: SparkSession, root: str) -> DataFrame:
-    counted = counted_orders(current_orders(read_table(spark, root, "service_orders")), DEFAULT_START)
+    feed = read_table(spark, root, "service_orders")
+    counted = counted_orders(current_orders(feed, METRIC_COLUMNS, versions=False), DEFAULT_START)
     return scorecard_by_person(counted, identity_groups(read_table(spark, root, "members")))
 
 

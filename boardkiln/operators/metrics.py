@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import month_label
-from boardkiln.operators.orders import CURRENT_ORDERS_SQL, counted_orders, current_orders
+from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.sources.tables import read_table
 
 DEFAULT_START = "2021-01-01"
@@ -206,7 +206,8 @@ def order_value_quantiles(counted: DataFrame, accuracy: int = 10000) -> DataFram
 # -- jobs over a folder of tables -------------------------------------------------------
 
 def _counted(spark: SparkSession, root: str, start_date: str | None = None) -> DataFrame:
-    return counted_orders(current_orders(read_table(spark, root, "service_orders")), start_date)
+    feed = read_table(spark, root, "service_orders")
+    return counted_orders(current_orders(feed, METRIC_COLUMNS, versions=False), start_date)
 
 
 def monthly_scorecard_job(spark: SparkSession, root: str) -> DataFrame:

@@ -35,25 +35,30 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     return feed.select(*cols, reason.alias("reason"))
 
 
-def current_orders(feed: DataFrame) -> DataFrame:
+# Columns the metric jobs read from the current state; narrower than the feed, so the
+# scan skips free text such as memos.
+METRIC_COLUMNS = ["member_id", "ordered_at", "status", "service", "channel", "paid_won"]
+
+
+def current_orders(feed: DataFrame, columns: list[str] | None = None, versions: bool = True) -> DataFrame:
     """Latest version of every order, by ``updated_at`` and regardless of load order.
 
     One aggregation keyed by ``order_id``: ``max_by`` picks the newest version and the
-    set of distinct ``updated_at`` values counts versions, so copies count once and
-    replaying the feed in any batch split gives the same table.
+    count of distinct ``updated_at`` values counts versions, so copies count once and
+    replaying the feed in any batch split gives the same table.  ``columns`` limits the
+    carried columns (the struct hides them from column pruning, so only these are read).
     """
-    value_cols = [c for c in ORDER_COLUMNS if c != "order_id"]
+    value_cols = [c for c in (columns or ORDER_COLUMNS) if c != "order_id"]
     latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("updated_at"))
-    agg = (
-        feed.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(latest.alias("v"), F.count_distinct("updated_at").alias("n_versions"))
-    )
+    aggs = [latest.alias("v")]
+    if versions:
+        aggs.append(F.count_distinct("updated_at").alias("n_versions"))
+    agg = feed.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*aggs)
     cols = [F.col("order_id")] + [
         (normalise_status(F.col("v.status")) if c == "status" else F.col(f"v.{c}")).alias(c)
         for c in value_cols
     ]
-    return agg.select(*cols, "n_versions")
+    return agg.select(*cols, *(["n_versions"] if versions else []))
 
 
 def counted_orders(current: DataFrame, start_date: str | None = None) -> DataFrame:
@@ -131,8 +136,8 @@ def order_feed_quality_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    return orphan_orders(current_orders(read_table(spark, root, "service_orders")),
-                         read_table(spark, root, "members"))
+    current = current_orders(read_table(spark, root, "service_orders"), ["member_id", "ordered_at"], versions=False)
+    return orphan_orders(current, read_table(spark, root, "members"))
 
 
 # -- reference SQL (DuckDB) over tables registered under their own names ----------------

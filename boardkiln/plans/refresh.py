@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.operators import metrics
-from boardkiln.operators.orders import counted_orders, current_orders
+from boardkiln.operators.orders import METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.sources import storage
 from boardkiln.sources.csvout import write_csv_file
 from boardkiln.sources.tables import read_table
@@ -33,11 +33,18 @@ class RefreshResult:
     failed: bool
 
 
-def standard_extracts(feed: DataFrame, members: DataFrame, start_date: str = metrics.DEFAULT_START
-                      ) -> dict[str, Callable[[], DataFrame]]:
-    """The three metric extracts, each built from its own arguments when called."""
+def standard_extracts(spark: SparkSession, feed: DataFrame, members: DataFrame, work_dir: str,
+                      start_date: str = metrics.DEFAULT_START) -> dict[str, Callable[[], DataFrame]]:
+    """The three metric extracts, each built from its own arguments when called.
+
+    The current counted orders they all start from are computed once and staged in
+    ``work_dir``, so the order feed is shuffled once for all three extracts.
+    """
+    current = counted_orders(current_orders(feed, METRIC_COLUMNS, versions=False))
+    current.write.parquet(work_dir)
+
     def counted(start=None):
-        return counted_orders(current_orders(feed), start)
+        return counted_orders(spark.read.parquet(work_dir), start)
 
     return {
         "monthly_scorecard": lambda: metrics.monthly_scorecard(counted(start_date)),
@@ -81,14 +88,20 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 # -- jobs over a folder of tables -------------------------------------------------------
 
-def _extracts(spark: SparkSession, root: str):
-    return standard_extracts(read_table(spark, root, "service_orders"), read_table(spark, root, "members"))
+def _run(spark: SparkSession, root: str, out: str, stop_after: int | None = None) -> RefreshResult:
+    work = f"{out}/_staging/counted-{uuid.uuid4().hex}"
+    extracts = standard_extracts(spark, read_table(spark, root, "service_orders"),
+                                 read_table(spark, root, "members"), work)
+    try:
+        return refresh(spark, extracts, out, stop_after=stop_after)
+    finally:
+        storage.remove_own(spark, work)
 
 
 def refresh_extracts_job(spark: SparkSession, root: str) -> DataFrame:
     from boardkiln.session import run_folder
 
-    return refresh(spark, _extracts(spark, root), run_folder(spark, "extracts")).status
+    return _run(spark, root, run_folder(spark, "extracts")).status
 
 
 def extract_restart_recovery_job(spark: SparkSession, root: str) -> DataFrame:
@@ -97,10 +110,10 @@ def extract_restart_recovery_job(spark: SparkSession, root: str) -> DataFrame:
 
     out = run_folder(spark, "extracts")
     try:
-        refresh(spark, _extracts(spark, root), out, stop_after=1)
+        _run(spark, root, out, stop_after=1)
     except RefreshStopped:
         pass
-    return refresh(spark, _extracts(spark, root), out).status
+    return _run(spark, root, out).status
 
 
 def csv_export_job(spark: SparkSession, root: str) -> DataFrame:
@@ -130,6 +143,7 @@ GROUP BY 1
 def sql_extract_job(spark: SparkSession, root: str) -> DataFrame:
     from boardkiln.sources.extract import run_sql
 
-    views = {"current_orders": current_orders(read_table(spark, root, "service_orders"))}
+    feed = read_table(spark, root, "service_orders")
+    views = {"current_orders": current_orders(feed, METRIC_COLUMNS, versions=False)}
     variables = [("service_line", "'wash_fold'"), ("end_at", "timestamp_ntz'2027-01-01 00:00:00'")]
     return run_sql(spark, EXAMPLE_EXTRACT_SQL, {"start_date": "2021-01-01"}, variables, views)

@@ -14,8 +14,10 @@ from boardkiln.sources.tables import read_table
 
 def test_refresh_writes_passing_extracts(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.01")
-    res = R.refresh(spark, R.standard_extracts(read_table(spark, root, "service_orders"),
-                                               read_table(spark, root, "members")), scratch)
+    def ex(tag):
+        return R.standard_extracts(spark, read_table(spark, root, "service_orders"),
+                                   read_table(spark, root, "members"), f"{scratch}/_work-{tag}")
+    res = R.refresh(spark, ex("a"), scratch)
     rows = {r.extract: (r.n_rows, r.passed, r.written) for r in res.status.collect()}
     assert rows == {"monthly_scorecard": (72, True, True), "growth_scoreboard": (72, True, True),
                     "first_order_yoy": (63, True, True)}
@@ -27,8 +29,7 @@ def test_refresh_writes_passing_extracts(spark, data_root, scratch):
     body = raw.decode("utf-8-sig").split("\n")[1:-1]
     assert body == [",".join(str(x) for x in r) for r in want]
     first = {n: open(f"{scratch}/{n}.csv", "rb").read() for n in rows}
-    R.refresh(spark, R.standard_extracts(read_table(spark, root, "service_orders"),
-                                         read_table(spark, root, "members")), scratch)
+    R.refresh(spark, ex("b"), scratch)
     assert {n: open(f"{scratch}/{n}.csv", "rb").read() for n in rows} == first
 
 
@@ -55,14 +56,15 @@ def test_failed_extract_does_not_stop_others(spark, scratch):
 def test_restart_after_stop(spark, data_root, scratch):
     root = os.path.join(data_root, "sf0.01")
 
-    def ex():
-        return R.standard_extracts(read_table(spark, root, "service_orders"), read_table(spark, root, "members"))
+    def ex(tag):
+        return R.standard_extracts(spark, read_table(spark, root, "service_orders"),
+                                   read_table(spark, root, "members"), f"{scratch}/_work-{tag}")
     with pytest.raises(R.RefreshStopped):
-        R.refresh(spark, ex(), scratch, stop_after=1)
+        R.refresh(spark, ex("a"), scratch, stop_after=1)
     assert os.path.exists(f"{scratch}/monthly_scorecard.csv") and not os.path.exists(f"{scratch}/first_order_yoy.csv")
-    res = R.refresh(spark, ex(), scratch)
+    res = R.refresh(spark, ex("b"), scratch)
     once = f"{scratch}/once"
-    R.refresh(spark, ex(), once)
+    R.refresh(spark, ex("c"), once)
     for n in ("monthly_scorecard", "growth_scoreboard", "first_order_yoy"):
         assert open(f"{scratch}/{n}.csv", "rb").read() == open(f"{once}/{n}.csv", "rb").read()
     assert res.status.count() == 3
