@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardkiln.operators.joins import broadcast_if_small
+from boardkiln.session import shared_root
 from boardkiln.sources.csvfiles import decode_files, file_facts, split_lines
 from boardkiln.sources.tables import read_table
 
@@ -74,13 +75,20 @@ def board_status(parts: DataFrame) -> DataFrame:
 
 
 class Merge:
-    """The merge of every board's sources, built once and shared by the checks."""
+    """The merge of every board's sources, built once and shared by the checks.
+
+    Per-file metadata (encoding, line count, header) is computed in one pass over the
+    file bytes and checkpointed to the shared checkpoint folder; every status and check
+    reads it from there.  Only jobs that need the text itself scan the bytes again.
+    """
 
     def __init__(self, boards: DataFrame, files: DataFrame):
         self.boards = boards
         self.decoded = decode_files(files)
         self.facts = file_facts(self.decoded)
-        self.parts = part_status(board_parts(boards), self.facts)
+        shared_root(files.sparkSession)
+        self.meta = self.facts.select("path", "encoding", "n_lines", "header", "blank_header").checkpoint()
+        self.parts = part_status(board_parts(boards), self.meta)
         self.status = board_status(self.parts)
         ok = self.status.where("ok").select("board")
         self.ok_parts = broadcast_if_small(

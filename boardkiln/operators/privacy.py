@@ -21,36 +21,47 @@ def header_hits(m: Merge) -> DataFrame:
     return first.select("board", F.explode(header_keywords(F.col("header"))).alias("keyword"))
 
 
-def _file_scan(m: Merge, rule: str) -> DataFrame:
-    pattern = RULES[rule]
-    return m.facts.where(F.col("norm").isNotNull()).select(
-        "path", lines_hit(F.col("body"), pattern).alias("hits"), first_match(F.col("body"), pattern).alias("first")
-    )
+def _scan(text: F.Column) -> list[F.Column]:
+    """Hit-line counts and first matches of both value rules over one text."""
+    out = []
+    for rule, pattern in RULES.items():
+        out.append(lines_hit(text, pattern).alias(f"{rule}_hits"))
+        out.append(first_match(text, pattern).alias(f"{rule}_first"))
+    return out
 
 
-def _part_scan(m: Merge, rule: str, scan_rows: int) -> DataFrame:
-    """Per usable part, the rule over its body lines that fall within the first ``scan_rows``."""
-    pattern = RULES[rule]
+def _part_scans(m: Merge, scan_rows: int | None) -> DataFrame:
+    """Per usable part of a board, both rules over its body lines (all of them, or those
+    within the first ``scan_rows`` body lines of the board)."""
+    if scan_rows is None:
+        per_file = m.facts.where(F.col("norm").isNotNull()).select("path", *_scan(F.col("body")))
+        return m.ok_parts.join(per_file, "path").drop("path", "offset")
     body = m.ok_parts.join(m.facts.select("path", "body"), "path")
     window = F.slice(F.split(F.col("body"), "\n", -1), 1, F.greatest(F.lit(scan_rows) - F.col("offset"), F.lit(0)))
     limited = F.when(F.col("body") == "", F.lit("")).otherwise(F.array_join(window, "\n"))
-    return body.select("board", "position", limited.alias("b")).select(
-        "board", "position", lines_hit(F.col("b"), pattern).alias("hits"),
-        first_match(F.col("b"), pattern).alias("first"),
-    )
+    return body.select("board", "position", *_scan(limited))
+
+
+def value_scan(m: Merge, scan_rows: int | None = None) -> DataFrame:
+    """Per merged board: hit-line count and first match of every value rule, in one pass.
+
+    A board's first match comes from its first part (in declared order) that has one.
+    """
+    aggs = []
+    for rule in RULES:
+        aggs.append(F.sum(f"{rule}_hits").cast("bigint").alias(f"{rule}_hits"))
+        aggs.append(F.min(F.when(F.col(f"{rule}_first").isNotNull(),
+                                 F.struct("position", F.col(f"{rule}_first").alias("m")))).alias(f"{rule}_first"))
+    agg = _part_scans(m, scan_rows).groupBy("board").agg(*aggs)
+    return agg.select("board", *[c for rule in RULES for c in (F.col(f"{rule}_hits"), F.col(f"{rule}_first.m").alias(f"{rule}_first"))])
 
 
 def value_hits(m: Merge, rule: str, scan_rows: int | None = None) -> DataFrame:
     """``board, n_lines_hit, first_match`` for boards with a matching body line."""
-    if scan_rows is None:
-        per_part = m.ok_parts.join(_file_scan(m, rule), "path").select("board", "position", "hits", "first")
-    else:
-        per_part = _part_scan(m, rule, scan_rows)
-    agg = per_part.groupBy("board").agg(
-        F.sum("hits").cast("bigint").alias("n_lines_hit"),
-        F.min(F.when(F.col("first").isNotNull(), F.struct("position", "first"))).alias("f"),
+    v = value_scan(m, scan_rows)
+    return v.where(F.col(f"{rule}_hits") > 0).select(
+        "board", F.col(f"{rule}_hits").alias("n_lines_hit"), F.col(f"{rule}_first").alias("first_match")
     )
-    return agg.where(F.col("n_lines_hit") > 0).select("board", "n_lines_hit", F.col("f.first").alias("first_match"))
 
 
 def findings(m: Merge, scan_rows: int | None = None) -> DataFrame:
@@ -59,14 +70,16 @@ def findings(m: Merge, scan_rows: int | None = None) -> DataFrame:
         "board", F.lit("header").alias("rule"), "keyword",
         F.lit(None).cast("bigint").alias("n_hits"), F.lit(None).cast("string").alias("preview"),
     )
-    out = head
-    for rule in ("phone", "email"):
-        v = value_hits(m, rule, scan_rows).select(
-            "board", F.lit(rule).alias("rule"), F.lit(None).cast("string").alias("keyword"),
-            F.col("n_lines_hit").alias("n_hits"), masked(F.col("first_match")).alias("preview"),
-        )
-        out = out.unionByName(v)
-    return out
+    v = value_scan(m, scan_rows)
+    rows = F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(f"{rule}_hits").alias("n_hits"),
+                 masked(F.col(f"{rule}_first")).alias("preview"))
+        for rule in RULES
+    ])
+    values = v.select("board", F.explode(rows).alias("r")).where(F.col("r.n_hits") > 0).select(
+        "board", "r.rule", F.lit(None).cast("string").alias("keyword"), "r.n_hits", "r.preview"
+    )
+    return head.unionByName(values)
 
 
 def pii_gate(m: Merge, allow_pii: bool = False, scan_rows: int | None = None) -> DataFrame:
