@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from boardkiln.functions.text import month_label, normalise_status
 from boardkiln.operators.metrics import DEFAULT_START, monthly_scorecard
 from boardkiln.operators.orders import counted_orders
+from boardkiln.sources import storage
 from boardkiln.sources.tables import ORDER_COLUMNS, SERVICE_ORDERS
 from boardkiln.streaming.versions import committed_batches, write_batch
 
@@ -58,10 +59,10 @@ def current_from_log(spark: SparkSession, log_root: str) -> DataFrame:
     return latest.select("order_id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS if c != "order_id"])
 
 
-def _months_of_log(spark: SparkSession, log_root: str, months: DataFrame) -> DataFrame:
-    log = spark.read.parquet(log_root)
-    touched = log.join(F.broadcast(months), "mon", "left_semi")
-    latest = touched.groupBy("order_id").agg(
+def _months_of_log(spark: SparkSession, log_root: str, months: list[str]) -> DataFrame:
+    """Current rows of the orders placed in ``months``, reading only those log partitions."""
+    log = spark.read.parquet(log_root).where(F.col("mon").isin(months))
+    latest = log.groupBy("order_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c != "order_id"]), F.col("batch_id")).alias("r")
     )
     return latest.select("order_id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS if c != "order_id"])
@@ -87,13 +88,14 @@ class OrderStream:
 
     def _restate(self, batch_id: int) -> None:
         spark = self.spark
-        months = spark.read.parquet(f"{self.log_root}/batch_id={batch_id}").select("mon").distinct()
-        fresh = monthly_scorecard(counted_orders(_months_of_log(spark, self.log_root, months), self.start_date))
+        # Month labels of one batch: at most one per calendar month the feed spans.
+        touched = sorted(n.split("=", 1)[1] for n in storage.list_folders(spark, f"{self.log_root}/batch_id={batch_id}")
+                         if n.startswith("mon="))
+        fresh = monthly_scorecard(counted_orders(_months_of_log(spark, self.log_root, touched), self.start_date))
         earlier = [b for b in committed_batches(spark, self.card_root) if b < batch_id]
         if earlier:
             prev = spark.read.parquet(f"{self.card_root}/batch_id={earlier[-1]}")
-            kept = prev.join(F.broadcast(months), "mon", "left_anti")
-            fresh = kept.unionByName(fresh)
+            fresh = prev.where(~F.col("mon").isin(touched)).unionByName(fresh)
         write_batch(fresh.select("mon", "n_orders", "n_customers", "revenue"), self.card_root, batch_id)
 
     def run(self, feed: DataFrame, checkpoint: str) -> None:
