@@ -203,6 +203,31 @@ def order_value_quantiles(counted: DataFrame, accuracy: int = 10000) -> DataFram
     return agg.select("mon", "n", *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
+def service_mix(counted: DataFrame) -> DataFrame:
+    """Per month and service line: counted orders and their share of the month's orders.
+
+    The month totals come from the same grouped counts (a window over the month's few
+    service rows), so the orders are aggregated once.
+    """
+    per = counted.groupBy(month_label(F.col("ordered_at")).alias("mon"), "service").agg(
+        F.count(F.lit(1)).alias("n_orders")
+    )
+    total = F.sum("n_orders").over(Window.partitionBy("mon"))
+    return per.select("mon", "service", "n_orders", (F.col("n_orders") / total).cast("double").alias("share"))
+
+
+def coupon_performance(counted: DataFrame) -> DataFrame:
+    """Per month and coupon: orders, customers, discount given and amount charged."""
+    return counted.where(F.col("coupon_code").isNotNull()).groupBy(
+        month_label(F.col("ordered_at")).alias("mon"), "coupon_code"
+    ).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_distinct("member_id").alias("n_customers"),
+        F.coalesce(F.sum("discount_won"), F.lit(0)).cast("bigint").alias("discount"),
+        _revenue().alias("revenue"),
+    )
+
+
 # -- jobs over a folder of tables -------------------------------------------------------
 
 def _counted(spark: SparkSession, root: str, start_date: str | None = None) -> DataFrame:
@@ -246,6 +271,16 @@ def approx_monthly_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_monthly_customers(_counted(spark, root, DEFAULT_START))
 
 
+def service_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return service_mix(_counted(spark, root))
+
+
+def coupon_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    feed = read_table(spark, root, "service_orders")
+    cols = ["member_id", "ordered_at", "status", "paid_won", "coupon_code", "discount_won"]
+    return coupon_performance(counted_orders(current_orders(feed, cols, versions=False)))
+
+
 def order_value_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return order_value_quantiles(_counted(spark, root))
 
@@ -323,3 +358,16 @@ select * from (
         from ({_COUNTED}) where member_id is not null group by 1))
 where rank <= 20
 """
+
+SERVICE_MIX_SQL = f"""
+select strftime(ordered_at, '%Y-%m') as mon, service, count(*)::bigint as n_orders,
+       (count(*) / sum(count(*)) over (partition by strftime(ordered_at, '%Y-%m')))::double as share
+from ({_COUNTED}) group by 1, 2
+"""
+
+COUPON_PERFORMANCE_SQL = f"""
+select strftime(ordered_at, '%Y-%m') as mon, coupon_code, count(*)::bigint as n_orders,
+       count(distinct member_id)::bigint as n_customers, coalesce(sum(discount_won), 0)::bigint as discount,
+       coalesce(sum(paid_won), 0)::bigint as revenue
+from ({_COUNTED}) where coupon_code is not null group by 1, 2
+"""

@@ -19,6 +19,8 @@ CASES = [
     (metrics.scorecard_by_segment_job, metrics.SCORECARD_BY_SEGMENT_SQL),
     (metrics.retention_cohorts_job, metrics.RETENTION_COHORTS_SQL),
     (metrics.top_members_job, metrics.TOP_MEMBERS_SQL),
+    (metrics.service_mix_job, metrics.SERVICE_MIX_SQL),
+    (metrics.coupon_performance_job, metrics.COUPON_PERFORMANCE_SQL),
     (identity.member_identity_groups_job, identity.MEMBER_IDENTITY_GROUPS_SQL),
     (identity.scorecard_by_person_job, identity.SCORECARD_BY_PERSON_SQL),
 ]
