@@ -71,12 +71,17 @@ def counted_orders(current: DataFrame, start_date: str | None = None) -> DataFra
 
 def late_arrivals(feed: DataFrame, grace_days: int = 7) -> DataFrame:
     """Per order month: distinct versions, versions loaded after the month's figures were
-    due (first instant of the next month plus ``grace_days``), and orders affected."""
+    due (first instant of the next month plus ``grace_days``), and orders affected.
+
+    Rows equal in ``order_id`` and ``updated_at`` are copies of one version, so versions
+    are de-duplicated on that key and only four narrow columns are shuffled.
+    """
     due = F.timestamp_add(
         "DAY", F.lit(grace_days),
         F.to_timestamp_ntz(F.add_months(F.trunc(F.col("ordered_at"), "month"), 1)),
     )
-    rows = feed.dropDuplicates().withColumn("late", F.col("loaded_at") > due)
+    versions = feed.select("order_id", "updated_at", "ordered_at", "loaded_at").dropDuplicates(["order_id", "updated_at"])
+    rows = versions.withColumn("late", F.col("loaded_at") > due)
     return rows.groupBy(month_label(F.col("ordered_at")).alias("mon")).agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if("late").alias("late_versions"),
@@ -87,15 +92,18 @@ def late_arrivals(feed: DataFrame, grace_days: int = 7) -> DataFrame:
 def feed_quality(feed: DataFrame) -> DataFrame:
     """Per load day: rows, exact repeats, late rows, unknown statuses, rows without member.
 
-    Exact copies share every column, ``loaded_at`` included, so every property of a row
-    is shared by its copies and they all land on the same day.  One aggregation over
-    all columns folds copies (map-side, so a huge group of copies is no hot spot); the
-    daily figures are then sums over the distinct rows weighted by their copy count.
+    Rows equal in ``order_id`` and ``updated_at`` are exact copies, so they share every
+    column, ``loaded_at`` included, and land on the same day.  One aggregation on that
+    key folds copies (map-side, so a huge group of copies is no hot spot) carrying only
+    the columns the report needs; the daily figures are sums weighted by copy count.
     """
+    copies = feed.groupBy("order_id", "updated_at").agg(
+        F.count(F.lit(1)).alias("n"), F.first("loaded_at").alias("loaded_at"),
+        F.first("status").alias("status"), F.first("member_id").alias("member_id"),
+    )
     status = normalise_status(F.col("status"))
-    distinct_rows = feed.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     n = F.col("n")
-    return distinct_rows.groupBy(F.to_date(F.col("loaded_at")).alias("load_date")).agg(
+    return copies.groupBy(F.to_date(F.col("loaded_at")).alias("load_date")).agg(
         F.sum(n).alias("rows"),
         F.sum(n - 1).alias("repeats"),
         F.sum(F.when(F.col("loaded_at") > F.timestamp_add("HOUR", F.lit(24), F.col("updated_at")), n)

@@ -100,3 +100,10 @@ def test_sql_extract_reaches_the_scan(spark, data_root):
     df = run_sql(spark, "select order_id from feed where member_id = :m", {"m": 5}, views={"feed": feed})
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(member_id), EqualTo(member_id,5)]" in plan
+
+
+def test_partitioned_warehouse_read_needs_bounds(spark):
+    from boardkiln.sources.extract import read_warehouse
+
+    with pytest.raises(ValueError):
+        read_warehouse(spark, "jdbc:none://nowhere", "select 1 as k", partition_column="k", num_partitions=4)
