@@ -97,7 +97,7 @@ def scorecard_by_person_job(spark: SparkSession, root: str) -> DataFrame:
     return scorecard_by_person(counted, identity_groups(read_table(spark, root, "members")))
 
 
-# -- reference SQL (DuckDB) over tables registered under their own names ----------------
+# -- expected results as DuckDB SQL over the tables registered under their own names ---
 
 MEMBER_IDENTITY_GROUPS_SQL = r"""
 with recursive k as (

@@ -285,7 +285,7 @@ def order_value_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return order_value_quantiles(_counted(spark, root))
 
 
-# -- reference SQL (DuckDB) over tables registered under their own names ----------------
+# -- expected results as DuckDB SQL over the tables registered under their own names ---
 
 # Counted orders without a start date.
 _COUNTED = f"select * from ({CURRENT_ORDERS_SQL}) where status not in ('cancelled', 'refunded')"

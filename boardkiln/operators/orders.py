@@ -148,7 +148,7 @@ def orphan_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return orphan_orders(current, read_table(spark, root, "members"))
 
 
-# -- reference SQL (DuckDB) over tables registered under their own names ----------------
+# -- expected results as DuckDB SQL over the tables registered under their own names ---
 
 # Current version of each order, status normalised; shared by the order metrics below.
 CURRENT_ORDERS_SQL = """

@@ -201,7 +201,7 @@ def stale_pages_job(spark: SparkSession, root: str) -> DataFrame:
                        read_table(spark, root, "build_records"))
 
 
-# -- reference SQL (DuckDB) over tables registered under their own names ----------------
+# -- expected results as DuckDB SQL over the tables registered under their own names ---
 
 # Page versions with their payload facts; shared by the page checks below.
 _PAGE_FACTS = r"""

@@ -1,4 +1,4 @@
-"""Order-feed and metric jobs against reference SQL over the same tables."""
+"""Order-feed and metric jobs against expected-result SQL over the same tables."""
 import os
 
 import pytest
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, sf, job, sql):
+def test_matches_expected_sql(spark, data_root, sf, job, sql):
     root = os.path.join(data_root, sf)
     ok, msg = oracle.compare(job(spark, root), root, sql)
     assert ok, msg

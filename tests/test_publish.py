@@ -1,4 +1,4 @@
-"""Payloads, page audits and build history against reference SQL and the Python model."""
+"""Payloads, page audits and build history against expected-result SQL and the Python model."""
 import base64
 import os
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, sf, job, sql):
+def test_matches_expected_sql(spark, data_root, sf, job, sql):
     root = os.path.join(data_root, sf)
     ok, msg = oracle.compare(job(spark, root), root, sql)
     assert ok, msg
