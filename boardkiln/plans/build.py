@@ -221,8 +221,12 @@ def render_reports_job(spark: SparkSession, root: str, build_id: str = EXAMPLE_B
 
 
 def build_manifest_job(spark: SparkSession, root: str) -> DataFrame:
-    t = build_table(*_inputs(spark, root), EXAMPLE_BUILD_ID)
-    return manifest_row(spark, t, EXAMPLE_BUILD_ID, EXAMPLE_BUILT_AT)
+    """A full build into a fresh folder, returning its manifest read back from the JSON."""
+    from boardkiln.session import run_folder
+
+    out = run_folder(spark, "build")
+    build(spark, *_inputs(spark, root), out, EXAMPLE_BUILD_ID, EXAMPLE_BUILT_AT)
+    return read_manifests(spark, out)
 
 
 def publish_versioned_job(spark: SparkSession, root: str) -> DataFrame:
