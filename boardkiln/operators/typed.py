@@ -9,9 +9,10 @@ records are never gathered into one task.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardkiln.operators.joins import broadcast_if_small
 from boardkiln.operators.merge import Merge, merge_of
 
 # A record: quoted fields (which may hold commas, doubled quotes and line feeds) or
@@ -20,39 +21,51 @@ RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)\n'
 # A field: a quoted field or a run of non-comma characters, after the start or a comma.
 FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
-# Types tried in order; the first that every non-empty value of a column casts to wins.
-# Dates and times must be written out in full, so a month label stays text.
-TYPES = ["bigint", "double", "date", "timestamp"]
-SHAPES = {
+# Types tried in order, each with the shape a value must have; the first type whose
+# shape every non-empty value of a column has wins.  Dates and times must be written out
+# in full, so a month label stays text.  Shapes are plain patterns, cheaper than casts.
+TYPES = {
+    "bigint": r"^[+-]?\d{1,18}$",
+    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
     "date": r"^\d{4}-\d{2}-\d{2}$",
     "timestamp": r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$",
 }
 
 
+def _fields(record: F.Column) -> F.Column:
+    """The fields of one record, quotes removed and doubled quotes made single."""
+    return F.transform(
+        F.regexp_extract_all(record, F.lit(FIELD), 1),
+        lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+                         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+
+
 def records(m: Merge) -> DataFrame:
-    """``board, record_no, fields``: every CSV record of every merged board, header excluded."""
-    parts = m.part_texts().where(F.col("kept") > 0).select(
-        "board", "position",
-        F.regexp_extract_all(F.concat(F.col("text"), F.lit("\n")), F.lit(RECORD), 1).alias("recs"),
+    """``board, record_no, fields``: every CSV record of every merged board.
+
+    ``record_no`` 0 is the header.  A record's number is its part's first merged line
+    number plus its index among the part's records: unique and in merge order (a part
+    never has more records than lines), and the line number of the record's first line
+    whenever no field spans lines.  It needs no shuffle.
+    """
+    parts = m.part_texts().where(F.col("kept") > 0)
+    recs = F.filter(F.regexp_extract_all(F.concat(F.col("text"), F.lit("\n")), F.lit(RECORD), 1), lambda r: r != "")
+    exploded = parts.select("board", "position", "offset", F.posexplode(recs).alias("i", "rec"))
+    first_line = F.when(F.col("position") == 0, F.lit(0)).otherwise(F.lit(1))
+    return exploded.select(
+        "board", (F.col("offset") + first_line + F.col("i")).cast("bigint").alias("record_no"),
+        _fields(F.col("rec")).alias("fields"),
     )
-    recs = parts.select("board", "position", F.posexplode("recs").alias("i", "rec")).where(F.col("rec") != "")
-    counts = recs.groupBy("board", "position").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("board").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("off", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    numbered = recs.join(offsets, ["board", "position"]).select(
-        "board", (F.col("off") + F.row_number().over(Window.partitionBy("board", "position").orderBy("i")) - 1)
-        .alias("k"), "rec")
-    fields = F.transform(F.regexp_extract_all(F.col("rec"), F.lit(FIELD), 1),
-                         lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-                                          F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
-                         .otherwise(f))
-    return numbered.select("board", F.col("k").cast("bigint").alias("record_no"), fields.alias("fields"))
 
 
 def long_values(m: Merge) -> DataFrame:
     """``board, record_no, column_name, value, data_type`` for every field after the header."""
     r = records(m)
-    header = r.where(F.col("record_no") == 0).select("board", F.col("fields").alias("names"))
+    # Column names come from the merged header line held in the per-file metadata, so the
+    # records are parsed once; the header table is one row per board.
+    first = m.parts.where(F.col("position") == 0).join(m.status.where("ok").select("board"), "board", "left_semi")
+    header = broadcast_if_small(first.select("board", _fields(F.col("header")).alias("names")))
     body = r.where(F.col("record_no") > 0).join(header, "board")
     cells = body.select(
         "board", "record_no", F.posexplode("fields").alias("field_no", "value"), "names",
@@ -61,17 +74,15 @@ def long_values(m: Merge) -> DataFrame:
         F.coalesce(F.try_element_at("names", F.col("field_no") + 1), F.concat(F.lit("_c"), F.col("field_no"))).alias("column_name"),
         F.when(F.col("value") != "", F.col("value")).alias("value"),
     )
-    def fails(t):
-        bad = F.expr(f"try_cast(value as {t})").isNull()
-        if t in SHAPES:
-            bad = bad | ~F.col("value").rlike(SHAPES[t])
-        return F.count_if(F.col("value").isNotNull() & bad).alias(t)
-    checks = [fails(t) for t in TYPES]
+    checks = [F.count_if(F.col("value").isNotNull() & ~F.col("value").rlike(shape)).alias(t)
+              for t, shape in TYPES.items()]
     kinds = cells.groupBy("board", "column_name").agg(*checks, F.count("value").alias("n"))
     data_type = F.lit("string")
-    for t in reversed(TYPES):
+    for t in reversed(list(TYPES)):
         data_type = F.when((F.col(t) == 0) & (F.col("n") > 0), F.lit(t)).otherwise(data_type)
-    return cells.join(kinds.select("board", "column_name", data_type.alias("data_type")), ["board", "column_name"]).select(
+    # One row per board column; adaptive execution broadcasts it from its measured size.
+    kinds = kinds.select("board", "column_name", data_type.alias("data_type"))
+    return cells.join(kinds, ["board", "column_name"]).select(
         "board", F.col("record_no").cast("bigint"), "column_name", "value", "data_type"
     )
 

@@ -195,7 +195,13 @@ def test_typed_read_matches_python_csv(spark, data_root, sf):
             for j, v in enumerate(r):
                 want.add((b, i, recs[0][j] if j < len(recs[0]) else f"_c{j}", v if v != "" else None))
     values = typed.csv_typed_read_job(spark, root)
-    assert {(r.board, r.record_no, r.column_name, r.value) for r in values.collect()} == want
+    rows = values.collect()
+    # record numbers are unique and in merge order; rank them to compare with the reader
+    order = {}
+    for b in {r.board for r in rows}:
+        nums = sorted({r.record_no for r in rows if r.board == b})
+        order.update({(b, n): k for k, n in enumerate(nums, 1)})
+    assert {(r.board, order[(r.board, r.record_no)], r.column_name, r.value) for r in rows} == want
     board = sorted(merges)[0]
     one = typed.typed_board(values, board)
     assert one.count() == values.where(values.board == board).select("record_no").distinct().count()
