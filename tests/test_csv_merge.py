@@ -197,10 +197,10 @@ def test_typed_read_matches_python_csv(spark, data_root, sf):
     values = typed.csv_typed_read_job(spark, root)
     rows = values.collect()
     # record numbers are unique and in merge order; rank them to compare with the reader
-    order = {}
-    for b in {r.board for r in rows}:
-        nums = sorted({r.record_no for r in rows if r.board == b})
-        order.update({(b, n): k for k, n in enumerate(nums, 1)})
+    per_board = {}
+    for r in rows:
+        per_board.setdefault(r.board, set()).add(r.record_no)
+    order = {(b, n): k for b, nums in per_board.items() for k, n in enumerate(sorted(nums), 1)}
     assert {(r.board, order[(r.board, r.record_no)], r.column_name, r.value) for r in rows} == want
     board = sorted(merges)[0]
     one = typed.typed_board(values, board)
