@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import strip_space
-from boardkiln.operators.joins import broadcast_if_small
-from boardkiln.operators.metrics import DEFAULT_START, _revenue
+from boardkiln.operators.metrics import DEFAULT_START
 from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.functions.text import month_label
 from boardkiln.sources.tables import read_table
@@ -72,16 +71,24 @@ def identity_groups(members: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def scorecard_by_person(counted: DataFrame, groups: DataFrame) -> DataFrame:
-    """Monthly orders, accounts, people (merged accounts) and revenue."""
-    g = broadcast_if_small(groups.select("member_id", "group_id"), 2_000_000)
-    j = counted.join(g, "member_id", "left").withColumn(
+    """Monthly orders, accounts, people (merged accounts) and revenue.
+
+    Orders are first folded to one row per month and account, so the join to the
+    groups sees at most one row per account and month, however many orders an
+    account holds.
+    """
+    per_account = counted.groupBy(month_label(F.col("ordered_at")).alias("mon"), "member_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("paid_won").alias("paid"),
+    )
+    g = groups.select("member_id", "group_id")
+    j = per_account.join(g, "member_id", "left").withColumn(
         "person", F.when(F.col("member_id").isNotNull(), F.coalesce(F.col("group_id"), F.col("member_id")))
     )
-    return j.groupBy(month_label(F.col("ordered_at")).alias("mon")).agg(
-        F.count(F.lit(1)).alias("n_orders"),
+    return j.groupBy("mon").agg(
+        F.sum("n").alias("n_orders"),
         F.count_distinct("member_id").alias("n_accounts"),
         F.count_distinct("person").alias("n_people"),
-        _revenue().alias("revenue"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast("bigint").alias("revenue"),
     )
 
 

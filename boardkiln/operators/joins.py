@@ -18,3 +18,33 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def hot_keys(counts: DataFrame, key: str, n_col: str, spread: int) -> DataFrame:
+    """Keys holding more than 1/(2*spread) of all rows, from a table of per-key counts.
+
+    At most ``2 * spread`` keys can pass, so the result has a proven size bound and can be
+    broadcast.  The total comes from the same counts (a scalar subquery), not from a
+    second pass over the rows.
+    """
+    total = counts.agg(F.sum(n_col)).scalar()
+    return counts.where(F.col(n_col) * F.lit(2 * spread) > total).select(key)
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, spread: int,
+                how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small`` (one row per key) with hot keys spread over ``spread`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of the whole row; the matching
+    ``small`` row is copied once per salt.  Other keys keep salt 0, so the join is exact
+    and only hot keys are copied.  ``how`` keeps ``big`` as the preserved side (inner,
+    left, left_semi, left_anti).
+    """
+    flag = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
+    b = big.join(flag, key, "left")
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(spread)))
+    b = b.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int")).drop("_hot")
+    s = small.join(flag, key, "left")
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
+    s = s.withColumn("_salt", F.explode(salts)).drop("_hot")
+    return b.join(s, [key, "_salt"], how).drop("_salt")
