@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import strip_space
+from boardkiln.operators.joins import hot_keys, salted_join
 from boardkiln.operators.metrics import DEFAULT_START
 from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.functions.text import month_label
@@ -45,19 +46,28 @@ def member_keys(members: DataFrame) -> DataFrame:
 
 
 def identity_groups(members: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``member_id, group_id, group_size``: group_id is the smallest member id of the person."""
+    """``member_id, group_id, group_size``: group_id is the smallest member id of the person.
+
+    A value shared by a large share of accounts, or a very large group, would put all
+    its rows in one task; both joins keyed by such values are salted across tasks.
+    """
     spark = members.sparkSession
     shared_root(spark)
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = member_keys(members).checkpoint()
+    hot = hot_keys(keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key", "n", spread).checkpoint()
     labels = members.select("member_id", F.col("member_id").alias("label")).distinct()
     for _ in range(max_rounds):
         by_key = keys.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = keys.join(by_key, "key").groupBy("member_id").agg(F.min("kl").alias("kl"))
+        via_keys = salted_join(keys, by_key, "key", hot, spread).groupBy("member_id").agg(F.min("kl").alias("kl"))
         step = labels.join(via_keys, "member_id", "left").select(
             "member_id", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label")
-        )
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.member_id"), "left").select(
-            F.col("a.member_id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+        ).checkpoint()
+        # Pointer jump: every account adopts its label's own label.
+        of_label = step.select(F.col("member_id").alias("label"), F.col("label").alias("label2"))
+        big_labels = hot_keys(step.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "label", "n", spread)
+        jump = salted_join(step, of_label, "label", big_labels, spread, "left").select(
+            "member_id", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         ).checkpoint()
         old = labels.withColumnRenamed("label", "old")
         changed = jump.join(old, "member_id").where(F.col("label") != F.col("old"))

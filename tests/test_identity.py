@@ -39,3 +39,22 @@ def test_long_chain_settles(spark):
     got = identity_groups(members).collect()
     assert {r.group_id for r in got} == {961}
     assert {r.group_size for r in got} == {40}
+
+
+def test_one_value_shared_by_a_third_of_accounts(spark):
+    # Made-up directory: every third account uses the same test e-mail; the others pair
+    # up by phone.
+    rows = []
+    for i in range(1, 301):
+        email = "shared@test.kr" if i % 3 == 0 else None
+        phone = f"0102000{(i + 1) // 2:04d}" if i % 3 != 0 else None
+        rows.append((i, phone, email))
+    members = spark.createDataFrame(rows, "member_id bigint, phone string, email string")
+    got = {r.member_id: (r.group_id, r.group_size) for r in identity_groups(members).collect()}
+    assert {got[i] for i in range(3, 301, 3)} == {(3, 100)}
+    parent = {}
+    for i, phone, _ in rows:
+        if phone:
+            parent.setdefault(phone, []).append(i)
+    for ids in parent.values():
+        assert {got[i] for i in ids} == {(min(ids), len(ids))}
