@@ -224,6 +224,15 @@ def service_mix(counted: DataFrame) -> DataFrame:
     return per.select("mon", "service", "n_orders", (F.col("n_orders") / total).cast("double").alias("share"))
 
 
+def region_scorecard(counted: DataFrame) -> DataFrame:
+    """Per month and service area: counted orders, distinct customers and revenue."""
+    return counted.groupBy(month_label(F.col("ordered_at")).alias("mon"), "region_code").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_distinct("member_id").alias("n_customers"),
+        _revenue().alias("revenue"),
+    )
+
+
 def coupon_performance(counted: DataFrame) -> DataFrame:
     """Per month and coupon: orders, customers, discount given and amount charged."""
     return counted.where(F.col("coupon_code").isNotNull()).groupBy(
@@ -283,6 +292,12 @@ def service_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return service_mix(_counted(spark, root))
 
 
+def region_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    feed = read_table(spark, root, "service_orders")
+    cols = ["member_id", "ordered_at", "status", "paid_won", "region_code"]
+    return region_scorecard(counted_orders(current_orders(feed, cols, versions=False)))
+
+
 def coupon_performance_job(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "service_orders")
     cols = ["member_id", "ordered_at", "status", "paid_won", "coupon_code", "discount_won"]
@@ -379,3 +394,9 @@ select strftime(ordered_at, '%Y-%m') as mon, coupon_code, count(*)::bigint as n_
        coalesce(sum(paid_won), 0)::bigint as revenue
 from ({_COUNTED}) where coupon_code is not null group by 1, 2
 """
+
+REGION_SCORECARD_SQL = f"""
+select strftime(ordered_at, '%Y-%m') as mon, region_code, count(*)::bigint as n_orders,
+       count(distinct member_id)::bigint as n_customers, coalesce(sum(paid_won), 0)::bigint as revenue
+from ({_COUNTED}) group by 1, 2
+"""
