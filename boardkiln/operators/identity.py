@@ -61,18 +61,17 @@ def identity_groups(members: DataFrame, max_rounds: int = 1000) -> DataFrame:
         by_key = keys.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl"))
         via_keys = salted_join(keys, by_key, "key", hot, spread).groupBy("member_id").agg(F.min("kl").alias("kl"))
         step = labels.join(via_keys, "member_id", "left").select(
-            "member_id", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label")
+            "member_id", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
         ).checkpoint()
         # Pointer jump: every account adopts its label's own label.
         of_label = step.select(F.col("member_id").alias("label"), F.col("label").alias("label2"))
         big_labels = hot_keys(step.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "label", "n", spread)
         jump = salted_join(step, of_label, "label", big_labels, spread, "left").select(
-            "member_id", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
+            "member_id", "old", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"),
         ).checkpoint()
-        old = labels.withColumnRenamed("label", "old")
-        changed = jump.join(old, "member_id").where(F.col("label") != F.col("old"))
-        labels = jump
-        if changed.isEmpty():
+        labels = jump.select("member_id", "label")
+        if jump.where(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError(f"identity groups did not settle in {max_rounds} rounds")
