@@ -38,14 +38,17 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page", "build_id"])
 
 
+def _page_facts(pages: DataFrame) -> DataFrame:
+    """Each distinct page version with its payload, payload status, text and line count."""
+    p = distinct_pages(pages).select("page", "build_id", "body", find_payload(F.col("body")).alias("payload"))
+    p = p.withColumn("status", payload_status(F.col("payload")))
+    p = p.withColumn("text", F.when(F.col("status") == "ok", unpacked_text(F.col("payload"))))
+    return p.withColumn("n_lines", F.regexp_count(F.col("text"), F.lit("\n")).cast("bigint"))
+
+
 def unpack_pages(pages: DataFrame) -> DataFrame:
     """``page, build_id, status, text, n_lines``: the embedded CSV of each page version."""
-    p = distinct_pages(pages).select("page", "build_id", find_payload(F.col("body")).alias("payload"))
-    s = p.select("page", "build_id", "payload", payload_status(F.col("payload")).alias("status"))
-    text = F.when(F.col("status") == "ok", unpacked_text(F.col("payload")))
-    return s.select("page", "build_id", "status", text.alias("text")).select(
-        "page", "build_id", "status", "text", F.regexp_count(F.col("text"), F.lit("\n")).cast("bigint").alias("n_lines")
-    )
+    return _page_facts(pages).select("page", "build_id", "status", "text", "n_lines")
 
 
 def _rules(body: F.Column, status: F.Column, n_lines: F.Column, static: F.Column) -> F.Column:
@@ -64,13 +67,6 @@ def _static_boards(boards: DataFrame) -> DataFrame:
     return broadcast_if_small(boards.select(F.col("board").alias("page"), (F.size("sources") == 0).alias("static")))
 
 
-def _page_facts(pages: DataFrame) -> DataFrame:
-    p = distinct_pages(pages).select("page", "build_id", "body", find_payload(F.col("body")).alias("payload"))
-    p = p.withColumn("status", payload_status(F.col("payload")))
-    text = F.when(F.col("status") == "ok", unpacked_text(F.col("payload")))
-    return p.withColumn("n_lines", F.regexp_count(text, F.lit("\n")))
-
-
 def audit(pages: DataFrame, boards: DataFrame) -> DataFrame:
     """``page, build_id, rule``: every audit rule each page version breaks."""
     f = _page_facts(pages).join(_static_boards(boards), "page", "left")
