@@ -48,3 +48,19 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, spre
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
     s = s.withColumn("_salt", F.explode(salts)).drop("_hot")
     return b.join(s, [key, "_salt"], how).drop("_salt")
+
+
+def dimension_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to ``dim`` (one row per key), robust to hot keys either way.
+
+    A ``dim`` proven to hold at most ``max_rows`` rows is broadcast, so ``big`` is not
+    shuffled at all.  A larger one is joined by shuffle with hot keys of ``big`` salted
+    across ``spark.sql.shuffle.partitions`` tasks (the per-key counts are combined
+    map-side).
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(dim), key, how)
+    spread = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return salted_join(big, dim, key, hot_keys(counts, key, "_n", spread), spread, how)

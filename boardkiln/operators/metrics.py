@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import month_label
-from boardkiln.operators.joins import hot_keys, salted_join
+from boardkiln.operators.joins import dimension_join
 from boardkiln.session import shared_root
 from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.sources.tables import read_table
@@ -63,20 +63,18 @@ def first_two_orders(counted: DataFrame) -> DataFrame:
     """Per member: the first and second counted order times, ordered by (ordered_at, order_id).
 
     The first is a skew-safe ``min`` of a struct; the second is the ``min`` over the
-    member's later orders, found by joining orders to the firsts.  Members with a large
-    share of orders are salted across tasks in that join, so no task gets one member's
-    whole history.
+    member's later orders, found by joining orders to the firsts: broadcast when the
+    firsts are proven few, else with members holding a large share of orders salted
+    across tasks, so no task gets one member's whole history.
     """
     o = counted.where(F.col("member_id").isNotNull()).select(
         "member_id", F.struct("ordered_at", "order_id").alias("k")
     )
-    # One row per member, read four times below: checkpointed once to the shared folder.
+    # One row per member, read three times below: checkpointed once to the shared folder.
     shared_root(counted.sparkSession)
-    first = o.groupBy("member_id").agg(F.min("k").alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
-    spread = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(first, "member_id", "n", spread)
+    first = o.groupBy("member_id").agg(F.min("k").alias("first")).checkpoint()
     second = (
-        salted_join(o, first.select("member_id", "first"), "member_id", hot, spread)
+        dimension_join(o, first, "member_id")
         .where(F.col("k") > F.col("first"))
         .groupBy("member_id")
         .agg(F.min("k").alias("second"))

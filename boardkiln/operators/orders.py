@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import month_label, normalise_status
-from boardkiln.operators.joins import hot_keys, salted_join
+from boardkiln.operators.joins import dimension_join
 from boardkiln.sources.tables import ORDER_COLUMNS, read_table
 
 # Order statuses the service knows, in lifecycle order.
@@ -117,14 +117,11 @@ def feed_quality(feed: DataFrame) -> DataFrame:
 def orphan_orders(current: DataFrame, members: DataFrame) -> DataFrame:
     """Current orders with no member, an unknown member, or placed before sign-up.
 
-    Orders are joined to the directory with members holding a large share of orders
-    salted across tasks.
+    The directory is broadcast when its size is proven small, else joined with members
+    holding a large share of orders salted across tasks.
     """
     dirs = members.select("member_id", "signed_up_at", F.lit(True).alias("known"))
-    o = current.select("order_id", "member_id", "ordered_at")
-    spread = int(current.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = o.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
-    j = salted_join(o, dirs, "member_id", hot_keys(counts, "member_id", "n", spread), spread, "left")
+    j = dimension_join(current.select("order_id", "member_id", "ordered_at"), dirs, "member_id", "left")
     problem = (
         F.when(F.col("member_id").isNull(), F.lit("no_member"))
         .when(F.col("known").isNull(), F.lit("unknown_member"))
