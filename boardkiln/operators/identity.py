@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import strip_space
-from boardkiln.operators.joins import dimension_join
+from boardkiln.operators.joins import BROADCAST_ROWS, hot_keys, salted_join
 from boardkiln.operators.metrics import DEFAULT_START
 from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.functions.text import month_label
@@ -50,22 +50,38 @@ def identity_groups(members: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     A value shared by a large share of accounts, or a very large group, would put all
     its rows in one task; both joins keyed by such values broadcast their one-row-per-key
-    side when it is proven small and salt hot keys otherwise.
+    side when its bound is proven small and salt hot keys otherwise.
     """
     spark = members.sparkSession
     shared_root(spark)
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = member_keys(members).checkpoint()
-    labels = members.select("member_id", F.col("member_id").alias("label")).distinct()
+    labels = members.select("member_id", F.col("member_id").alias("label")).distinct().checkpoint()
+    # Per-value and per-account tables have at most as many rows as these two inputs, so
+    # the broadcast-or-salt choice is made once, from proven bounds, for every round.
+    values_small = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    accounts_small = labels.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    hot = None if values_small else hot_keys(
+        keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key", "n", spread).checkpoint()
     for _ in range(max_rounds):
         by_key = keys.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl"))
-        via_keys = dimension_join(keys, by_key, "key").groupBy("member_id").agg(F.min("kl").alias("kl"))
+        if values_small:
+            joined = keys.join(F.broadcast(by_key), "key")
+        else:
+            joined = salted_join(keys, by_key, "key", hot, spread)
+        via_keys = joined.groupBy("member_id").agg(F.min("kl").alias("kl"))
         step = labels.join(via_keys, "member_id", "left").select(
             "member_id", F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
         ).checkpoint()
         # Pointer jump: every account adopts its label's own label.
         of_label = step.select(F.col("member_id").alias("label"), F.col("label").alias("label2"))
-        jump = dimension_join(step, of_label, "label", "left").select(
+        if accounts_small:
+            jumped = step.join(F.broadcast(of_label), "label", "left")
+        else:
+            big = hot_keys(step.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "label", "n", spread)
+            jumped = salted_join(step, of_label, "label", big, spread, "left")
+        jump = jumped.select(
             "member_id", "old", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"),
         ).checkpoint()
         labels = jump.select("member_id", "label")
