@@ -6,10 +6,13 @@ update mode each micro-batch emits only the orders it changed, and these are app
 to a change log partitioned by order month.  The current state is the last logged row
 of every order, whatever the load order or batch boundaries; the scorecard is restated
 after each batch for the months the batch touched only (an order's month never
-changes between versions), reading just those months of the log.
+changes between versions), reading just those months of the log.  ``compact`` writes a
+snapshot of the current state, so that later reads skip the log batches it covers.
 """
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,24 +51,47 @@ def _changed_rows(batch: DataFrame) -> DataFrame:
                         month_label(F.col("v.ordered_at")).alias("mon"))
 
 
-def current_from_log(spark: SparkSession, log_root: str) -> DataFrame:
-    """The current-state table: each order's row from the latest batch that changed it."""
-    if not committed_batches(spark, log_root):
-        return spark.createDataFrame([], SERVICE_ORDERS + ", n_versions bigint")
-    log = spark.read.parquet(log_root)
-    latest = log.groupBy("order_id").agg(
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("order_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c != "order_id"]), F.col("batch_id")).alias("r")
     )
     return latest.select("order_id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS if c != "order_id"])
 
 
-def _months_of_log(spark: SparkSession, log_root: str, months: list[str]) -> DataFrame:
-    """Current rows of the orders placed in ``months``, reading only those log partitions."""
-    log = spark.read.parquet(log_root).where(F.col("mon").isin(months))
-    latest = log.groupBy("order_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c != "order_id"]), F.col("batch_id")).alias("r")
-    )
-    return latest.select("order_id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS if c != "order_id"])
+def _log_rows(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame | None:
+    """Logged rows newer than the latest snapshot, plus that snapshot, as one table.
+
+    The snapshot ``base/upto=N`` holds every order's row as of batch N; only log batches
+    after N are read (partition pruning on ``batch_id``), and with ``months`` only those
+    month partitions.
+    """
+    log_root, base_root = f"{root}/changes", f"{root}/base"
+    if not committed_batches(spark, log_root):
+        return None
+    snaps = sorted(int(n.split("=", 1)[1]) for n in storage.list_folders(spark, base_root) if n.startswith("upto="))
+    log = spark.read.parquet(log_root)
+    if months is not None:
+        log = log.where(F.col("mon").isin(months))
+    if not snaps:
+        return log
+    upto = snaps[-1]
+    base = spark.read.parquet(f"{base_root}/upto={upto}")
+    if months is not None:
+        base = base.where(F.col("mon").isin(months))
+    return log.where(F.col("batch_id") > upto).unionByName(base.withColumn("batch_id", F.lit(upto)))
+
+
+def current_from_log(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state table: each order's row from the latest batch that changed it."""
+    rows = _log_rows(spark, root)
+    if rows is None:
+        return spark.createDataFrame([], SERVICE_ORDERS + ", n_versions bigint")
+    return _latest_rows(rows)
+
+
+def _months_of_log(spark: SparkSession, root: str, months: list[str]) -> DataFrame:
+    """Current rows of the orders placed in ``months``, reading only those partitions."""
+    return _latest_rows(_log_rows(spark, root, months))
 
 
 class OrderStream:
@@ -91,7 +117,7 @@ class OrderStream:
         # Month labels of one batch: at most one per calendar month the feed spans.
         touched = sorted(n.split("=", 1)[1] for n in storage.list_folders(spark, f"{self.log_root}/batch_id={batch_id}")
                          if n.startswith("mon="))
-        fresh = monthly_scorecard(counted_orders(_months_of_log(spark, self.log_root, touched), self.start_date))
+        fresh = monthly_scorecard(counted_orders(_months_of_log(spark, self.root, touched), self.start_date))
         earlier = [b for b in committed_batches(spark, self.card_root) if b < batch_id]
         if earlier:
             prev = spark.read.parquet(f"{self.card_root}/batch_id={earlier[-1]}")
@@ -105,7 +131,22 @@ class OrderStream:
         q.awaitTermination()
 
     def current(self) -> DataFrame:
-        return current_from_log(self.spark, self.log_root)
+        return current_from_log(self.spark, self.root)
+
+    def compact(self) -> int | None:
+        """Snapshot the current state as of the last committed batch, so later reads skip
+        older log batches.  Returns the batch number of the snapshot."""
+        done = committed_batches(self.spark, self.log_root)
+        if not done:
+            return None
+        upto = done[-1]
+        final = f"{self.root}/base/upto={upto}"
+        if not storage.exists(self.spark, final):
+            rows = _latest_rows(_log_rows(self.spark, self.root).where(F.col("batch_id") <= upto))
+            staging = f"{self.root}/base/_staging-{upto}-{uuid.uuid4().hex}"
+            rows.withColumn("mon", month_label(F.col("ordered_at"))).write.partitionBy("mon").parquet(staging)
+            storage.commit_folder(self.spark, staging, final)
+        return upto
 
     def latest_scorecard(self) -> DataFrame:
         done = committed_batches(self.spark, self.card_root)

@@ -32,9 +32,11 @@ def test_order_streams_survive_restart(spark, data_root, scratch):
     card = SO.OrderStream(spark, os.path.join(scratch, "card"), scorecard=True)
     for i, (path, part) in enumerate(pieces):
         pq.write_table(part, path)
-        if i in (1, 4):  # stop after two pieces, restart from the checkpoint at the end
+        if i in (1, 3, 4):  # stop after two pieces, restart from the checkpoint, go on
             up.run(SO.feed_stream(spark, landing), os.path.join(scratch, "ck-up"))
             card.run(SO.feed_stream(spark, landing), os.path.join(scratch, "ck-card"))
+        if i == 1:  # snapshot the state part-way; later reads combine it with newer batches
+            assert up.compact() is not None and card.compact() is not None
     ok, msg = oracle.compare(up.current(), root, orders.CURRENT_ORDERS_SQL)
     assert ok, msg
     ok, msg = oracle.compare(card.latest_scorecard(), root, metrics.MONTHLY_SCORECARD_SQL)
