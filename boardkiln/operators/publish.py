@@ -13,7 +13,7 @@ from boardkiln.functions.payload import (
     DATA_MARKER, ID_MARKER, SCRIPT_TAG, find_payload, pack, payload_status, stamp, stamp_time, unpacked_text,
 )
 from boardkiln.operators.joins import broadcast_if_small
-from boardkiln.operators.merge import Merge, merge_of
+from boardkiln.operators.merge import Merge, board_parts, merge_of
 from boardkiln.sources.tables import read_table
 
 
@@ -150,6 +150,27 @@ def stale_pages(m: Merge, pages: DataFrame, records: DataFrame) -> DataFrame:
     return j.select("board", "build_id", current.alias("current"))
 
 
+def board_freshness(boards: DataFrame, files: DataFrame, pages: DataFrame, records: DataFrame) -> DataFrame:
+    """Per board with sources and a usable page: its newest source file time, the time of
+    the build it shows, and how many seconds the page lags behind its data.
+
+    File times are wall-clock times without a zone; build times are UTC instants and are
+    compared as UTC wall-clock times.  A negative lag means the page is newer than every
+    source.
+    """
+    parts = board_parts(boards).join(files.select("path", "modified_at"), "path")
+    newest = parts.groupBy("board").agg(F.max("modified_at").alias("newest_source_at"))
+    latest = latest_published(pages, records).select(F.col("page").alias("board"), "build_id")
+    built = manifest_entries(records).groupBy(F.col("out").alias("board"), "build_id").agg(
+        F.max("built_at").alias("built_at"))
+    j = newest.join(latest, "board").join(built, ["board", "build_id"])
+    built_utc = F.convert_timezone(None, F.lit("UTC"), F.col("built_at"))
+    return j.select(
+        "board", "build_id", "newest_source_at", built_utc.alias("built_at_utc"),
+        F.timestamp_diff("SECOND", built_utc, F.col("newest_source_at")).alias("lag_seconds"),
+    )
+
+
 # -- jobs over a folder of tables -------------------------------------------------------
 
 def pack_payload_job(spark: SparkSession, root: str) -> DataFrame:
@@ -192,6 +213,11 @@ def board_size_history_job(spark: SparkSession, root: str) -> DataFrame:
     return size_history(read_table(spark, root, "build_records"))
 
 
+def board_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    return board_freshness(read_table(spark, root, "boards"), read_table(spark, root, "csv_files"),
+                           read_table(spark, root, "published_pages"), read_table(spark, root, "build_records"))
+
+
 def stale_pages_job(spark: SparkSession, root: str) -> DataFrame:
     return stale_pages(merge_of(spark, root), read_table(spark, root, "published_pages"),
                        read_table(spark, root, "build_records"))
@@ -283,3 +309,16 @@ h as (select f.*, (select arg_max(g.bytes, g.built_at) from f g
                    where g.board = f.board and g.built_at < f.built_at) as prev_bytes from f)
 select *, case when prev_bytes != 0 then bytes / prev_bytes end::double as growth from h
 """
+
+BOARD_FRESHNESS_SQL = """
+with e as (select distinct build_id, unnest(boards).out as page from build_records),
+p as (select distinct page, build_id from published_pages),
+latest as (select page as board, max(build_id) as build_id from p join e using (page, build_id) group by 1),
+src as (select b.board, max(f.modified_at) as newest_source_at
+        from (select board, unnest(sources) as path from boards) b join csv_files f using (path) group by 1),
+bt as (select r.build_id, x.out as board, max(r.built_at) as built_at
+       from build_records r, unnest(r.boards) as t(x) group by 1, 2)
+select s.board, l.build_id, s.newest_source_at, (bt.built_at at time zone 'UTC') as built_at_utc,
+       trunc(epoch(s.newest_source_at) - epoch(bt.built_at at time zone 'UTC'))::bigint as lag_seconds
+from src s join latest l on l.board = s.board join bt on bt.board = s.board and bt.build_id = l.build_id
+"""

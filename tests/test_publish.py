@@ -21,6 +21,7 @@ CASES = [
     (P.latest_published_job, P.LATEST_PUBLISHED_SQL),
     (P.build_id_collisions_job, P.BUILD_ID_COLLISIONS_SQL),
     (P.board_size_history_job, P.BOARD_SIZE_HISTORY_SQL),
+    (P.board_freshness_job, P.BOARD_FRESHNESS_SQL),
 ]
 
 
