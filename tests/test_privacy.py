@@ -139,3 +139,15 @@ def test_members_templates_and_tables(spark, data_root, sf):
             ph = sum(1 for x in df[c] if x is not None and model.PHONE.search(x))
             em = sum(1 for x in df[c] if x is not None and model.EMAIL.search(x))
             assert prof[(table, c)] == (kw, ph, em), (table, c)
+
+
+def test_long_address_like_runs_scan_quickly(spark):
+    import time
+
+    # A made-up 20,000-character run of address characters with no '@', then one address.
+    text = "a" * 20000 + " b@c.de"
+    df = spark.createDataFrame([(text,)], "t string")
+    start = time.time()
+    row = df.select(F.regexp_count("t", F.lit(EMAIL)).alias("n"), first_match(F.col("t"), EMAIL).alias("m")).first()
+    assert (row.n, row.m) == (1, "b@c.de")
+    assert time.time() - start < 20
