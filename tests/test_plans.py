@@ -49,3 +49,19 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
                      sorted(privacy.pii_findings_job(spark, root).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert outs[0] == outs[1]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    import oracle
+
+    root = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        for job, sql in ((metrics.weekly_scorecard_job, metrics.WEEKLY_SCORECARD_SQL),
+                         (publish.build_stamp_job, publish.BUILD_STAMP_SQL),
+                         (orders.late_arrivals_job, orders.LATE_ARRIVALS_SQL)):
+            ok, msg = oracle.compare(job(spark, root), root, sql)
+            assert ok, msg
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
