@@ -222,6 +222,27 @@ def service_mix(counted: DataFrame) -> DataFrame:
     return per.select("mon", "service", "n_orders", (F.col("n_orders") / total).cast("double").alias("share"))
 
 
+def scorecard_restatement(feed: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Per month: the scorecard as the feed stood ``lookback_days`` before its newest load,
+    against the scorecard now, and whether late versions changed it.
+
+    The earlier state is the same current-order step over the rows loaded by then
+    (a pushed-down filter on ``loaded_at``); the cutoff is a scalar subquery.
+    """
+    cutoff = feed.agg(F.timestamp_add("DAY", F.lit(-lookback_days), F.max("loaded_at"))).scalar()
+    then = monthly_scorecard(counted_orders(
+        current_orders(feed.where(F.col("loaded_at") <= cutoff), METRIC_COLUMNS, versions=False), DEFAULT_START))
+    now = monthly_scorecard(counted_orders(current_orders(feed, METRIC_COLUMNS, versions=False), DEFAULT_START))
+    t = then.select("mon", *[F.col(c).alias(f"{c}_then") for c in ("n_orders", "n_customers", "revenue")])
+    n = now.select("mon", *[F.col(c).alias(f"{c}_now") for c in ("n_orders", "n_customers", "revenue")])
+    j = t.join(n, "mon", "full")
+    changed = ~(F.col("n_orders_then").eqNullSafe(F.col("n_orders_now"))
+                & F.col("n_customers_then").eqNullSafe(F.col("n_customers_now"))
+                & F.col("revenue_then").eqNullSafe(F.col("revenue_now")))
+    return j.select("mon", "n_orders_then", "n_orders_now", "n_customers_then", "n_customers_now",
+                    "revenue_then", "revenue_now", changed.alias("restated"))
+
+
 def region_scorecard(counted: DataFrame) -> DataFrame:
     """Per month and service area: counted orders, distinct customers and revenue."""
     return counted.groupBy(month_label(F.col("ordered_at")).alias("mon"), "region_code").agg(
@@ -290,6 +311,10 @@ def service_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return service_mix(_counted(spark, root))
 
 
+def scorecard_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    return scorecard_restatement(read_table(spark, root, "service_orders"))
+
+
 def region_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "service_orders")
     cols = ["member_id", "ordered_at", "status", "paid_won", "region_code"]
@@ -398,3 +423,21 @@ select strftime(ordered_at, '%Y-%m') as mon, region_code, count(*)::bigint as n_
        count(distinct member_id)::bigint as n_customers, coalesce(sum(paid_won), 0)::bigint as revenue
 from ({_COUNTED}) group by 1, 2
 """
+
+# The scorecard over the feed as loaded 30 days before its newest load, against now.
+SCORECARD_RESTATEMENT_SQL = f"""
+with cut as (select max(loaded_at) - interval 30 day as c from service_orders),
+then_card as (
+  select strftime(ordered_at, '%Y-%m') as mon, count(*)::bigint as n_orders,
+         count(distinct member_id)::bigint as n_customers, coalesce(sum(paid_won), 0)::bigint as revenue
+  from (select * from ({CURRENT_ORDERS_SQL.replace("from service_orders where order_id is not null",
+                                                   "from service_orders where order_id is not null and loaded_at <= (select c from cut)")}))
+  where status not in ('cancelled', 'refunded') and ordered_at >= timestamp '2021-01-01' group by 1),
+now_card as ({MONTHLY_SCORECARD_SQL})
+select coalesce(t.mon, n.mon) as mon, t.n_orders as n_orders_then, n.n_orders as n_orders_now,
+       t.n_customers as n_customers_then, n.n_customers as n_customers_now,
+       t.revenue as revenue_then, n.revenue as revenue_now,
+       not (t.n_orders is not distinct from n.n_orders and t.n_customers is not distinct from n.n_customers
+            and t.revenue is not distinct from n.revenue) as restated
+from then_card t full join now_card n on t.mon = n.mon
+"""

@@ -22,6 +22,7 @@ CASES = [
     (metrics.service_mix_job, metrics.SERVICE_MIX_SQL),
     (metrics.coupon_performance_job, metrics.COUPON_PERFORMANCE_SQL),
     (metrics.region_scorecard_job, metrics.REGION_SCORECARD_SQL),
+    (metrics.scorecard_restatement_job, metrics.SCORECARD_RESTATEMENT_SQL),
     (identity.member_identity_groups_job, identity.MEMBER_IDENTITY_GROUPS_SQL),
     (identity.scorecard_by_person_job, identity.SCORECARD_BY_PERSON_SQL),
 ]
