@@ -95,11 +95,17 @@ def _months_of_log(spark: SparkSession, root: str, months: list[str]) -> DataFra
 
 
 class OrderStream:
-    """Runs the feed stream and keeps the change log (and optionally the scorecard)."""
+    """Runs the feed stream and keeps the change log (and optionally the scorecard).
+
+    With ``snapshot_every`` the state is snapshotted after every that many batches, so
+    reads never go back further than that many log batches.  A replayed batch finds its
+    snapshot already written.
+    """
 
     def __init__(self, spark: SparkSession, out_root: str, scorecard: bool = False,
-                 start_date: str = DEFAULT_START):
+                 start_date: str = DEFAULT_START, snapshot_every: int | None = None):
         self.spark = spark
+        self.snapshot_every = snapshot_every
         self.root = out_root.rstrip("/")
         self.log_root = f"{self.root}/changes"
         self.card_root = f"{self.root}/scorecard"
@@ -111,6 +117,8 @@ class OrderStream:
         write_batch(rows, self.log_root, batch_id, ["mon"])
         if self.scorecard:
             self._restate(batch_id)
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.compact()
 
     def _restate(self, batch_id: int) -> None:
         spark = self.spark

@@ -28,7 +28,7 @@ def test_order_streams_survive_restart(spark, data_root, scratch):
     root = os.path.join(data_root, "odd")
     landing = os.path.join(scratch, "landing")
     pieces = land(os.path.join(root, "service_orders.parquet"), landing, 5, "loaded_at")
-    up = SO.OrderStream(spark, os.path.join(scratch, "upsert"))
+    up = SO.OrderStream(spark, os.path.join(scratch, "upsert"), snapshot_every=2)
     card = SO.OrderStream(spark, os.path.join(scratch, "card"), scorecard=True)
     for i, (path, part) in enumerate(pieces):
         pq.write_table(part, path)
@@ -41,6 +41,8 @@ def test_order_streams_survive_restart(spark, data_root, scratch):
     assert ok, msg
     ok, msg = oracle.compare(card.latest_scorecard(), root, metrics.MONTHLY_SCORECARD_SQL)
     assert ok, msg
+    snaps = [n for n in os.listdir(os.path.join(scratch, "upsert", "base")) if n.startswith("upto=")]
+    assert len(snaps) >= 2
     # replaying with nothing new changes nothing
     before = up.current().count()
     up.run(SO.feed_stream(spark, landing), os.path.join(scratch, "ck-up"))
