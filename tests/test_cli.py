@@ -10,3 +10,10 @@ def test_commands_report_failure(spark, data_root, scratch):
     # the table set holds boards that fail (empty sources, a template without marker)
     assert cli.main(["build", "--tables", tables, "--out", f"{scratch}/site", "--build-id", "20260101-000000"]) == 1
     assert cli.main(["check", "--tables", tables]) == 1
+
+
+def test_check_reads_a_built_site(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.01")
+    cli.main(["build", "--tables", tables, "--out", f"{scratch}/site", "--build-id", "20260101-000000"])
+    # boards that failed the build have no page, so the check of this site fails too
+    assert cli.main(["check", "--tables", tables, "--out", f"{scratch}/site"]) == 1

@@ -90,6 +90,7 @@ def test_value_rules(spark):
 
 
 def test_line_boundary_of_scan_window(spark):
+    # Made-up numbers on body lines 5,999 and 6,000 of one file.
     body = ["2021-01,1"] * 5998 + ["x,010-1234-5678"] + ["y,010-9999-8888"]
     text = "\n".join(["mon,v"] + body) + "\n"
     files = spark.createDataFrame([("a.csv", bytearray(text.encode()), dt.datetime(2026, 1, 1))],

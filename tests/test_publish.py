@@ -93,6 +93,7 @@ def page(csv_bytes: bytes) -> str:
 
 
 def test_audit_rules_one_broken_page_each(spark):
+    # Made-up pages, each broken in one way.
     good = b"mon,n_orders,n_customers,rev\n2021-01,1,1,1\n2021-02,2,2,2\n"
     pages = [
         ("unrendered", TEMPLATE),
