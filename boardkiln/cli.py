@@ -1,8 +1,9 @@
 """Command-line entry for spark-submit: refresh extracts, build boards, check published pages.
 
-    spark-submit boardkiln/cli.py refresh --tables DIR --out DIR [--min-rows 10] [--start-date 2021-01-01]
-    spark-submit boardkiln/cli.py build   --tables DIR --out DIR [--build-id ID] [--only TEXT] [--allow-pii] [--resume]
-    spark-submit boardkiln/cli.py check   --tables DIR [--out DIR]
+    spark-submit --py-files boardkiln.zip boardkiln/cli.py refresh --tables DIR --out DIR [--min-rows 10]
+    spark-submit --py-files boardkiln.zip boardkiln/cli.py build --tables DIR --out DIR [--build-id ID] [--only TEXT]
+                                                                 [--allow-pii] [--resume]
+    spark-submit --py-files boardkiln.zip boardkiln/cli.py check --tables DIR [--out DIR]
 
 Each command prints its status rows and exits with 1 when anything failed: an extract
 under the row minimum, a board that did not pass or a broken audit rule.
