@@ -53,6 +53,25 @@ def standard_extracts(spark: SparkSession, feed: DataFrame, members: DataFrame,
     }
 
 
+@dataclass
+class SqlExtract:
+    """An extract written as SQL: named parameters and ordered session variables."""
+
+    sql: str
+    params: dict | None = None
+    variables: tuple = ()
+
+
+def sql_extracts(spark: SparkSession, specs: dict[str, SqlExtract], views: dict[str, DataFrame]
+                 ) -> dict[str, Callable[[], DataFrame]]:
+    """Extracts defined as SQL, for :func:`refresh`.  Each one declares its own variables
+    when it is built and drops them right after, so none carries into the next."""
+    from boardkiln.sources.extract import run_sql
+
+    return {name: (lambda spec=spec: run_sql(spark, spec.sql, spec.params, spec.variables, views))
+            for name, spec in specs.items()}
+
+
 def refresh(spark: SparkSession, extracts: dict[str, Callable[[], DataFrame]], out_root: str,
             min_rows: int = 10, stop_after: int | None = None) -> RefreshResult:
     """Run every extract, gate it on ``min_rows`` and export the passing ones.

@@ -107,3 +107,23 @@ def test_partitioned_warehouse_read_needs_bounds(spark):
 
     with pytest.raises(ValueError):
         read_warehouse(spark, "jdbc:none://nowhere", "select 1 as k", partition_column="k", num_partitions=4)
+
+
+def test_sql_extracts_keep_variables_apart(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    feed = read_table(spark, root, "service_orders")
+    views = {"feed": feed}
+    sql = "select order_id from feed where ordered_at < session.until"
+    specs = {
+        "to_2022": R.SqlExtract(sql, variables=(("until", "timestamp_ntz'2022-01-01 00:00:00'"),)),
+        "to_2024": R.SqlExtract(sql, variables=(("until", "timestamp_ntz'2024-01-01 00:00:00'"),)),
+        "with_param": R.SqlExtract("select order_id from feed where ordered_at < :until",
+                                   {"until": "2023-01-01"}),
+    }
+    res = R.refresh(spark, R.sql_extracts(spark, specs, views), scratch)
+    counts = {r.extract: r.n_rows for r in res.status.collect()}
+    assert counts["to_2022"] == feed.where("ordered_at < timestamp_ntz'2022-01-01 00:00:00'").count()
+    assert counts["to_2024"] == feed.where("ordered_at < timestamp_ntz'2024-01-01 00:00:00'").count()
+    assert counts["with_param"] == feed.where("ordered_at < timestamp_ntz'2023-01-01 00:00:00'").count()
+    with pytest.raises(Exception):
+        spark.sql("select session.until").collect()
