@@ -31,19 +31,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-shared folder for checkpoints and job outputs.
+    """The folder for checkpoints and job outputs, which every executor must reach.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local-mode session without one gets a
-    fresh folder of its own; a cluster session must name a shared folder.
+    ``spark.checkpoint.dir`` names it.  Where that is unset it is ``/tmp/boardkiln`` on the
+    default Hadoop file system: a distributed one on a cluster, the local disk otherwise.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        root = hadoop.FileSystem.get(sc._jsc.hadoopConfiguration()).makeQualified(
+            hadoop.Path("/tmp/boardkiln")).toString()
+        if root.startswith("file:") and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="boardkiln-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
