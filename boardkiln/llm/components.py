@@ -33,10 +33,8 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node's larger neighbours move to its
     smallest neighbour, then its smaller ones do.  A node's neighbours are never gathered;
     each step joins them to one minimum, and Spark splits that join where a node has very
-    many.  Links to the node itself are allowed and keep it in the result.
+    many.  A node that is linked to no other isn't in the result.
     """
-    links = links.select("a", "b")
-    alone = links.where("a = b").select(F.col("a").alias("node")).distinct()
     edges = stage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .distinct(), "links")
     before = None
@@ -49,7 +47,5 @@ def components(links: DataFrame) -> DataFrame:
         low = stage(stars.groupBy("a").agg(F.min("b").alias("low")), "smallest-neighbours")
         edges = stage(stars.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                       .union(low).distinct(), "links")
-    roots = edges.select(F.col("b").alias("node")).union(alone).distinct().join(
-        edges.select(F.col("a").alias("node")), "node", "left_anti")
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        roots.select("node", F.col("node").alias("component")))
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -56,11 +56,20 @@ class Words(NamedTuple):
 
 def steps(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with at most :data:`STEP` bytes of text, or one row."""
-    _, offsets = text_bytes(batch.column(column))
+    yield from (batch.slice(a, b - a) for a, b in _cuts(batch.column(column), STEP))
+
+
+def pieces(texts: pa.Array, size: int = STEP) -> Iterator[pa.Array]:
+    """The same for an array of texts."""
+    yield from (texts.slice(a, b - a) for a, b in _cuts(texts, size))
+
+
+def _cuts(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    _, offsets = text_bytes(texts)
     a = 0
-    while a < batch.num_rows:
-        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + STEP, "right")) - 1)
-        yield batch.slice(a, b - a)
+    while a < len(texts):
+        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + size, "right")) - 1)
+        yield a, b
         a = b
 
 
@@ -87,11 +96,14 @@ def split(texts: pa.Array, alphabet: np.ndarray = WORD) -> Words:
     starts = np.flatnonzero(first_byte)
     last_byte = inside[:-1] & (~inside[1:] | first_byte[1:])
     ends = np.flatnonzero(last_byte) + 1
-    return Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, _hashes(folded, starts, ends))
+    return Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, hashes(folded, starts, ends))
 
 
-def _hashes(folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A polynomial in the bytes of each word, mixed.  Words of :data:`CHUNK` bytes or more go one by one."""
+def hashes(folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial in the bytes of each word, mixed; 0 bytes don't count.
+
+    Words don't overlap and are sorted.  Those of more than :data:`CHUNK` bytes go one by one.
+    """
     out = np.empty(len(starts), np.uint64)
     a = 0
     while a < len(starts):
@@ -124,3 +136,13 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     room = np.repeat(words.first[1:], np.diff(words.first))[:n - size + 1]  # where each word's text ends
     starts = np.flatnonzero(np.arange(n - size + 1) + size <= room)
     return mix(total[starts]), starts
+
+
+def beginnings(words: Words, size: int) -> np.ndarray:
+    """A hash of the first ``size`` bytes of each word, or of the whole word if it is shorter."""
+    total = np.zeros(len(words.starts), np.uint64)
+    for k in range(size):
+        at = words.starts + k
+        inside = at < words.ends
+        total[inside] += WORD[words.data[at[inside]]] * _UP[k]
+    return mix(total)
