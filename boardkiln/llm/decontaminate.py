@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.llm import words as w
+from boardkiln.llm.keybits import key_bits, maybe_in
 from boardkiln.llm.tables import read, stage
 
 WINDOW = 10
 SHINGLE = 5
-#: Bits of the lookup table, 2 MB.  More item shingles than that only let more candidates through.
-FILTER_BITS = 1 << 24
-
 _MARKS = "key bigint, place int, words array<string>"
 
 
@@ -61,20 +59,6 @@ def _item_windows(window: int, shingle: int) -> Callable:
     return rows
 
 
-def _slot(key: np.ndarray) -> np.ndarray:
-    return key.view(np.uint64) & np.uint64(FILTER_BITS - 1)
-
-
-def _filter(shingles: DataFrame) -> np.ndarray:
-    """A bit for each shingle hash; the bits are combined in Spark, 64 to a row."""
-    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-    rows = shingles.groupBy((slot / 64).cast("int").alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast((key & {FILTER_BITS - 1}) % 64 as int))")).alias("bits")).toPandas()
-    table = np.zeros(FILTER_BITS // 64, np.int64)
-    table[rows["at"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
-
-
 def _document_marks(bits: np.ndarray, sizes: list[int], window: int) -> Callable:
     """For each document its number of words, and the shingles that may be an item's with the words around."""
 
@@ -84,8 +68,7 @@ def _document_marks(bits: np.ndarray, sizes: list[int], window: int) -> Callable
             marks: list[list | None] = [None] * batch.num_rows
             for size in sizes:
                 hashes, starts = w.shingles(found, size)
-                slot = _slot(hashes)
-                hit = np.flatnonzero((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1)
+                hit = np.flatnonzero(maybe_in(bits, hashes))
                 texts = np.searchsorted(found.first, starts[hit], "right") - 1
                 for i, a, key in zip(texts.tolist(), starts[hit].tolist(), hashes[hit].view(np.int64).tolist()):
                     low = max(int(found.first[i]), a + size - window)
@@ -122,7 +105,7 @@ def find_items(documents: DataFrame, items: DataFrame, window: int = WINDOW, shi
     sizes = sorted(r.n for r in shingles.select("n").distinct().collect())  # no more than `shingle` values
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = stage(documents.select("doc_id", "text").mapInArrow(
-        _document_marks(_filter(shingles), sizes, window),
+        _document_marks(key_bits(shingles), sizes, window),
         f"doc_id {kind}, n_words bigint, marks array<struct<key:bigint,at:bigint,before:int,near:array<string>>>",
     ).withColumn("row", F.monotonically_increasing_id()), "document-shingles")
     marks = texts.select("row", F.explode("marks").alias("m")).select("row", "m.*")
