@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardkiln.session import prepare
+
 # Java's name for Windows code page 949 (Unified Hangul Code).  Plain ``cp949`` or
 # ``EUC-KR`` in Java are different tables and corrupt some syllables.
 CP949 = "x-windows-949"
@@ -21,9 +23,9 @@ def decode_files(files: DataFrame) -> DataFrame:
     """``path, encoding, text``: UTF-8 (BOM dropped), else CP949, else undecodable (null text).
 
     CP949 decoding replaces bad bytes with U+FFFD, which no CP949 sequence decodes to,
-    so a replacement character marks the file undecodable.  Needs the session options
-    of :func:`boardkiln.session.prepare`.
+    so a replacement character marks the file undecodable.
     """
+    prepare(files.sparkSession)
     content = F.col("content")
     valid_utf8 = F.call_function("is_valid_utf8", content)
     has_bom = F.substring(content, 1, 3) == F.lit(UTF8_BOM)
