@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding with a lattice of pieces built by joins.
 
 No piece holds a space after another character, so a text can be cut before every run of
-spaces and each part, a word with the spaces before it, is encoded on its own.  Every
-substring of a word up to the length of the longest piece is looked up with an equi-join;
-the pieces found are the edges of the word's lattice, and a fold over them chooses the path:
+spaces and each part, a word with the spaces before it, is encoded on its own.  Words are
+strung together to units of some hundred characters.  Every substring of a word up to the
+length of the longest piece is looked up with an equi-join; the pieces found are the edges
+of the lattice, and a fold over the edges of a unit decides where it is cut:
 
 * ``merges``, for models of the byte-pair type: edges are taken by rank, and one is merged
   if it spans exactly two of the parts that stand.  This gives the same ids as the
@@ -32,8 +33,8 @@ from boardkiln.llm.tables import read, stage
 #: Words that are shared with all tasks; the table takes about 60 bytes for each.
 FREQUENT = 400_000
 MARK = "▁"  # stands for a space in the pieces
-#: Characters of a word that one row of the lattice starts from, so that long words stay cheap.
-STRETCH = 256
+#: Characters of a unit, unless a single word is longer; also how far one row of the lattice reaches.
+UNIT = 256
 
 
 class Vocabulary(NamedTuple):
@@ -58,62 +59,72 @@ class Vocabulary(NamedTuple):
         return max(len(p) for p in self.pieces if p)
 
 
-def _edges(words: DataFrame, keys: list[str], vocabulary: Vocabulary) -> DataFrame:
-    """For each word the pieces in it: ``a`` and ``b`` (start and end), ``id``, ``score``; a character without one has null."""
-    spark, longest = words.sparkSession, vocabulary.longest()
-    table = spark.createDataFrame([(p, i, float(s)) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores))
-                                   if p], "piece string, id int, score double")
-    n = F.length("word")
-    parts = words.select(*keys, "word", n.alias("n"), F.explode(F.sequence(F.lit(0), n - 1, F.lit(STRETCH))).alias("from"))
-    parts = parts.withColumn("part", F.expr(f"substring(word, from + 1, {STRETCH + longest - 1})"))
-    starts = parts.withColumn("a", F.explode(F.expr(f"sequence(from, least(from + {STRETCH}, n) - 1)")))
-    spans = starts.withColumn("b", F.explode(F.expr(f"sequence(a + 1, least(a + {longest}, n))"))).select(
-        *keys, "word", "a", "b", F.expr("substring(part, a - from + 1, b - a)").alias("piece"))
+def _edges(units: DataFrame, keys: list[str], vocabulary: Vocabulary) -> DataFrame:
+    """Of each unit the pieces of two characters or more: where they start, their length, score and rank by score."""
+    spark, longest = units.sparkSession, vocabulary.longest()
+    ranks = {s: r for r, s in enumerate(sorted(set(vocabulary.scores), reverse=True))}
+    table = spark.createDataFrame([(p, float(s), ranks[s]) for p, s in zip(vocabulary.pieces, vocabulary.scores) if p],
+                                  "piece string, score double, rank bigint")
+    n = F.length("unit")
+    parts = units.select(*keys, F.explode(F.sequence(F.lit(0), n - 1, F.lit(UNIT))).alias("from"), "unit").select(
+        *keys, "from", F.expr(f"substring(unit, from + 1, {UNIT + longest - 1})").alias("part"))
+    starts = parts.select(*keys, "from", "part", F.explode(F.expr(f"sequence(1, least({UNIT}, length(part)))")).alias("a"))
+    # A piece ends before the next space, other than those it begins with.
+    near = starts.select(*keys, (F.col("from") + F.col("a") - 1).alias("start"), F.expr(f"substring(part, a, {longest})").alias("near"))
+    spaces = F.length("near") - F.length(F.ltrim("near"))
+    stop = F.expr("locate(' ', near, spaces + 1)")
+    size = F.when(stop > 0, stop - 1).otherwise(F.length("near"))
+    spans = near.withColumn("spaces", F.when(F.startswith("near", F.lit(" ")), spaces).otherwise(0)).withColumn("size", size)
+    spans = spans.select(*keys, "start", "near", F.explode(F.expr("if(size > 1, sequence(2, size), null)")).alias("size")).select(
+        *keys, "start", "size", F.expr("substring(near, 1, size)").alias("piece"))
     # The vocabulary is a fixed file of some ten thousand pieces, whatever the corpus.
-    return spans.join(F.broadcast(table), "piece", "left").where("id is not null or b = a + 1")
+    return spans.join(F.broadcast(table), "piece")
 
 
 def _merged(edges: str) -> str:
-    """Where parts of the word begin or end after all merges: a byte 1 or 0 for each place."""
-    return f"""aggregate(filter({edges}, e -> e.b > e.a + 1), cast(repeat('1', length(word) + 1) as binary), (cuts, e) ->
-        if(length(replace(cast(substring(cuts, e.a + 1, e.b - e.a + 1) as string), '0', '')) = 3
-           and substring(cuts, e.a + 1, 1) = X'31' and substring(cuts, e.b + 1, 1) = X'31',
-           overlay(cuts placing cast(repeat('0', e.b - e.a - 1) as binary) from e.a + 2), cuts))"""
+    """A byte 1 or 0 for each place of the unit: whether a piece begins or ends there after all merges.
+
+    An edge is a number made of its rank, start and length, so that they sort by rank.
+    """
+    return f"""aggregate({edges}, cast(repeat('1', length(unit) + 1) as binary), (cuts, e) ->
+        if(cast(substring(cuts, cast(shiftright(e, 6) & 4294967295 as int) + 1, cast(e & 63 as int) + 1) as string)
+               rlike '^10*10*1$',
+           overlay(cuts placing cast(repeat('0', cast(e & 63 as int) - 1) as binary)
+                   from cast(shiftright(e, 6) & 4294967295 as int) + 2), cuts))"""
 
 
 def _viterbi(edges: str) -> str:
-    """The best path to each place: its score, and the edge it ends with.  ``edges`` are sorted by ``b``."""
-    return f"""aggregate({edges},
-        array_repeat(named_struct('total', if(false, 0D, null), 'a', -1, 'id', -1), length(word) + 1), (best, e) ->
-        if(e.a = 0 or best[e.a].total is not null,
-           if(best[e.b].total is null or best[e.b].total < e.score + coalesce(best[e.a].total, 0D),
-              concat(slice(best, 1, e.b), array(named_struct('total', e.score + coalesce(best[e.a].total, 0D),
-                     'a', e.a, 'id', e.id)), slice(best, e.b + 2, length(word))), best), best))"""
-
-
-def encode_words(words: DataFrame, keys: list[str], vocabulary: Vocabulary, path: str = "merges") -> DataFrame:
-    """``keys, word, ids`` for every distinct row of ``keys, word``; words aren't empty."""
-    unknown = F.expr("""transform(sequence(1, octet_length(piece)), i ->
-        cast(conv(hex(substring(cast(piece as binary), i, 1)), 16, 10) as int))""")
-    bytes_ = F.transform(unknown, lambda b: F.element_at(F.array(*[F.lit(i) for i in vocabulary.bytes]), b + 1))
-    ids = F.when(F.col("id").isNotNull(), F.array("id")).otherwise(bytes_).alias("ids")
+    """The same for the path with the best sum of scores; ``edges`` are sorted by their end."""
+    best = f"""aggregate({edges}, array(named_struct('total', 0D, 'a', 0)), (best, e) ->
+        if(size(best) <= e.b,
+           concat(best, array(named_struct('total', best[e.a].total + e.score, 'a', e.a))),
+           if(best[e.b].total < best[e.a].total + e.score,
+              concat(slice(best, 1, e.b), array(named_struct('total', best[e.a].total + e.score, 'a', e.a))), best)))"""
+    back = """aggregate(sequence(1, length(unit)), named_struct('at', length(unit), 'cuts', '1'), (s, i) ->
+        if(s.at > 0, named_struct('at', best[s.at].a, 'cuts', concat('1', repeat('0', s.at - best[s.at].a - 1), s.cuts)), s),
+        s -> cast(s.cuts as binary))"""
+    return f"transform(array({best}), best -> {back})[0]"
+
+
+def cut_units(units: DataFrame, keys: list[str], vocabulary: Vocabulary, path: str = "merges") -> DataFrame:
+    """``keys, unit, cuts`` for every row of ``keys, unit``; ``keys`` tell rows apart, units begin with a space."""
+    edges = _edges(units, keys, vocabulary)
     if path == "merges":
-        edge = F.struct((-F.col("score")).alias("rank"), "a", "b", ids)
-        edges = _edges(words, keys, vocabulary).groupBy(*keys, "word").agg(F.array_sort(F.collect_list(edge)).alias("e"))
-        # The fold's result is bound by a lambda: as a column, it would be folded anew for each edge.
-        kept = F.expr(f"""transform(array({_merged("e")}), cuts -> filter(e, e -> substring(cuts, e.a + 1, e.b - e.a + 1) =
-            cast(concat('1', repeat('0', e.b - e.a - 1), '1') as binary)))[0]""")
-        tokens = F.array_sort(F.transform(kept, lambda e: F.struct(e.a.alias("a"), e.ids.alias("ids"))))
-        return edges.select(*keys, "word", F.flatten(F.transform(tokens, lambda t: t.ids)).alias("ids"))
-    worst = min(vocabulary.scores) - 10  # as in the library, an unknown character costs more than any piece
-    edge = F.struct("b", "a", F.coalesce("id", F.lit(vocabulary.unknown)).alias("id"),
-                    F.coalesce("score", F.lit(worst)).alias("score"))
-    edges = _edges(words, keys, vocabulary).groupBy(*keys, "word").agg(F.array_sort(F.collect_list(edge)).alias("e"))
-    back = F.expr(f"""transform(array({_viterbi("e")}), best -> aggregate(sequence(1, length(word)),
-        named_struct('at', length(word), 'ids', cast(array() as array<int>)),
-        (s, i) -> if(s.at > 0, named_struct('at', best[s.at].a, 'ids', concat(array(best[s.at].id), s.ids)), s),
-        s -> s.ids))[0]""")
-    return edges.select(*keys, "word", back.alias("ids"))
+        edge = F.shiftleft("rank", 38) + F.shiftleft(F.col("start").cast("bigint"), 6) + F.col("size")
+        found = edges.groupBy(*keys).agg(F.array_sort(F.collect_list(edge)).alias("e"))
+        cuts = F.expr(_merged("coalesce(e, cast(array() as array<bigint>))"))
+    else:
+        letters = units.select(*keys, F.posexplode(F.split("unit", "")).alias("start", "piece"))
+        table = units.sparkSession.createDataFrame(
+            [(p, float(s)) for p, s in zip(vocabulary.pieces, vocabulary.scores) if p and len(p) == 1], "piece string, score double")
+        # As in the library, an unknown character costs more than any piece.
+        single = letters.join(F.broadcast(table), "piece", "left").select(
+            *keys, "start", F.lit(1).alias("size"), F.coalesce("score", F.lit(min(vocabulary.scores) - 10)).alias("score"))
+        every = edges.select(*keys, "start", "size", "score").union(single)
+        edge = F.struct((F.col("start") + F.col("size")).alias("b"), F.col("start").alias("a"), "score")
+        found = every.groupBy(*keys).agg(F.array_sort(F.collect_list(edge)).alias("e"))
+        cuts = F.expr(_viterbi("e"))
+    return units.join(found, keys, "left").select(*keys, "unit", cuts.alias("cuts"))
 
 
 # -- words of a batch of texts ------------------------------------------------------------
@@ -123,12 +134,16 @@ def _words(texts: pa.Array) -> w.Words:
     texts = pc.replace_substring(texts.fill_null(""), MARK, " ")
     texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
     data, offsets = w.text_bytes(texts)
+    starts = _word_starts(data, offsets)
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    return w.Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, w.hashes(data + np.uint8(1), starts, ends))
+
+
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     space = np.concatenate([[False], data == 0x20])
     starts = space[1:] & ~space[:-1]
     starts[offsets[:-1][np.diff(offsets) > 0]] = True
-    starts = np.flatnonzero(starts)
-    ends = np.append(starts[1:], len(data))[:len(starts)]
-    return w.Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, w.hashes(data + np.uint8(1), starts, ends))
+    return np.flatnonzero(starts)
 
 
 class Lookup(NamedTuple):
@@ -156,22 +171,31 @@ def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _table(rows: DataFrame) -> Lookup:
-    found = rows.select("word", "ids").toArrow().combine_chunks()
-    if not found.num_rows:
-        return Lookup(np.zeros(0, np.uint64), np.zeros(1, int), np.zeros(0, np.int32))
-    ids = found.column("ids").combine_chunks()
-    texts = found.column("word").combine_chunks()
-    data, offsets = w.text_bytes(texts)
-    return Lookup.of(w.hashes(data + np.uint8(1), offsets[:-1], offsets[1:]), ids.offsets.to_numpy() - ids.offsets[0].as_py(),
-                     ids.flatten().to_numpy())
+def _ids(units: pa.Array, cuts: pa.Array, pieces: Lookup, vocabulary: Vocabulary) -> Lookup:
+    """The ids of all words of the units, which are cut into pieces at ``cuts``."""
+    data, offsets = w.text_bytes(units)
+    marks, places = w.text_bytes(cuts.cast(pa.string()))
+    begins = np.delete(marks, places[1:] - 1) == 0x31  # for each character; the end of a unit has a mark, too
+    starts = np.flatnonzero((data & 0xC0) != 0x80)[begins]
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    at = pieces.find(w.hashes(data + np.uint8(1), starts, ends))
+    # A character that is no piece has an id for each of its bytes, or a single one where the model has none for bytes.
+    bytewise = vocabulary.bytes[0] != vocabulary.unknown
+    sizes = np.where(at >= 0, 1, ends - starts if bytewise else 1)
+    ids = np.repeat(np.where(at >= 0, pieces.ids[at], vocabulary.unknown), sizes).astype(np.int32)
+    if bytewise:
+        other = np.repeat(at < 0, sizes)
+        ids[other] = np.array(vocabulary.bytes, np.int32)[data[_runs(starts[at < 0], sizes[at < 0])]]
+    words = _word_starts(data, offsets)
+    first = np.append(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, words)], len(ids))
+    return Lookup.of(w.hashes(data + np.uint8(1), words, np.append(words[1:], len(data))[:len(words)]), first, ids)
 
 
 def frequent_words(documents: DataFrame, most: int = FREQUENT) -> DataFrame:
     """The ``most`` most frequent words of all documents, less those tied with the first one left out."""
     word = F.explode(F.split(F.concat(F.lit(" "), F.translate("text", MARK, " ")), "(?<=[^ ])(?= )"))
     counts = documents.where("text != ''").select(word.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    counts = stage(counts.where("n > 1"), "word-counts")
+    counts = stage(counts.where("n > 1 and trim(word) != ''"), "word-counts")  # spaces alone would join the next word
     least, total = 2, 0  # how many words share a count: few rows, since large counts are rare
     for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
         total += row.words
@@ -186,58 +210,65 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
 
     A text that holds the mark for spaces itself is encoded as if it held spaces.
     """
-    known = _table(encode_words(frequent_words(documents, most), [], vocabulary, path))
+    known_pieces = [i for i, p in enumerate(vocabulary.pieces) if p]
+    data, offsets = w.text_bytes(pa.array([vocabulary.pieces[i] for i in known_pieces]))
+    pieces = Lookup.of(w.hashes(data + np.uint8(1), offsets[:-1], offsets[1:]), np.arange(len(known_pieces) + 1),
+                       np.array(known_pieces, np.int32))
+    # Each unit becomes thousands of rows, so partitions aren't to be merged because the units are small.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("word"), F.lit(most // 25 + 1)).alias("bucket")
+    frequent = frequent_words(documents, most).groupBy(bucket).agg(F.concat_ws("", F.collect_list("word")).alias("unit"))
+    frequent = cut_units(stage(frequent, "frequent-words").repartition(tasks, "bucket"), ["bucket"], vocabulary, path).select("unit", "cuts").toArrow()
+    units, cuts = (pa.concat_arrays(frequent.column(c).chunks or [pa.array([], t)])
+                   for c, t in (("unit", pa.string()), ("cuts", pa.binary())))
+    known = _ids(units, cuts, pieces, vocabulary)
 
     @F.arrow_udf("array<string>")
     def others(texts: pa.Array) -> pa.Array:
-        """The words that aren't among the frequent ones, each once for a text."""
+        """The words that aren't among the frequent ones, each once for a text, as units."""
         parts = []
-        for part in w.pieces(texts):
+        for part in w.pieces(texts, 1 << 20):
             found = _words(part)
             rare = np.flatnonzero(known.find(found.hashes) < 0)
             text = np.searchsorted(found.first, rare, "right") - 1
-            _, once = np.unique(np.stack([text.astype(np.uint64), found.hashes[rare]]), axis=1, return_index=True)
+            _, once = np.unique(w.mix(found.hashes[rare]) + text.astype(np.uint64), return_index=True)
             once.sort()
             rare, text = rare[once], text[once]
             sizes = found.ends[rare] - found.starts[rare]
-            letters = found.data[_runs(found.starts[rare], sizes)]
-            strings = pa.StringArray.from_buffers(len(rare), pa.py_buffer(
-                np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(letters))
-            parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32()), strings))
+            letters, ends = found.data[_runs(found.starts[rare], sizes)], np.concatenate([[0], np.cumsum(sizes)])
+            # A unit begins with each text, and wherever another stretch of letters begins.
+            new = np.flatnonzero(np.diff(text * (len(letters) + 1) + ends[:-1] // UNIT, prepend=-1))
+            strings = pa.StringArray.from_buffers(len(new), pa.py_buffer(np.append(ends[new], len(letters)).astype(np.int32)),
+                                                  pa.py_buffer(letters))
+            parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text[new], np.arange(len(part) + 1)), pa.int32()), strings))
         return pa.concat_arrays(parts)
 
     @F.arrow_udf("array<int>")
-    def assemble(texts: pa.Array, words: pa.Array, ids: pa.Array) -> pa.Array:
+    def assemble(texts: pa.Array, units: pa.Array, cuts: pa.Array) -> pa.Array:
         parts, at = [], 0
-        for part in w.pieces(texts):
+        for part in w.pieces(texts, 1 << 20):
             found = _words(part)
-            own = words.slice(at, len(part)).flatten()
-            data, offsets = w.text_bytes(own)
-            values = ids.slice(at, len(part)).flatten()
-            sizes = pc.list_value_length(values).to_numpy(zero_copy_only=False).astype(np.int64)
-            rare = Lookup.of(w.hashes(data + np.uint8(1), offsets[:-1], offsets[1:]),
-                             np.concatenate([[0], np.cumsum(sizes)]), values.flatten().to_numpy())
+            rare = _ids(units.slice(at, len(part)).flatten(), cuts.slice(at, len(part)).flatten(), pieces, vocabulary)
             common, other = known.find(found.hashes), rare.find(found.hashes)
-            all_ids = np.concatenate([known.ids, rare.ids])
-            first = np.concatenate([known.first[:-1], rare.first[:-1] + len(known.ids)])
-            sizes = np.concatenate([np.diff(known.first), np.diff(rare.first)])
-            place = np.where(common >= 0, common, other + len(known.keys))
             if (np.maximum(common, other) < 0).any():
                 raise RuntimeError("a word was not encoded")
-            out = all_ids[_runs(first[place], sizes[place])]
-            ends = np.concatenate([[0], np.cumsum(sizes[place])])[found.first]
-            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(out, pa.int32())))
+            ids = np.concatenate([known.ids, rare.ids])
+            first = np.concatenate([known.first[:-1], rare.first[:-1] + len(known.ids)])
+            place = np.where(common >= 0, common, other + len(known.keys))
+            sizes = np.concatenate([np.diff(known.first), np.diff(rare.first)])[place]
+            ends = np.concatenate([[0], np.cumsum(sizes)])[found.first]
+            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[_runs(first[place], sizes)], pa.int32())))
             at += len(part)
         return pa.concat_arrays(parts)
 
     # Rows are told apart by id and text, so copies of a text don't meet in one task.
     key = F.xxhash64(*[F.col(c) for c in documents.columns if c in ("doc_id", "text")])
-    rare = documents.select(key.alias("_key"), others("text").alias("words")).repartition("_key").dropDuplicates(["_key"])
-    encoded = encode_words(rare.select("_key", F.explode("words").alias("word")), ["_key"], vocabulary, path)
-    lists = encoded.groupBy("_key").agg(F.collect_list(F.struct("word", "ids")).alias("_rare"))
-    none = F.array().cast("array<struct<word:string,ids:array<int>>>")
+    rare = documents.select(key.alias("_key"), others("text").alias("units")).dropDuplicates(["_key"])
+    rare = stage(rare.select("_key", F.posexplode("units").alias("no", "unit")), "rare-words")
+    lists = cut_units(rare.repartition(tasks, "_key", "no"), ["_key", "no"], vocabulary, path).groupBy("_key").agg(F.collect_list(F.struct("unit", "cuts")).alias("_rare"))
+    none = F.array().cast("array<struct<unit:string,cuts:binary>>")
     joined = documents.withColumn("_key", key).join(lists, "_key", "left").withColumn("_rare", F.coalesce("_rare", none))
-    return joined.withColumn("ids", assemble("text", F.col("_rare.word"), F.col("_rare.ids"))).drop("_key", "_rare")
+    return joined.withColumn("ids", assemble("text", F.col("_rare.unit"), F.col("_rare.cuts"))).drop("_key", "_rare")
 
 
 def decoder(vocabulary: Vocabulary) -> Callable[[Column | str], Column]:

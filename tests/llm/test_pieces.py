@@ -4,9 +4,8 @@ import random
 
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 
-from boardkiln.llm.pieces import Vocabulary, decoder, encode, encode_words
+from boardkiln.llm.pieces import Vocabulary, cut_units, decoder, encode
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -40,10 +39,13 @@ def test_best_path_by_scores(spark):
                            for a in range(b) if a in paths and word[a:b] in pieces)
         return paths[len(word)][0]
 
-    words = [" " + "".join(random.Random(i).choices("ab", k=1 + i % 9)) for i in range(40)]
-    rows = encode_words(spark.createDataFrame([(x,) for x in set(words)], "word string"), [], vocabulary, "viterbi").collect()
-    for r in rows:
-        assert "".join(vocabulary.pieces[i] for i in r.ids) == r.word
-        assert sum(vocabulary.scores[i] for i in r.ids) == pytest.approx(best(r.word))
-    odd = encode_words(spark.range(1).select(F.lit(" a?").alias("word")), [], vocabulary, "viterbi").first()
-    assert [vocabulary.pieces[i] for i in odd.ids] == [" a", None]
+    words = sorted({" " + "".join(random.Random(i).choices("ab", k=1 + i % 9)) for i in range(40)} | {" a?"})
+    units = spark.createDataFrame([(i, x) for i, x in enumerate(words)], "id int, unit string")
+    for r in cut_units(units, ["id"], vocabulary, "viterbi").collect():
+        places = [i for i, c in enumerate(r.cuts) if c == ord("1")]
+        found = [r.unit[a:b] for a, b in zip(places, places[1:])]
+        assert "".join(found) == r.unit
+        if "?" in r.unit:
+            assert found == [" a", "?"]
+        else:
+            assert sum(pieces[p] for p in found) == pytest.approx(best(r.unit))
