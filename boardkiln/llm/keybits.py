@@ -12,7 +12,7 @@ BITS = 1 << 24
 def key_bits(keys: DataFrame) -> np.ndarray:
     """The bits of a column ``key`` of 64-bit hashes, combined in Spark, 64 to a row."""
     rows = keys.groupBy(F.expr(f"cast((key & {BITS - 1}) div 64 as int)").alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast((key & {BITS - 1}) % 64 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr(f"shiftleft(1L, cast((key & {BITS - 1}) % 64 as int))")).alias("bits")).toArrow().to_pandas()
     table = np.zeros(BITS // 64, np.int64)
     table[rows["at"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
     return table.view(np.uint8)

@@ -96,7 +96,7 @@ def learn(documents: DataFrame) -> Model:
     """Counts over all documents with a ``lang``; null texts and languages tell nothing."""
     rows = documents.select("text", "lang").where("text is not null and lang is not null")
     counts = rows.mapInArrow(_counts, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(
-        F.sum("n").alias("n")).toPandas()  # at most 65,546 numbers for each language
+        F.sum("n").alias("n")).toArrow().to_pandas()  # at most 65,546 numbers for each language
     languages = sorted(set(counts["lang"]))
     table = np.zeros((BUCKETS + len(SCRIPTS), len(languages)))
     table[counts["bucket"], np.searchsorted(languages, counts["lang"])] = counts["n"] if len(counts) else 0

@@ -92,10 +92,8 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", per_c
         return pa.concat_arrays([pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()),
                                                           pa.array(x.ravel())) for x in parts])
 
-    sample = labelled(documents, labels, label, rows("text"), per_class)
-    if sample["label"].nunique() < 2:
-        return None
-    return Voters.of(np.stack(sample["features"].to_list()), sample["label"].to_numpy(np.float64))
+    y, sample = labelled(documents, labels, label, rows("text"), per_class)
+    return Voters.of(np.stack(sample), y.astype(np.float64)) if len(set(y.tolist())) == 2 else None
 
 
 def scorer(voters: Voters | None) -> Callable:

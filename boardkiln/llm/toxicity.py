@@ -177,12 +177,11 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_cla
                                                   pa.array(flat, pa.int32())))
         return pa.concat_arrays(parts)
 
-    sample = labelled(documents, labels, label, features("text"), per_class)
-    y = sample["label"].to_numpy(int)
+    y, sample = labelled(documents, labels, label, features("text"), per_class)
     if len(set(y)) < 2:
         return None
-    spoken = np.array([x[0] for x in sample["features"]])
-    texts = [np.asarray(x[1:], np.int32).reshape(-1, 3) for x in sample["features"]]
+    spoken = np.array([x[0] for x in sample])
+    texts = [x[1:].reshape(-1, 3) for x in sample]
     check = np.arange(len(y)) % 5 == 0
     network = Network()
     network.fit([t for t, c in zip(texts, check) if not c], y[~check])
