@@ -126,7 +126,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         "node", "copies", "unit"), "vector-cells")
     cell = ["label", "size", "k", "x", "y"]
     full = placed.groupBy(cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
-    blocks = stage(placed.join(stage(full, "cell-sizes"), cell).groupBy(
+    # Written before grouping, or Spark would keep to the join's partitions and a full cell to one task.
+    sized = stage(placed.join(stage(full, "cell-sizes"), cell), "sized-cells")
+    blocks = stage(sized.groupBy(
         *cell, F.pmod(F.xxhash64("node"), "parts").alias("part")).agg(
         F.collect_list(F.struct("node", "copies", "unit")).alias("v")), "vector-blocks")
     steps = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy")) for a, b in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))])
