@@ -37,12 +37,12 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame, spre
 
     Rows of ``big`` with a hot key get a salt from a hash of the whole row; the matching
     ``small`` row is copied once per salt.  Other keys keep salt 0, so the join is exact
-    and only hot keys are copied.  ``how`` keeps ``big`` as the preserved side (inner,
+    and only hot keys are copied.  Rows without a key match nothing and are spread, too.  ``how`` keeps ``big`` as the preserved side (inner,
     left, left_semi, left_anti).
     """
     flag = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
     b = big.join(flag, key, "left")
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(spread)))
+    salt = F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(spread)))
     b = b.withColumn("_salt", F.coalesce(salt, F.lit(0)).cast("int")).drop("_hot")
     s = small.join(flag, key, "left")
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import month_label
-from boardkiln.operators.joins import dimension_join
-from boardkiln.session import shared_root
 from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.sources.tables import read_table
 
@@ -62,27 +60,15 @@ def growth_scoreboard(counted: DataFrame) -> DataFrame:
 def first_two_orders(counted: DataFrame) -> DataFrame:
     """Per member: the first and second counted order times, ordered by (ordered_at, order_id).
 
-    The first is a skew-safe ``min`` of a struct; the second is the ``min`` over the
-    member's later orders, found by joining orders to the firsts: broadcast when the
-    firsts are proven few, else with members holding a large share of orders salted
-    across tasks, so no task gets one member's whole history.
+    Ranks above two are dropped before the shuffle as well as after it, so a member with a
+    large share of all orders sends two rows from each task.
     """
-    o = counted.where(F.col("member_id").isNotNull()).select(
-        "member_id", F.struct("ordered_at", "order_id").alias("k")
-    )
-    # One row per member, read three times below: checkpointed once to the shared folder.
-    shared_root(counted.sparkSession)
-    first = o.groupBy("member_id").agg(F.min("k").alias("first")).checkpoint()
-    second = (
-        dimension_join(o, first, "member_id")
-        .where(F.col("k") > F.col("first"))
-        .groupBy("member_id")
-        .agg(F.min("k").alias("second"))
-    )
-    return first.join(second, "member_id", "left").select(
-        "member_id",
-        F.col("first.ordered_at").alias("first_at"),
-        F.col("second.ordered_at").alias("second_at"),
+    w = Window.partitionBy("member_id").orderBy("ordered_at", "order_id")
+    ranked = counted.where(F.col("member_id").isNotNull()).select(
+        "member_id", "ordered_at", F.row_number().over(w).alias("rank")).where("rank <= 2")
+    return ranked.groupBy("member_id").agg(
+        F.min(F.when(F.col("rank") == 1, F.col("ordered_at"))).alias("first_at"),
+        F.min(F.when(F.col("rank") == 2, F.col("ordered_at"))).alias("second_at"),
     )
 
 

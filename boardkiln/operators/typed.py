@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 from boardkiln.operators.joins import broadcast_if_small
 from boardkiln.operators.merge import Merge, merge_of
 
-# A record: quoted fields (which may hold commas, doubled quotes and line feeds) or
-# plain characters, up to a line feed.  Possessive quantifiers keep long fields linear.
-RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)\n'
-# A field: a quoted field or a run of non-comma characters, after the start or a comma.
-FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
-
-# Types tried in order, each with the shape a value must have; the first type whose
-# shape every non-empty value of a column has wins.  Dates and times must be written out
-# in full, so a month label stays text.  Shapes are plain patterns, cheaper than casts.
+# A quote opens a field only at the field's start; one that is never closed is an ordinary
+# character.  Quoted fields may hold commas, doubled quotes and line feeds.  Possessive
+# quantifiers keep long fields linear.
+QUOTED = r'"(?:[^"]++|"")*+"'
+# A record: fields with commas between them, up to a line feed.
+RECORD = rf'((?:{QUOTED})?+[^,\n]*+(?:,(?:{QUOTED})?+[^,\n]*+)*+)\n'
+# A field of a record that has a comma put before it, so that no match is ever empty.
+FIELD = rf',((?:{QUOTED})?+[^,]*+)'
+
+# Types tried in order.  The first type wins that every non-empty value of a column can be
+# cast to and has the shape of.  Numbers with leading zeros or more digits than the type
+# keeps stay text, and so does a month label, since dates must be written out in full.
 TYPES = {
-    "bigint": r"^[+-]?\d{1,18}$",
-    "double": r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$",
+    "bigint": r"^[+-]?(0|[1-9]\d*)$",
+    "double": r"^[+-]?(0|[1-9]\d{0,14})?(\.\d*)?([eE][+-]?\d+)?$",
     "date": r"^\d{4}-\d{2}-\d{2}$",
     "timestamp": r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$",
 }
@@ -35,7 +38,7 @@ TYPES = {
 def _fields(record: F.Column) -> F.Column:
     """The fields of one record, quotes removed and doubled quotes made single."""
     return F.transform(
-        F.regexp_extract_all(record, F.lit(FIELD), 1),
+        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1),
         lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
                          F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
     )
@@ -74,7 +77,7 @@ def long_values(m: Merge) -> DataFrame:
         F.coalesce(F.try_element_at("names", F.col("field_no") + 1), F.concat(F.lit("_c"), F.col("field_no"))).alias("column_name"),
         F.when(F.col("value") != "", F.col("value")).alias("value"),
     )
-    checks = [F.count_if(F.col("value").isNotNull() & ~F.col("value").rlike(shape)).alias(t)
+    checks = [F.count_if(F.col("value").isNotNull() & ~(F.col("value").rlike(shape) & F.col("value").try_cast(t).isNotNull())).alias(t)
               for t, shape in TYPES.items()]
     kinds = cells.groupBy("board", "column_name").agg(*checks, F.count("value").alias("n"))
     data_type = F.lit("string")

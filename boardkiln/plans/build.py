@@ -26,6 +26,7 @@ from boardkiln.functions.payload import DATA_MARKER, ID_MARKER, STAMP_FORMAT, pa
 from boardkiln.operators.merge import Merge, select_boards
 from boardkiln.operators.privacy import pii_gate
 from boardkiln.operators.publish import audit
+from boardkiln.session import shared_root
 from boardkiln.sources import storage
 from boardkiln.sources.tables import read_table
 
@@ -181,8 +182,10 @@ def build(spark: SparkSession, boards: DataFrame, templates: DataFrame, files: D
 def _result(spark: SparkSession, boards: DataFrame, pages_dir: str, runs_dir: str, build_id: str) -> BuildResult:
     status = spark.read.parquet(runs_dir).join(boards.select("board"), "board", "left_semi").select(*STATUS_COLUMNS)
     pages = spark.read.parquet(pages_dir).select("page", F.lit(build_id).alias("build_id"), "body")
-    findings = audit(pages, boards)
-    failed = (not status.where(~F.col("passed")).isEmpty()) or (not findings.isEmpty())
+    # Stored before anything looks at the status, so every build is audited, also one with failed boards.
+    shared_root(spark)
+    findings = audit(pages, boards).checkpoint()
+    failed = not findings.isEmpty() or not status.where(~F.col("passed")).isEmpty()
     return BuildResult(build_id, status, findings, failed)
 
 

@@ -58,10 +58,9 @@ def write_csv_file(spark: SparkSession, df: DataFrame, path: str, order_by: list
     order_by = order_by or df.columns
     head, rows = csv_lines(df, order_by)
     staging = f"{path}._staging-{uuid.uuid4().hex}"
-    # Rows are range-sorted in parallel; coalescing the sorted partitions into one
-    # keeps their order, so only the final write is a single task.
+    # One file is one task's work, so that task sorts as it writes, spilling to disk if need be.
     ordered = head.select("h", "line").unionByName(rows.select("h", "line", *order_by), allowMissingColumns=True)
-    ordered.orderBy("h", *order_by).select("line").coalesce(1).write.text(staging)
+    ordered.repartition(1).sortWithinPartitions("h", *order_by).select("line").write.text(staging)
     parts = storage.list_files(spark, staging, ".txt")
     if len(parts) != 1:
         raise OSError(f"expected one part file in {staging}, found {len(parts)}")

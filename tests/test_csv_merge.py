@@ -205,3 +205,24 @@ def test_typed_read_matches_python_csv(spark, data_root, sf):
     board = sorted(merges)[0]
     one = typed.typed_board(values, board)
     assert one.count() == values.where(values.board == board).select("record_no").distinct().count()
+
+
+def test_typed_read_keeps_every_field_and_digit(spark):
+    """Records made up for the test: empty first fields, stray and unclosed quotes, long and padded numbers."""
+    from pyspark.sql import functions as F
+
+    from boardkiln.operators import typed
+
+    text = ',b,c\nabc"def,2\n"x, ""y""\nz",3\n"open,4\n,\n'
+    cut = F.filter(F.regexp_extract_all(F.lit(text), F.lit(typed.RECORD), 1), lambda r: r != "")
+    got = spark.range(1).select(F.explode(cut).alias("r")).select(typed._fields(F.col("r")).alias("f")).collect()
+    assert [r.f for r in got] == [["", "b", "c"], ['abc"def', "2"], ['x, "y"\nz', "3"], ['"open', "4"], ["", ""]]
+
+
+def test_decoding_sets_its_own_session_options(spark, data_root):
+    from boardkiln.session import REQUIRED_CONF
+
+    fresh = spark.newSession()
+    for option in REQUIRED_CONF:
+        fresh.conf.unset(option)
+    assert M.csv_ingest_job(fresh, f"{data_root}/sf0.01").where("encoding = 'cp949'").count() > 0
