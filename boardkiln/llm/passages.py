@@ -91,6 +91,19 @@ def _runs_of(bits: np.ndarray) -> Callable:
     return rows
 
 
+def _alike(mine: np.ndarray, other: np.ndarray, at: int, width: int, similarity: float) -> list[tuple[int, int]]:
+    """The whole stretch, from its first to its last common run, if it is alike enough; else its parts that are equal."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], mine == other, [False]])))
+    if not len(edges):
+        return []
+    a, b = int(edges[0]), int(edges[-1])
+    one, two = np.unique(mine[a:b]), np.unique(other[a:b])
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    whole = both >= similarity * (len(one) + len(two) - both)
+    parts = [(a, b)] if whole else zip(edges[::2].tolist(), edges[1::2].tolist())
+    return [(at + a, at + b) for a, b in parts if b - a >= width]
+
+
 def _verified(width: int, similarity: float) -> Callable:
     """Passages that are alike enough: where they lie in the text and in the one it is compared with, in words."""
 
@@ -104,11 +117,7 @@ def _verified(width: int, similarity: float) -> Callable:
                 for x in [*sorted((s["low"], s["high"]) for s in batch.column("parts")[i].as_py()), (1 << 40, 0)]:
                     if passage and x[0] > passage[1] + width:
                         a, b = passage[0], passage[1] + width
-                        same = np.flatnonzero(mine[a:b] == other[a - shift:b - shift])
-                        a, b = (a + same[0], a + same[-1] + 1) if len(same) else (a, a)  # begins and ends with a common run
-                        one, two = np.unique(mine[a:b]), np.unique(other[a - shift:b - shift])
-                        both = len(np.intersect1d(one, two, assume_unique=True))
-                        if b - a >= width and both >= similarity * (len(one) + len(two) - both):
+                        for a, b in _alike(mine[a:b], other[a - shift:b - shift], a, width, similarity):
                             size = b - a + SHINGLE - 1
                             out.append((batch.column("key")[i].as_py(), a, a + size, batch.column("lead")[i].as_py(), a - shift, a - shift + size))
                         passage = []
