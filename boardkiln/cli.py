@@ -1,10 +1,14 @@
 """Command-line entry for spark-submit: refresh extracts, build boards, check published pages.
 
     spark-submit --py-files boardkiln.zip boardkiln/cli.py refresh --tables DIR --out DIR [--min-rows 10]
+                                                                   [--extract NAME=FILE ...] [--param NAME=VALUE ...]
     spark-submit --py-files boardkiln.zip boardkiln/cli.py build --tables DIR --out DIR [--build-id ID] [--only TEXT]
                                                                  [--allow-pii] [--resume]
     spark-submit --py-files boardkiln.zip boardkiln/cli.py check --tables DIR [--out DIR]
 
+``refresh`` writes the standard extracts, or, where ``--extract`` is given, the queries in the
+named SQL files.  These read ``current_orders`` and ``members``, and values as ``:name``.
+
 Each command prints its status rows and exits with 1 when anything failed: an extract
 under the row minimum, a board that did not pass or a broken audit rule.
 """
@@ -13,11 +17,20 @@ from __future__ import annotations
 import argparse
 import sys
 import uuid
+from pathlib import Path
+
+
+def pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"not NAME=VALUE: {text!r}")
+    return name, value
 
 
 def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
+    from boardkiln.operators.orders import METRIC_COLUMNS, current_orders
     from boardkiln.operators.publish import check_boards
     from boardkiln.plans import build as B
     from boardkiln.plans import refresh as R
@@ -32,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--out", required=True)
     r.add_argument("--min-rows", type=int, default=10)
     r.add_argument("--start-date", default="2021-01-01")
+    r.add_argument("--extract", action="append", default=[], metavar="NAME=FILE", type=pair)
+    r.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", type=pair)
     b = sub.add_parser("build")
     b.add_argument("--tables", required=True)
     b.add_argument("--out", required=True)
@@ -49,9 +64,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         out = args.out.rstrip("/")
         work = f"{out}/_staging/counted-{uuid.uuid4().hex}"
-        extracts = R.standard_extracts(spark, read_table(spark, args.tables, "service_orders"),
-                                       read_table(spark, args.tables, "members"), work, args.start_date)
+        feed, members = read_table(spark, args.tables, "service_orders"), read_table(spark, args.tables, "members")
         try:
+            if args.extract:
+                current_orders(feed, METRIC_COLUMNS, versions=False).write.parquet(work)
+                specs = {name: R.SqlExtract(Path(file).read_text("utf-8"), dict(args.param)) for name, file in args.extract}
+                extracts = R.sql_extracts(spark, specs, {"current_orders": spark.read.parquet(work), "members": members})
+            else:
+                extracts = R.standard_extracts(spark, feed, members, work, args.start_date)
             res = R.refresh(spark, extracts, out, args.min_rows)
         finally:
             storage.remove_own(spark, work)

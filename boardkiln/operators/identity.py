@@ -6,8 +6,9 @@ around the value (never all pairs), and components are found by min-label
 propagation: every round, each value takes the smallest label among its accounts and
 each account the smallest label among its values, followed by one pointer jump (an
 account adopts its label's label).  Rounds repeat until no label changes; every round
-is a few shuffles over member-sized tables, checkpointed to the shared checkpoint
-folder so lineage stays short and a lost executor recomputes only the last round.
+is a few shuffles over member-sized tables, staged in the shared folder, so a lost
+executor recomputes only the last round.  Both sides of a join by a value or a label are
+staged tables, which lets Spark split a value or a group that many accounts share.
 """
 from __future__ import annotations
 
@@ -15,12 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import strip_space
-from boardkiln.operators.joins import BROADCAST_ROWS, hot_keys, salted_join
 from boardkiln.operators.metrics import DEFAULT_START
 from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
 from boardkiln.functions.text import month_label
+from boardkiln.sources.storage import stage
 from boardkiln.sources.tables import read_table
-from boardkiln.session import shared_root
 
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
@@ -45,51 +45,26 @@ def member_keys(members: DataFrame) -> DataFrame:
     return p.unionByName(e).where(F.col("key").isNotNull()).distinct()
 
 
-def identity_groups(members: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def identity_groups(members: DataFrame) -> DataFrame:
     """``member_id, group_id, group_size``: group_id is the smallest member id of the person.
 
-    A value shared by a large share of accounts, or a very large group, would put all
-    its rows in one task; both joins keyed by such values broadcast their one-row-per-key
-    side when its bound is proven small and salt hot keys otherwise.
+    Labels only ever get smaller, so the rounds end.
     """
-    spark = members.sparkSession
-    shared_root(spark)
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = member_keys(members).checkpoint()
-    labels = members.select("member_id", F.col("member_id").alias("label")).distinct().checkpoint()
-    # Per-value and per-account tables have at most as many rows as these two inputs, so
-    # the broadcast-or-salt choice is made once, from proven bounds, for every round.
-    values_small = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    accounts_small = labels.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    hot = None if values_small else hot_keys(
-        keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key", "n", spread).checkpoint()
-    for _ in range(max_rounds):
-        by_key = keys.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl"))
-        if values_small:
-            joined = keys.join(F.broadcast(by_key), "key")
-        else:
-            joined = salted_join(keys, by_key, "key", hot, spread)
-        via_keys = joined.groupBy("member_id").agg(F.min("kl").alias("kl"))
-        step = labels.join(via_keys, "member_id", "left").select(
-            "member_id", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
-        ).checkpoint()
+    keys = stage(member_keys(members), "member-keys")
+    labels = stage(members.select("member_id", F.col("member_id").alias("label")).distinct(), "member-labels")
+    while True:
+        by_key = stage(keys.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl")), "key-labels")
+        via_keys = keys.join(by_key, "key").groupBy("member_id").agg(F.min("kl").alias("kl"))
+        step = stage(labels.join(via_keys, "member_id", "left").select(
+            "member_id", F.col("label").alias("old"), F.least("label", "kl").alias("label")), "member-labels")
         # Pointer jump: every account adopts its label's own label.
         of_label = step.select(F.col("member_id").alias("label"), F.col("label").alias("label2"))
-        if accounts_small:
-            jumped = step.join(F.broadcast(of_label), "label", "left")
-        else:
-            big = hot_keys(step.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "label", "n", spread)
-            jumped = salted_join(step, of_label, "label", big, spread, "left")
-        jump = jumped.select(
-            "member_id", "old", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"),
-        ).checkpoint()
+        jump = stage(step.join(of_label, "label", "left").select(
+            "member_id", "old", F.least("label", "label2").alias("label")), "member-labels")
         labels = jump.select("member_id", "label")
         if jump.where(F.col("label") != F.col("old")).isEmpty():
             break
-    else:
-        raise RuntimeError(f"identity groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = stage(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes")
     return labels.join(sizes, "label").select("member_id", F.col("label").alias("group_id"), "group_size")
 
 

@@ -2,20 +2,18 @@
 
 A board declares an ordered list of source files.  Its merge is the first file's
 lines, then the lines after the header of every later file, by position.  Work is
-kept at file level wherever possible: per-file facts (line count, header, body) are
-computed once in the scan, a board's status comes from its few part rows, and the
-full text is only exploded into lines when line-level output is asked for.  The part
-table is catalog-sized and is broadcast after a row-count check, so the big file
-table is never shuffled to be merged.
+kept at file level wherever possible: the declared files are decoded once and staged
+with their facts (line count, header), a board's status comes from its few part rows,
+and the full text is only exploded into lines when line-level output is asked for.
+The part table is staged too, so Spark knows that it is small and sends it to the texts.
 """
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boardkiln.operators.joins import broadcast_if_small
-from boardkiln.session import shared_root
-from boardkiln.sources.csvfiles import decode_files, file_facts, split_lines
+from boardkiln.sources.csvfiles import body, decode_files, file_facts, split_lines
+from boardkiln.sources.storage import stage
 from boardkiln.sources.tables import read_table
 
 
@@ -77,23 +75,20 @@ def board_status(parts: DataFrame) -> DataFrame:
 class Merge:
     """The merge of every board's sources, built once and shared by the checks.
 
-    Per-file metadata (encoding, line count, header) is computed in one pass over the
-    file bytes and checkpointed to the shared checkpoint folder; every status and check
-    reads it from there.  Only jobs that need the text itself scan the bytes again.
+    Only files that a board declares are read, in one pass over their bytes.  Their text
+    and facts are staged; every status, check and merge reads the columns it needs there.
     """
 
     def __init__(self, boards: DataFrame, files: DataFrame):
         self.boards = boards
-        self.decoded = decode_files(files)
-        self.facts = file_facts(self.decoded)
-        shared_root(files.sparkSession)
-        self.meta = self.facts.select("path", "encoding", "n_lines", "header", "blank_header").checkpoint()
-        self.parts = part_status(board_parts(boards), self.meta)
+        declared = board_parts(boards)
+        wanted = files.join(declared.select("path"), "path", "left_semi")
+        facts = stage(file_facts(decode_files(wanted)), "decoded-files")
+        self.facts = facts.withColumn("body", body(F.col("norm")))
+        self.parts = stage(part_status(declared, facts), "board-parts")
         self.status = board_status(self.parts)
         ok = self.status.where("ok").select("board")
-        self.ok_parts = broadcast_if_small(
-            self.parts.join(ok, "board", "left_semi").select("board", "position", "path", "offset")
-        )
+        self.ok_parts = self.parts.join(ok, "board", "left_semi").select("board", "position", "path", "offset")
 
     def lines(self) -> DataFrame:
         """``board, seq, line``: the merged lines of every board whose merge succeeds."""

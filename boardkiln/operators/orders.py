@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.functions.text import month_label, normalise_status
-from boardkiln.operators.joins import dimension_join
 from boardkiln.sources.tables import ORDER_COLUMNS, read_table
 
 # Order statuses the service knows, in lifecycle order.
@@ -117,11 +116,11 @@ def feed_quality(feed: DataFrame) -> DataFrame:
 def orphan_orders(current: DataFrame, members: DataFrame) -> DataFrame:
     """Current orders with no member, an unknown member, or placed before sign-up.
 
-    The directory is broadcast when its size is proven small, else joined with members
-    holding a large share of orders salted across tasks.
+    The directory is read as it is, so Spark picks the join by its size and splits members
+    that hold a large share of orders, and the orders without one, over several tasks.
     """
     dirs = members.select("member_id", "signed_up_at", F.lit(True).alias("known"))
-    j = dimension_join(current.select("order_id", "member_id", "ordered_at"), dirs, "member_id", "left")
+    j = current.select("order_id", "member_id", "ordered_at").join(dirs, "member_id", "left")
     problem = (
         F.when(F.col("member_id").isNull(), F.lit("no_member"))
         .when(F.col("known").isNull(), F.lit("unknown_member"))

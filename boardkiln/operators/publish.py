@@ -2,7 +2,8 @@
 
 Pages and build records are read as tables: ``published_pages`` (page, build_id, body)
 and ``build_records`` (one manifest per row).  Rows equal in (page, build_id) are
-copies, so de-duplication keys on those two columns and never hashes page bodies.
+copies.  Each job first reduces a page to the few values it needs, then removes copies,
+so page bodies aren't shuffled.
 """
 from __future__ import annotations
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from boardkiln.functions.payload import (
     DATA_MARKER, ID_MARKER, SCRIPT_TAG, find_payload, pack, payload_status, stamp, stamp_time, unpacked_text,
 )
-from boardkiln.operators.joins import broadcast_if_small
 from boardkiln.operators.merge import Merge, board_parts, merge_of
+from boardkiln.sources.storage import stage
 from boardkiln.sources.tables import read_table
 
 
@@ -39,8 +40,8 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
-    """Each distinct page version with its payload, payload status, text and line count."""
-    p = distinct_pages(pages).select("page", "build_id", "body", find_payload(F.col("body")).alias("payload"))
+    """Each page with its payload, payload status, text and line count."""
+    p = pages.select("page", "build_id", "body", find_payload(F.col("body")).alias("payload"))
     p = p.withColumn("status", payload_status(F.col("payload")))
     p = p.withColumn("text", F.when(F.col("status") == "ok", unpacked_text(F.col("payload"))))
     return p.withColumn("n_lines", F.regexp_count(F.col("text"), F.lit("\n")).cast("bigint"))
@@ -48,49 +49,56 @@ def _page_facts(pages: DataFrame) -> DataFrame:
 
 def unpack_pages(pages: DataFrame) -> DataFrame:
     """``page, build_id, status, text, n_lines``: the embedded CSV of each page version."""
-    return _page_facts(pages).select("page", "build_id", "status", "text", "n_lines")
+    return distinct_pages(_page_facts(pages).select("page", "build_id", "status", "text", "n_lines"))
 
 
-def _rules(body: F.Column, status: F.Column, n_lines: F.Column, static: F.Column) -> F.Column:
-    """Names of the audit rules a page breaks, as an array."""
-    return F.array_compact(F.array(
+def _broken(pages: DataFrame) -> DataFrame:
+    """``page, build_id, rules``: names of the audit rules each page version breaks.
+
+    ``payload_missing`` is among them for static pages, too, which need no payload.
+    """
+    f = _page_facts(pages)
+    body, status = F.col("body"), F.col("status")
+    rules = F.array_compact(F.array(
         F.when(F.contains(body, F.lit(DATA_MARKER)), F.lit("data_marker_left")),
         F.when(F.contains(body, F.lit(ID_MARKER)), F.lit("id_marker_left")),
         F.when(~F.contains(body, F.lit(SCRIPT_TAG)), F.lit("no_script")),
         F.when(status == "corrupt", F.lit("payload_corrupt")),
-        F.when((status == "ok") & (n_lines < 2), F.lit("payload_too_short")),
-        F.when((status == "not_found") & ~F.coalesce(static, F.lit(False)), F.lit("payload_missing")),
+        F.when((status == "ok") & (F.col("n_lines") < 2), F.lit("payload_too_short")),
+        F.when(status == "not_found", F.lit("payload_missing")),
     ))
+    return distinct_pages(f.select("page", "build_id", rules.alias("rules")))
 
 
-def _static_boards(boards: DataFrame) -> DataFrame:
-    return broadcast_if_small(boards.select(F.col("board").alias("page"), (F.size("sources") == 0).alias("static")))
+# A static page breaks no rule by having no payload.
+_COUNTS = "rule != 'payload_missing' or not coalesce(static, false)"
 
 
 def audit(pages: DataFrame, boards: DataFrame) -> DataFrame:
     """``page, build_id, rule``: every audit rule each page version breaks."""
-    f = _page_facts(pages).join(_static_boards(boards), "page", "left")
-    return f.select(
-        "page", "build_id",
-        F.explode(_rules(F.col("body"), F.col("status"), F.col("n_lines"), F.col("static"))).alias("rule"),
-    )
+    static = boards.select(F.col("board").alias("page"), (F.size("sources") == 0).alias("static"))
+    found = _broken(pages).select("page", "build_id", F.explode("rules").alias("rule"))
+    return found.join(static, "page", "left").where(_COUNTS).select("page", "build_id", "rule")
+
+
+def of_versions(pages: DataFrame, versions: DataFrame) -> DataFrame:
+    """The pages among ``versions`` (``page, build_id``), a small table next to the pages."""
+    return pages.join(stage(versions.select("page", "build_id"), "page-versions"), ["page", "build_id"], "left_semi")
 
 
 def check_boards(boards: DataFrame, pages: DataFrame) -> DataFrame:
     """``board, rule, build_id, static``: rules broken by the newest page of every board."""
-    newest = distinct_pages(pages).groupBy("page").agg(F.max_by(F.struct("build_id", "body"), "build_id").alias("v"))
-    f = _page_facts(newest.select("page", "v.build_id", "v.body"))
-    b = boards.select(F.col("board"), (F.size("sources") == 0).alias("static"))
-    j = b.join(f.withColumnRenamed("page", "board"), "board", "left")
-    rules = F.when(F.col("build_id").isNull(), F.array(F.lit("missing"))).otherwise(
-        _rules(F.col("body"), F.col("status"), F.col("n_lines"), F.col("static"))
-    )
-    return j.select("board", F.explode(rules).alias("rule"), "build_id", "static")
+    newest = pages.groupBy("page").agg(F.max("build_id").alias("build_id"))
+    f = _broken(of_versions(pages, newest)).withColumnRenamed("page", "board")
+    b = boards.select("board", (F.size("sources") == 0).alias("static"))
+    rules = F.when(F.col("build_id").isNull(), F.array(F.lit("missing"))).otherwise(F.col("rules"))
+    found = b.join(f, "board", "left").select("board", F.explode(rules).alias("rule"), "build_id", "static")
+    return found.where(_COUNTS)
 
 
 def artifact_sizes(pages: DataFrame) -> DataFrame:
     n = F.octet_length("body").cast("bigint")
-    return distinct_pages(pages).select("page", "build_id", n.alias("n_bytes"), (n / 1024.0).alias("kb"))
+    return distinct_pages(pages.select("page", "build_id", n.alias("n_bytes"), (n / 1024.0).alias("kb")))
 
 
 def build_stamps(records: DataFrame) -> DataFrame:
@@ -112,11 +120,11 @@ def manifest_entries(records: DataFrame) -> DataFrame:
 def latest_published(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Newest version of each page that is both recorded in a manifest and present."""
     recorded = manifest_entries(records).select("build_id", F.col("out").alias("page")).distinct()
-    usable = distinct_pages(pages).join(recorded, ["page", "build_id"])
+    usable = artifact_sizes(pages).join(recorded, ["page", "build_id"])
     return usable.groupBy("page").agg(
         F.max("build_id").alias("build_id"),
         F.count(F.lit(1)).alias("n_versions"),
-        F.max_by(F.octet_length("body"), "build_id").cast("bigint").alias("n_bytes"),
+        F.max_by("n_bytes", "build_id").alias("n_bytes"),
     )
 
 
@@ -141,11 +149,10 @@ def size_history(records: DataFrame) -> DataFrame:
 
 def stale_pages(m: Merge, pages: DataFrame, records: DataFrame) -> DataFrame:
     """Whether each board's newest usable page still embeds what its sources give now."""
-    latest = latest_published(pages, records).select(F.col("page").alias("board"), "build_id")
+    latest = unpack_pages(of_versions(pages, latest_published(pages, records)))
     data_boards = m.boards.where(F.size("sources") > 0).select("board")
-    unpacked = unpack_pages(pages).select(F.col("page").alias("board"), "build_id", "status", "text")
     now = m.assembled().select("board", "csv_text")
-    j = data_boards.join(latest, "board").join(unpacked, ["board", "build_id"], "left").join(now, "board", "left")
+    j = data_boards.join(latest.withColumnRenamed("page", "board"), "board").join(now, "board", "left")
     current = F.when((F.col("status") == "ok") & F.col("csv_text").isNotNull(), F.col("text") == F.col("csv_text"))
     return j.select("board", "build_id", current.alias("current"))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardkiln.operators.joins import broadcast_if_small
 from boardkiln.operators.merge import Merge, merge_of
 
 # A quote opens a field only at the field's start; one that is never closed is an ordinary
@@ -68,7 +67,7 @@ def long_values(m: Merge) -> DataFrame:
     # Column names come from the merged header line held in the per-file metadata, so the
     # records are parsed once; the header table is one row per board.
     first = m.parts.where(F.col("position") == 0).join(m.status.where("ok").select("board"), "board", "left_semi")
-    header = broadcast_if_small(first.select("board", _fields(F.col("header")).alias("names")))
+    header = first.select("board", _fields(F.col("header")).alias("names"))
     body = r.where(F.col("record_no") > 0).join(header, "board")
     cells = body.select(
         "board", "record_no", F.posexplode("fields").alias("field_no", "value"), "names",

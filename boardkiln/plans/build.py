@@ -5,13 +5,15 @@ Layout under an output root:
   pages/build_id=<id>/      one row per published page (page, body)
   runs/build_id=<id>/       the build's status rows, one per board
   manifest/build_id=<id>/   the manifest as JSON, written last
+  _staging/table-<id>/      everything a build computed, kept until its manifest is written
   _staging/<run>/           work folders of running builds, invisible to readers
 
 Each version folder is written in full under ``_staging`` and moved into place with
 one rename, so readers see a version completely or not at all.  A reader takes the
 greatest build id that has a manifest, so a build that stops part-way leaves the
 previous complete version in force; rerunning it with the same build id resumes and
-finishes it without writing anything twice.
+finishes it without writing anything twice.  A resumed build goes on from the stopped
+one's table, so its pages, status and manifest agree even if a source has changed since.
 """
 from __future__ import annotations
 
@@ -114,8 +116,10 @@ def read_manifests(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_pages(spark: SparkSession, out_root: str) -> DataFrame:
-    """Published pages under ``out_root`` (the published_pages layout)."""
-    return spark.read.parquet(f"{out_root}/pages").select("page", "build_id", "body")
+    """Pages of every version that has a manifest (the published_pages layout)."""
+    committed = read_manifests(spark, out_root).select("build_id")
+    pages = spark.read.parquet(f"{out_root}/pages").join(committed, "build_id", "left_semi")
+    return pages.select("page", "build_id", "body")
 
 
 def now_stamp() -> tuple[str, dt.datetime]:
@@ -153,8 +157,14 @@ def build(spark: SparkSession, boards: DataFrame, templates: DataFrame, files: D
     staging = f"{out_root}/_staging/{build_id}-{uuid.uuid4().hex}"
     # One evaluation of the whole build, written once: pages, status and manifest are
     # all derived from this table, so they agree and nothing is computed twice.
-    build_table(boards, templates, files, build_id, allow_pii).write.parquet(f"{staging}/table")
-    table = spark.read.parquet(f"{staging}/table")
+    table_dir = f"{out_root}/_staging/table-{build_id}"
+    computed = storage.exists(spark, table_dir)
+    if computed and not resume:
+        raise FileExistsError(f"version {build_id} was begun under {out_root}; resume it")
+    if not computed:
+        build_table(boards, templates, files, build_id, allow_pii).write.parquet(f"{staging}/table")
+        storage.commit_folder(spark, f"{staging}/table", table_dir)
+    table = spark.read.parquet(table_dir)
     if stop_after == "table":
         raise BuildStopped("table")
 
@@ -176,6 +186,8 @@ def build(spark: SparkSession, boards: DataFrame, templates: DataFrame, files: D
         f"{staging}/manifest")
     storage.commit_folder(spark, f"{staging}/manifest", manifest_dir)
     storage.remove_own(spark, staging)
+    if not computed:
+        storage.remove_own(spark, table_dir)
     return result
 
 

@@ -67,10 +67,16 @@ def is_blank(col: Column) -> Column:
     return col.rlike(r"(?U)^\s*\z")
 
 
+def body(norm: Column) -> Column:
+    """A normalised text after line 0; empty when it has only a header."""
+    at = F.instr(norm, "\n")
+    return F.when(at > 0, F.substring(norm, at + 1, F.length(norm))).otherwise(F.lit(""))
+
+
 def file_facts(decoded: DataFrame) -> DataFrame:
-    """Per decoded file: normalised text, line count, header, body and blank-header flag.
+    """Per decoded file: normalised text, line count, header and blank-header flag.
 
-    ``body`` is the text after line 0 (empty when the file has only a header).
+    See :func:`body` for the text after line 0.
     """
     t = normalised(F.col("text"))
     return decoded.select("path", "encoding", t.alias("norm")).select(
@@ -79,7 +85,5 @@ def file_facts(decoded: DataFrame) -> DataFrame:
         "norm",
         (F.regexp_count(F.col("norm"), F.lit("\n")) + 1).cast("bigint").alias("n_lines"),
         F.substring_index(F.col("norm"), "\n", 1).alias("header"),
-        F.when(F.instr(F.col("norm"), "\n") > 0, F.expr("substr(norm, instr(norm, '\n') + 1)"))
-        .otherwise(F.lit("")).alias("body"),
         is_blank(F.substring_index(F.col("norm"), "\n", 1)).alias("blank_header"),
     )

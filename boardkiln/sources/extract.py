@@ -17,8 +17,8 @@ def run_sql(spark: SparkSession, sql: str, params: Mapping[str, object] | None =
     ``variables`` are ``(name, SQL expression)`` pairs declared in order, so a later one
     may use an earlier one; the query reads them as ``session.<name>``.  They are
     resolved when the query is analysed and dropped right after, so nothing carries
-    into the next extract.  ``views`` registers DataFrames under the names the query
-    uses.  Parameter values stay literals, so filters on them reach the Parquet scan.
+    into the next extract.  ``views`` names DataFrames for the query; the names are gone
+    after it, too.  Parameter values stay literals, so filters on them reach the Parquet scan.
     """
     for name, df in (views or {}).items():
         df.createOrReplaceTempView(name)
@@ -33,6 +33,8 @@ def run_sql(spark: SparkSession, sql: str, params: Mapping[str, object] | None =
     finally:
         for name in declared:
             spark.sql(f"DROP TEMPORARY VARIABLE IF EXISTS {name}")
+        for name in views or {}:
+            spark.catalog.dropTempView(name)
 
 
 def read_warehouse(spark: SparkSession, url: str, query: str, partition_column: str | None = None,

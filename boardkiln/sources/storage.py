@@ -6,7 +6,9 @@ written folder, so readers never see a half-written one.
 """
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from boardkiln.session import run_folder
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,6 +53,18 @@ def replace_file(spark: SparkSession, staged: str, final: str) -> None:
     fc.rename(src, dst, opts)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    The rows are computed once for all later uses and survive lost executors.  Spark also
+    knows their size in bytes from then on: it broadcasts a small side of a join by
+    itself, and splits the hot keys of a join whose sides are both large.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):

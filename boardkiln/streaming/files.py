@@ -3,7 +3,8 @@
 Screening is a stateless projection of each file, written to a Parquet sink whose
 commit log gives exactly-once output across restarts.  Rebuilding keeps a log of
 arrived files; each micro-batch rebuilds, as one new version, the boards whose
-sources have all arrived and were touched by the batch.
+sources have all arrived and were touched by the batch.  Which boards these are follows
+from paths and times alone; only their own files are then read.
 """
 from __future__ import annotations
 
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.functions.pii import RULES, header_keywords, lines_hit
+from boardkiln.operators.merge import board_parts
 from boardkiln.plans.build import STATUS_COLUMNS, build, build_table
-from boardkiln.sources.csvfiles import decode_files, file_facts
+from boardkiln.sources.csvfiles import body, decode_files, file_facts
+from boardkiln.sources import storage
 from boardkiln.sources.tables import CSV_FILES, read_table
-from boardkiln.streaming.versions import committed_batches, write_batch
+from boardkiln.streaming.versions import batch_dir, committed_batches, write_batch
 
 
 def files_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int = 1) -> DataFrame:
@@ -34,8 +37,8 @@ def screen(files: DataFrame) -> DataFrame:
         "path", "encoding",
         F.when(F.col("norm").isNotNull(), F.col("blank_header")).alias("empty"),
         F.when(usable, F.size(header_keywords(F.col("header")))).cast("bigint").alias("header_hits"),
-        F.when(usable, lines_hit(F.col("body"), RULES["phone"])).alias("phone_lines"),
-        F.when(usable, lines_hit(F.col("body"), RULES["email"])).alias("email_lines"),
+        F.when(usable, lines_hit(body(F.col("norm")), RULES["phone"])).alias("phone_lines"),
+        F.when(usable, lines_hit(body(F.col("norm")), RULES["email"])).alias("email_lines"),
     )
 
 
@@ -57,34 +60,61 @@ class BoardRebuild:
         self.templates = templates
         self.root = out_root.rstrip("/")
         self.log_root = f"{self.root}/arrived"
+        self.build_root = f"{self.root}/builds"
         self.site = f"{self.root}/site"
         self.allow_pii = allow_pii
 
     def arrived(self) -> DataFrame:
-        """Latest content of every path that has arrived so far."""
+        """``path, modified_at, batch_id`` of the latest version of every path that has arrived."""
         if not committed_batches(self.spark, self.log_root):
-            return self.spark.createDataFrame([], CSV_FILES)
+            return self.spark.createDataFrame([], "path string, modified_at timestamp_ntz, batch_id int")
         log = self.spark.read.parquet(self.log_root)
-        latest = log.groupBy("path").agg(F.max_by(F.struct("content", "modified_at"), F.struct("modified_at", "batch_id")).alias("r"))
-        return latest.select("path", "r.content", "r.modified_at")
+        latest = log.groupBy("path").agg(F.max(F.struct("modified_at", "batch_id")).alias("v"))
+        return latest.select("path", "v.modified_at", "v.batch_id")
+
+    def contents(self, boards: DataFrame) -> DataFrame:
+        """The latest version of the files that ``boards`` declare."""
+        wanted = storage.stage(self.arrived().join(board_parts(boards), "path", "left_semi"), "wanted-files")
+        # One number for each batch at most; only these batches' folders are opened.
+        batches = [r.batch_id for r in wanted.select("batch_id").distinct().collect()]
+        if not batches:
+            return self.spark.createDataFrame([], CSV_FILES)
+        log = self.spark.read.option("basePath", self.log_root).parquet(*[batch_dir(self.log_root, b) for b in batches])
+        same = (log.path == wanted.path) & (log.batch_id == wanted.batch_id) & log.modified_at.eqNullSafe(wanted.modified_at)
+        return log.join(wanted, same, "left_semi").select("path", "content", "modified_at")
+
+    def _build_of(self, batch_id: int) -> tuple[str, dt.datetime]:
+        """The build id and time of a batch: its newest file's time, but later than all earlier builds.
+
+        They are stored before the build starts, so a batch that runs again resumes its build.
+        """
+        spark = self.spark
+        if batch_id not in committed_batches(spark, self.build_root):
+            newest = spark.read.parquet(batch_dir(self.log_root, batch_id)).agg(F.max("modified_at")).first()[0]
+            at = (newest or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).replace(microsecond=0)
+            if committed_batches(spark, self.build_root):
+                last = spark.read.parquet(self.build_root).agg(F.max("built_at")).first()[0]
+                at = max(at, last + dt.timedelta(seconds=1))
+            write_batch(spark.createDataFrame([(at,)], "built_at timestamp_ntz"), self.build_root, batch_id)
+        at = spark.read.parquet(batch_dir(self.build_root, batch_id)).first().built_at
+        return at.strftime("%Y%m%d-%H%M%S"), at.replace(tzinfo=dt.timezone.utc)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        write_batch(batch.select("path", "content", "modified_at"), self.log_root, batch_id)
-        mine = spark.read.parquet(f"{self.log_root}/batch_id={batch_id}").select("path")
-        here = self.arrived().select("path")
-        parts = self.boards.select("board", F.explode_outer("sources").alias("path"))
-        waiting = parts.where(F.col("path").isNotNull()).join(here, "path", "left_anti").select("board").distinct()
+        files = batch.select("path", "content", "modified_at").dropDuplicates(["path", "modified_at"])
+        write_batch(files, self.log_root, batch_id)
+        mine = spark.read.parquet(batch_dir(self.log_root, batch_id)).select("path")
+        parts = board_parts(self.boards)
+        waiting = parts.join(self.arrived(), "path", "left_anti")
         touched = parts.join(mine, "path", "left_semi").select("board")
         if batch_id == 0:
             touched = touched.unionByName(self.boards.where(F.size("sources") == 0).select("board"))
-        affected = self.boards.join(touched.distinct(), "board", "left_semi").join(waiting, "board", "left_anti")
+        affected = self.boards.join(touched, "board", "left_semi").join(waiting, "board", "left_anti")
+        affected = storage.stage(affected, "affected-boards")
         if affected.isEmpty():
             return
-        stamp_at = spark.read.parquet(f"{self.log_root}/batch_id={batch_id}").agg(F.max("modified_at")).first()[0]
-        built_at = stamp_at.replace(tzinfo=dt.timezone.utc) if stamp_at else dt.datetime.now(dt.timezone.utc)
-        build_id = (built_at + dt.timedelta(seconds=batch_id)).strftime("%Y%m%d-%H%M%S")
-        build(spark, affected, self.templates, self.arrived(), self.site, build_id, built_at,
+        build_id, built_at = self._build_of(batch_id)
+        build(spark, affected, self.templates, self.contents(affected), self.site, build_id, built_at,
               allow_pii=self.allow_pii, resume=True)
 
     def run(self, files: DataFrame, checkpoint: str) -> None:
@@ -95,8 +125,6 @@ class BoardRebuild:
     def status(self) -> DataFrame:
         """Every board's latest status; boards never rebuilt are judged on the arrived files."""
         runs = f"{self.site}/runs"
-        from boardkiln.sources import storage
-
         if storage.list_folders(self.spark, runs):
             r = self.spark.read.parquet(runs)
             latest = r.groupBy("board").agg(F.max_by(F.struct(*STATUS_COLUMNS[1:]), "build_id").alias("s"))
@@ -104,7 +132,7 @@ class BoardRebuild:
         else:
             built = self.spark.createDataFrame([], "board string, passed boolean, reason string, n_rows bigint, n_bytes bigint")
         rest = self.boards.join(built.select("board"), "board", "left_anti")
-        judged = build_table(rest, self.templates, self.arrived(), "00000000-000000", self.allow_pii).select(*STATUS_COLUMNS)
+        judged = build_table(rest, self.templates, self.contents(rest), "00000000-000000", self.allow_pii).select(*STATUS_COLUMNS)
         return built.unionByName(judged)
 
 

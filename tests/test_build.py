@@ -104,6 +104,7 @@ def test_resume_after_stop(spark, data_root, scratch, stage):
         B.build(spark, *inputs(spark, root), scratch, BUILD_ID, BUILT_AT, stop_after=stage)
     # while stopped, readers still see the previous complete version only
     assert {r.build_id for r in B.read_manifests(spark, scratch).collect()} == {"20251231-000000"}
+    assert {r.build_id for r in B.read_pages(spark, scratch).collect()} == {"20251231-000000"}
     res = B.build(spark, *inputs(spark, root), scratch, BUILD_ID, BUILT_AT, resume=True)
     assert {r.board: (r.passed, r.reason, r.n_rows, r.n_bytes) for r in res.status.collect()} == expected_status(root)
     again = B.build(spark, *inputs(spark, root), scratch, BUILD_ID, BUILT_AT, resume=True)
@@ -142,7 +143,25 @@ def test_rendered_page_decodes_to_the_csv(spark, data_root):
 def test_publish_version_refuses_existing(spark, scratch):
     pages = spark.createDataFrame([("a.html", "<script>x</script>")], "page string, body string")
     out = B.publish_version(spark, pages, scratch, BUILD_ID)
-    assert [(r.page, r.n_bytes) for r in out.collect()] == [("a.html", 18)]
+    assert [(r.page, r.build_id, r.n_bytes) for r in out.collect()] == [("a.html", BUILD_ID, 18)]
     with pytest.raises(FileExistsError):
         B.publish_version(spark, pages, scratch, BUILD_ID)
-    assert B.read_pages(spark, scratch).count() == 1
+    assert spark.read.parquet(f"{scratch}/pages").count() == 1
+    assert B.read_pages(spark, scratch).count() == 0  # without a manifest readers don't see it
+
+
+def test_resume_after_a_source_changed(spark, scratch):
+    # Made-up board whose source grows between the stop and the resumed run.
+    boards = spark.createDataFrame([("b", "t", ["x.csv"])], "board string, template string, sources array<string>")
+    templates = spark.createDataFrame([("t", "<script>'__BAKED_CSV__'</script>")], "template string, body string")
+
+    def files(text):
+        return spark.createDataFrame([("x.csv", bytearray(text), BUILT_AT.replace(tzinfo=None))],
+                                     "path string, content binary, modified_at timestamp_ntz")
+
+    with pytest.raises(B.BuildStopped):
+        B.build(spark, boards, templates, files(b"k,v\na,1\n"), scratch, BUILD_ID, BUILT_AT, stop_after="pages")
+    B.build(spark, boards, templates, files(b"k,v\na,1\nb,2\n"), scratch, BUILD_ID, BUILT_AT, resume=True)
+    entry = B.read_manifests(spark, scratch).first().boards[0]
+    body = B.read_pages(spark, scratch).first().body
+    assert (entry.rows, entry.bytes) == (1, len(body)) and model.pack("k,v\na,1\n") in body

@@ -12,6 +12,15 @@ def test_commands_report_failure(spark, data_root, scratch):
     assert cli.main(["check", "--tables", tables]) == 1
 
 
+def test_refresh_runs_given_queries(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.01")
+    with open(f"{scratch}/q.sql", "w") as f:
+        f.write("select service, count(*) as n from current_orders where paid_won >= cast(:least as bigint) group by 1")
+    args = ["refresh", "--tables", tables, "--out", f"{scratch}/x", "--extract", f"lines={scratch}/q.sql", "--param", "least=0"]
+    assert cli.main([*args, "--min-rows", "2"]) == 0
+    assert os.listdir(f"{scratch}/x") and open(f"{scratch}/x/lines.csv", encoding="utf-8-sig").readline() == "service,n\n"
+
+
 def test_check_reads_a_built_site(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.01")
     cli.main(["build", "--tables", tables, "--out", f"{scratch}/site", "--build-id", "20260101-000000"])

@@ -7,6 +7,7 @@ import pytest
 
 import model
 from boardkiln.operators import merge as M
+from boardkiln.sources.csvfiles import decode_files
 
 SFS = ["sf0.01", "odd", "sf0.1"]
 
@@ -143,7 +144,7 @@ def test_byte_level_cases(spark):
     ]
     b, files = small_tables(spark, boards)
     m = M.Merge(b, files)
-    enc = {r.path: (r.encoding, r.text) for r in m.decoded.collect()}
+    enc = {r.path: (r.encoding, r.text) for r in decode_files(files).collect()}
     assert enc["bom.csv"] == ("utf-8-bom", "k,v\na,1\n")
     assert enc["cp949.csv"] == ("cp949", "지표,값\n똠방,1\n")
     assert enc["bad.csv"] == ("undecodable", None)
@@ -226,3 +227,8 @@ def test_decoding_sets_its_own_session_options(spark, data_root):
     for option in REQUIRED_CONF:
         fresh.conf.unset(option)
     assert M.csv_ingest_job(fresh, f"{data_root}/sf0.01").where("encoding = 'cp949'").count() > 0
+
+
+def test_reads_only_declared_files(spark):
+    b, files = small_tables(spark, [("one", "t", ["bom.csv", "header.csv"]), ("two", "t", ["bom.csv"])])
+    assert sorted(r.path for r in M.Merge(b, files).facts.select("path").collect()) == ["bom.csv", "header.csv"]

@@ -60,13 +60,13 @@ def test_one_value_shared_by_a_third_of_accounts(spark):
         assert {got[i] for i in ids} == {(min(ids), len(ids))}
 
 
-def test_salted_path_gives_the_same_groups(spark, monkeypatch):
-    # Force the shuffle path with salting by allowing no broadcast at all.
+def test_shuffle_joins_give_the_same_groups(spark):
     rows = [(i, f"0103000{i % 7:04d}" if i % 2 else None, "same@x.kr" if i % 5 == 0 else None) for i in range(1, 120)]
     members = spark.createDataFrame(rows, "member_id bigint, phone string, email string")
     broadcast = {r.member_id: r.group_id for r in identity_groups(members).collect()}
-    from boardkiln.operators import identity
-
-    monkeypatch.setattr(identity, "BROADCAST_ROWS", 0)
-    salted = {r.member_id: r.group_id for r in identity_groups(members).collect()}
-    assert salted == broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffled = {r.member_id: r.group_id for r in identity_groups(members).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == broadcast

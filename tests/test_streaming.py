@@ -6,6 +6,7 @@ import pytest
 
 import oracle
 from boardkiln.operators import metrics, orders
+from boardkiln.plans import build as B
 from boardkiln.sources.tables import read_table
 from boardkiln.streaming import files as SF
 from boardkiln.streaming import orders as SO
@@ -50,8 +51,6 @@ def test_order_streams_survive_restart(spark, data_root, scratch):
 
 
 def test_file_streams_survive_restart(spark, data_root, scratch):
-    from boardkiln.plans import build as B
-
     root = os.path.join(data_root, "sf0.01")
     landing = os.path.join(scratch, "files")
     pieces = land(os.path.join(root, "csv_files.parquet"), landing, 4, "modified_at")
@@ -74,6 +73,23 @@ def test_file_streams_survive_restart(spark, data_root, scratch):
     assert B.read_manifests(spark, rebuild.site).count() >= 2
 
 
+def test_late_batch_with_older_files_is_published(spark, scratch):
+    # Made-up files: the second batch brings a file older than the first one's.
+    import datetime as dt
+
+    boards = spark.createDataFrame([("new", "t", ["new.csv"]), ("old", "t", ["old.csv"])],
+                                   "board string, template string, sources array<string>")
+    templates = spark.createDataFrame([("t", "<script>'__BAKED_CSV__'</script>")], "template string, body string")
+    rebuild = SF.BoardRebuild(spark, boards, templates, os.path.join(scratch, "site"))
+    for name, day in (("new", 2), ("old", 1)):
+        part = spark.createDataFrame([(f"{name}.csv", bytearray(b"k,v\na,1\n"), dt.datetime(2026, 1, day))],
+                                     "path string, content binary, modified_at timestamp_ntz")
+        part.coalesce(1).write.mode("append").parquet(os.path.join(scratch, "landing"))
+        rebuild.run(SF.files_stream(spark, os.path.join(scratch, "landing")), os.path.join(scratch, "ck"))
+    pages = {r.page: r.build_id for r in B.read_pages(spark, rebuild.site).collect()}
+    assert pages == {"new": "20260102-000000", "old": "20260102-000001"}
+
+
 @pytest.mark.parametrize("job", [SO.stream_order_upsert_job])
 def test_single_file_stream_job(spark, data_root, job):
     root = os.path.join(data_root, "sf0.01")
