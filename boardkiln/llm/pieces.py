@@ -64,21 +64,26 @@ def _edges(units: DataFrame, keys: list[str], vocabulary: Vocabulary) -> DataFra
     spark, longest = units.sparkSession, vocabulary.longest()
     ranks = {s: r for r, s in enumerate(sorted(set(vocabulary.scores), reverse=True))}
     table = spark.createDataFrame([(p, float(s), ranks[s]) for p, s in zip(vocabulary.pieces, vocabulary.scores) if p],
-                                  "piece string, score double, rank bigint")
+                                  "piece string, score double, rank bigint").withColumn("hash", F.xxhash64("piece"))
     n = F.length("unit")
-    parts = units.select(*keys, F.explode(F.sequence(F.lit(0), n - 1, F.lit(UNIT))).alias("from"), "unit").select(
+    # For an inner explode or a key that may be null Spark adds a filter that works out the whole
+    # expression once more.  So the outer form is used, and the join drops what holds no piece.
+    parts = units.select(*keys, F.explode_outer(F.sequence(F.lit(0), n - 1, F.lit(UNIT))).alias("from"), "unit").select(
         *keys, "from", F.expr(f"substring(unit, from + 1, {UNIT + longest - 1})").alias("part"))
-    starts = parts.select(*keys, "from", "part", F.explode(F.expr(f"sequence(1, least({UNIT}, length(part)))")).alias("a"))
+    starts = parts.select(*keys, "from", "part", F.explode_outer(F.expr(f"sequence(1, least({UNIT}, length(part)))")).alias("a"))
     # A piece ends before the next space, other than those it begins with.
     near = starts.select(*keys, (F.col("from") + F.col("a") - 1).alias("start"), F.expr(f"substring(part, a, {longest})").alias("near"))
     spaces = F.length("near") - F.length(F.ltrim("near"))
     stop = F.expr("locate(' ', near, spaces + 1)")
     size = F.when(stop > 0, stop - 1).otherwise(F.length("near"))
     spans = near.withColumn("spaces", F.when(F.startswith("near", F.lit(" ")), spaces).otherwise(0)).withColumn("size", size)
-    spans = spans.select(*keys, "start", "near", F.explode(F.expr("if(size > 1, sequence(2, size), null)")).alias("size")).select(
-        *keys, "start", "size", F.expr("substring(near, 1, size)").alias("piece"))
+    spans = spans.select(*keys, "start", "near", F.explode_outer(F.expr("if(size > 1, sequence(2, size), null)")).alias("size")).select(
+        *keys, "start", "size", "near", F.xxhash64(F.expr("substring(near, 1, size)")).alias("hash"))
     # The vocabulary is a fixed file of some ten thousand pieces, whatever the corpus.
-    return spans.join(F.broadcast(table), "piece")
+    # A single number is looked up much faster than strings; the pieces found are then compared.  The
+    # lengths are subtracted, since Spark would make an equation of the two a second key.
+    found = spans.join(F.broadcast(table), "hash").where(F.startswith("near", "piece") & (F.col("size") - F.length("piece") == 0))
+    return found.drop("hash", "near")
 
 
 def _merged(edges: str) -> str:
