@@ -35,6 +35,8 @@ FREQUENT = 400_000
 MARK = "▁"  # stands for a space in the pieces
 #: Characters of a unit, unless a single word is longer; also how far one row of the lattice reaches.
 UNIT = 256
+#: Bytes of texts that Spark hands to a Python worker at a time, unless a single text is longer.
+BATCH_BYTES = 4 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -215,6 +217,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
 
     A text that holds the mark for spaces itself is encoded as if it held spaces.
     """
+    # A Python worker holds several copies of a batch of texts with their units.
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     known_pieces = [i for i, p in enumerate(vocabulary.pieces) if p]
     data, offsets = w.text_bytes(pa.array([vocabulary.pieces[i] for i in known_pieces]))
     pieces = Lookup.of(w.hashes(data + np.uint8(1), offsets[:-1], offsets[1:]), np.arange(len(known_pieces) + 1),
