@@ -7,9 +7,9 @@ are exactly the minima of a sliding window, and are computed that way.  Overlapp
 windows of two functions gives intervals of windows that share both minima, a signature.
 
 Texts with a signature in common are compared with one of them, so a passage in a million
-documents makes a million pairs and not their square.  The intervals of both texts must
-overlap when their minima are laid on each other, and the passages that come out are
-compared run by run: at least :data:`SIMILARITY` of all runs must be common.  Each pair of
+documents makes a million pairs and not their square.  Around the intervals of both texts,
+the longest stretches are found of whose runs at least :data:`SIMILARITY` are common, also
+where words were inserted or are missing.  Each pair of
 functions ranks the texts in an order of its own, and a passage has several signatures, so
 where the text chosen for one has only a part of the passage, another finds the whole.
 """
@@ -91,17 +91,94 @@ def _runs_of(bits: np.ndarray) -> Callable:
     return rows
 
 
-def _alike(mine: np.ndarray, other: np.ndarray, at: int, width: int, similarity: float) -> list[tuple[int, int]]:
-    """The whole stretch, from its first to its last common run, if it is alike enough; else its parts that are equal."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], mine == other, [False]])))
-    if not len(edges):
-        return []
-    a, b = int(edges[0]), int(edges[-1])
-    one, two = np.unique(mine[a:b]), np.unique(other[a:b])
+def _groups(values: np.ndarray, gap: int) -> list[np.ndarray]:
+    """The places of values that follow one another, in order, with at most ``gap`` between them."""
+    order = np.argsort(values, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order]) > gap) + 1)
+
+
+def _nearest(mine: np.ndarray, other: np.ndarray, expected: np.ndarray, reach: int) -> np.ndarray:
+    """Where each run stands in ``other``, nearest to the place expected; -1 if it isn't within ``reach``."""
+    places = np.arange(len(other))
+    known = np.sort(other.astype(np.int64) << 32 | places)
+    sought = mine.astype(np.int64) << 32
+    at = np.searchsorted(known, sought | np.clip(expected, 0, len(other) - 1))
+    found, best = np.full(len(mine), -1), np.full(len(mine), reach + 1)
+    for k in (np.maximum(at - 1, 0), np.minimum(at, len(known) - 1)):
+        place = known[k] - sought
+        far = np.abs(place - expected)
+        better = (place >= 0) & (place < len(other)) & (far < best)
+        found[better], best[better] = place[better], far[better]
+    return found
+
+
+def _alike(mine: np.ndarray, other: np.ndarray, at: np.ndarray, place: np.ndarray, width: int,
+           similarity: float) -> list[tuple[int, int, int, int]]:
+    """The stretches of two texts that are alike enough and not part of a longer one.
+
+    ``at`` and ``place`` tell where common runs stand in the texts.  If the sets of runs from
+    the first to the last are alike, this is all.  Else each common run adds to a sum and each
+    other run between them takes from it, so that it is negative where too few are common.  A
+    stretch that is too short takes in the runs next to it, which count as different.
+    """
+    def short(a: int, b: int, c: int, d: int) -> int:
+        return max(width - b + a, 0) + max(width - d + c, 0)
+
+    a, b, c, d = int(at[0]), int(at[-1]) + 1, int(place.min()), int(place.max()) + 1
+    one, two = np.unique(mine[a:b]), np.unique(other[c:d])
     both = len(np.intersect1d(one, two, assume_unique=True))
-    whole = both >= similarity * (len(one) + len(two) - both)
-    parts = [(a, b)] if whole else zip(edges[::2].tolist(), edges[1::2].tolist())
-    return [(at + a, at + b) for a, b in parts if b - a >= width]
+    if both >= similarity * (len(one) + len(two) - both + short(a, b, c, d)):
+        found = [(a, b, c, d)]
+    else:
+        others = np.append(0, np.cumsum(np.diff(at) - 1 + np.abs(np.diff(place) - 1)))
+        before = (1 - similarity) * np.arange(len(at)) - similarity * others
+        after = before + 1 - similarity
+        highest = np.maximum.accumulate(after[::-1])[::-1]
+        last = np.searchsorted(-highest, 1e-9 - before, "right") - 1
+        found = []
+        for k in np.flatnonzero(np.diff(np.maximum.accumulate(last), prepend=-1)):
+            part = place[k:last[k] + 1]
+            if len(part) * 2 < width:
+                continue
+            x = int(at[k]), int(at[last[k]]) + 1, int(part.min()), int(part.max()) + 1
+            if after[last[k]] - before[k] + 1e-9 >= similarity * short(*x):
+                found.append(x)
+    out = []
+    for a, b, c, d in found:
+        a, c = min(a, max(len(mine) - width, 0)), min(c, max(len(other) - width, 0))
+        out.append((a, max(b, a + width), c, max(d, c + width)))
+    return out
+
+
+def _common(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, width: int, similarity: float) -> set[tuple[int, int, int, int]]:
+    """Passages of two texts, in runs, near the windows that share a signature.
+
+    ``parts`` has the columns ``first, last, place`` of both texts.  Windows are taken together
+    if they are equally far from their partners, then if nearly so, as words may be inserted
+    or missing, and then if a longer insertion can lie between them.  So a passage that is
+    common word for word comes out as well where it is part of a longer one that is nearly so.
+    """
+    shifts, out = parts[:, 2] - parts[:, 5], set()
+    for gap in (0, width, max(min(len(mine), len(other)) // 4, width)):
+        sets = _groups(shifts, gap)
+        if gap > width and len(sets) == before:
+            break
+        before = len(sets)
+        for some in sets:
+            some = some[np.argsort(parts[some, 0], kind="stable")]
+            ends = np.maximum.accumulate(parts[some, 1])
+            for group in np.split(some, np.flatnonzero(parts[some[1:], 0] > ends[:-1] + max(gap, 3 * width)) + 1):
+                near = parts[group]
+                a, b = max(near[:, 0].min() - width, 0), min(near[:, 1].max() + 2 * width, len(mine))
+                c, d = max(near[:, 3].min() - width, 0), min(near[:, 4].max() + 2 * width, len(other))
+                order = np.argsort(near[:, 2], kind="stable")
+                runs = np.arange(a, b)
+                nearest = np.searchsorted(near[order, 2], runs, "right") - 1
+                place = _nearest(mine[a:b], other[c:d], runs - shifts[group][order][np.maximum(nearest, 0)] - c, min(gap, width))
+                at = np.flatnonzero(place >= 0)
+                if len(at):
+                    out.update(_alike(mine, other, at + a, place[at] + c, width, similarity))
+    return out
 
 
 def _verified(width: int, similarity: float) -> Callable:
@@ -111,17 +188,10 @@ def _verified(width: int, similarity: float) -> Callable:
         for batch in batches:
             out = []
             for i in range(batch.num_rows):
+                key, lead = (batch.column(c)[i].as_py() for c in ("key", "lead"))
                 mine, other = (batch.column(c)[i].values.to_numpy() for c in ("runs", "lead_runs"))
-                shift = batch.column("shift")[i].as_py()
-                passage: list[int] = []
-                for x in [*sorted((s["low"], s["high"]) for s in batch.column("parts")[i].as_py()), (1 << 40, 0)]:
-                    if passage and x[0] > passage[1] + width:
-                        a, b = passage[0], passage[1] + width
-                        for a, b in _alike(mine[a:b], other[a - shift:b - shift], a, width, similarity):
-                            size = b - a + SHINGLE - 1
-                            out.append((batch.column("key")[i].as_py(), a, a + size, batch.column("lead")[i].as_py(), a - shift, a - shift + size))
-                        passage = []
-                    passage = [passage[0], max(passage[1], x[1])] if passage else [*x]
+                parts = np.stack([c.to_numpy() for c in batch.column("parts")[i].values.flatten()], 1).astype(np.int64)
+                out += [(key, a, b + SHINGLE - 1, lead, c, d + SHINGLE - 1) for a, b, c, d in _common(mine, other, parts, width, similarity)]
             names = ["key", "start", "end", "lead", "lead_start", "lead_end"]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*out)) or [[]] * 6], names)
 
@@ -146,11 +216,9 @@ def repeated(documents: DataFrame, words: int = WORDS, similarity: float = SIMIL
     leads = stage(signatures.groupBy("signature").agg(
         F.min_by(member, F.xxhash64("key", F.col("signature").bitwiseAND(1))).alias("lead"), F.min("key").alias("a"), F.max("key").alias("b"),
     ).where("a != b").select("signature", "lead"), "signature-leads")
-    shift = F.col("place") - F.col("lead.place")
-    pairs = signatures.join(leads, "signature").where(F.col("key") != F.col("lead.key")).select(
-        "key", F.col("lead.key").alias("lead"), shift.alias("shift"), F.greatest("first", F.col("lead.first") + shift).alias("low"),
-        F.least("last", F.col("lead.last") + shift).alias("high")).where("low <= high")
-    pairs = stage(pairs.groupBy("key", "lead", "shift").agg(F.collect_set(F.struct("low", "high")).alias("parts")), "passage-pairs")
+    part = F.struct("first", "last", "place", *(F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("first", "last", "place")))
+    pairs = stage(signatures.join(leads, "signature").where(F.col("key") != F.col("lead.key")).groupBy(
+        "key", F.col("lead.key").alias("lead")).agg(F.collect_set(part).alias("parts")), "passage-pairs")
 
     ids = texts.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     copies = stage(ids.where("copies > 1").select("key"), "repeated-texts")
@@ -158,7 +226,7 @@ def repeated(documents: DataFrame, words: int = WORDS, similarity: float = SIMIL
     runs = stage(texts.select("key", "text").mapInArrow(_runs_of(key_bits(wanted)), "key bigint, runs array<int>")
                  .groupBy("key").agg(F.first("runs").alias("runs")), "passage-runs")
     compared = pairs.join(runs, "key").join(runs.select(F.col("key").alias("lead"), F.col("runs").alias("lead_runs")), "lead")
-    found = stage(compared.select("key", "lead", "shift", "parts", "runs", "lead_runs").mapInArrow(
+    found = stage(compared.select("key", "lead", "parts", "runs", "lead_runs").mapInArrow(
         _verified(width, similarity), "key bigint, start bigint, end bigint, lead bigint, lead_start bigint, lead_end bigint"), "passages")
 
     size = (F.size("runs") + SHINGLE - 1).cast("bigint")

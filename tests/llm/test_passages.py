@@ -30,3 +30,18 @@ def test_planted_passages(spark):
     assert 400 in got and 401 in got and None in got
     assert not got.keys() - expected.keys() - {1, 303, 400, 401, 402, 403, None}
     assert repeated(docs.limit(0)).count() == 0
+
+
+def test_inserted_and_missing_words(spark):
+    rng = random.Random(3)
+    text = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    long, block = text(1000), text(400)
+    inserted = [w for i in range(0, 1000, 49) for w in [*long[i:i + 49], "new"]]
+    missing = [w for i, w in enumerate(long) if i % 45]
+    added = block[:200] + text(60) + block[200:]
+    rows = [(1, long), (2, text(70) + inserted + text(90)), (3, missing), (4, text(33) + block), (5, added + text(20))]
+    got = {(r.doc_id, r.start, r.end) for r in repeated(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()}
+    spans = lambda doc: [(a, b) for i, a, b in got if i == doc]
+    assert any(b - a > 950 for a, b in spans(1))
+    assert any(a >= 65 and b - a > 950 for a, b in spans(2)) and any(b - a > 900 for a, b in spans(3))
+    assert (33, 433) in spans(4) and (0, 460) in spans(5)
