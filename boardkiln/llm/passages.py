@@ -9,9 +9,11 @@ windows of two functions gives intervals of windows that share both minima, a si
 Texts with a signature in common are compared with one of them, so a passage in a million
 documents makes a million pairs and not their square.  Around the intervals of both texts,
 the longest stretches are found of whose runs at least :data:`SIMILARITY` are common, also
-where words were inserted or are missing.  Each pair of
-functions ranks the texts in an order of its own, and a passage has several signatures, so
-where the text chosen for one has only a part of the passage, another finds the whole.
+where words were inserted or are missing.
+
+The text chosen for a signature may have only a part of a passage, such as a frequent line.
+Windows with runs that it lacks get a new signature that includes the least of these runs.
+Texts that share it are compared in the same way, until no two texts share one.
 """
 from __future__ import annotations
 
@@ -33,6 +35,9 @@ SIMILARITY = 0.8
 BANDS = 2
 
 _PLACE = np.uint64((1 << 16) - 1)  # low bits of a hash give way to its place, to be read from the minimum
+_BAND = np.uint64(1)  # low bits of a signature that tell its pair of functions
+_COMPARED = pa.schema([(n, pa.int64()) for n in ("key", "start", "end", "lead", "lead_start", "lead_end", "signature")]
+                      + [(n, pa.int32()) for n in ("place", "first", "last")])
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,7 +64,7 @@ def _signatures(width: int) -> Callable:
             for band in range(BANDS):
                 low = [_lowest((w.mix(hashes ^ np.uint64(2 * band + k + 1)) & ~_PLACE) | (places & _PLACE), width) for k in (0, 1)]
                 signature = w.mix((low[0] >> np.uint64(16)) * np.uint64(0x9E3779B97F4A7C15) + (low[1] >> np.uint64(16)))
-                signature = signature & ~np.uint64(1) | np.uint64(band)
+                signature = signature & ~_BAND | np.uint64(band)
                 # Windows that cross texts make runs of their own, which are left out.
                 new = np.append(True, (signature[1:] != signature[:-1]) | (text[1:] != text[:-1]) | (full[1:] != full[:-1]))
                 head = np.flatnonzero(new)
@@ -181,23 +186,76 @@ def _common(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, width: int,
     return out
 
 
+def _rest(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, signatures: np.ndarray, width: int) -> list[np.ndarray]:
+    """``signature, place, first, last`` of the windows that have runs which their partner lacks.
+
+    The least of these runs makes the new signature, so texts that share the whole window meet
+    again, and those that share only what the partner has as well do not.
+    """
+    def spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = last - first + width
+        return np.repeat(np.arange(len(size)), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
+
+    part, at = spread(parts[:, 0], parts[:, 1])
+    partner, there = spread(parts[:, 3], parts[:, 4])
+    runs = mine.view(np.uint32)[at]
+    known = np.isin(part << 32 | runs, partner << 32 | other.view(np.uint32)[there])
+    if known.all():
+        return [np.zeros(0, np.int64)] * 4
+    old = signatures.view(np.uint64)
+    hashes = (w.mix(runs ^ old[part]) & ~_PLACE) | (at.astype(np.uint64) & _PLACE)
+    low = _lowest(np.where(known, ~np.uint64(0), hashes), width)
+    head = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (part[1:len(low)] != part[:len(low) - 1])))
+    last = np.append(head[1:], len(low)) - 1
+    # Windows that cross parts are left out, and those that the partner has whole.
+    ends = (np.cumsum(parts[:, 1] - parts[:, 0] + width) - width)[part[head]]
+    good = (head <= ends) & (low[head] != ~np.uint64(0))
+    head, last = head[good], np.minimum(last, ends)[good]
+    signature = w.mix(old[part[head]] + (low[head] >> np.uint64(16))) & ~_BAND | old[part[head]] & _BAND
+    place = at[head] + ((low[head] - at[head].astype(np.uint64)) & _PLACE).astype(np.int64)
+    return [signature.view(np.int64), place, at[head], at[last]]
+
+
 def _verified(width: int, similarity: float) -> Callable:
-    """Passages that are alike enough: where they lie in the text and in the one it is compared with, in words."""
+    """Passages that are alike enough: where they lie in the text and in the one it is compared with, in words.
+
+    Windows that the other text doesn't have whole come out as rows with a new signature.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out, rest = [], [[np.zeros(0, np.int64)] * 5]
             for i in range(batch.num_rows):
                 key, lead = (batch.column(c)[i].as_py() for c in ("key", "lead"))
                 mine, other = (batch.column(c)[i].values.to_numpy() for c in ("runs", "lead_runs"))
-                parts = np.stack([c.to_numpy() for c in batch.column("parts")[i].values.flatten()], 1).astype(np.int64)
-                out += [(key, a, b + SHINGLE - 1, lead, c, d + SHINGLE - 1) for a, b, c, d in _common(mine, other, parts, width, similarity)]
-            names = ["key", "start", "end", "lead", "lead_start", "lead_end"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in list(zip(*out)) or [[]] * 6], names)
+                signatures, *places = (c.to_numpy() for c in batch.column("parts")[i].values.flatten())
+                parts = np.stack(places, 1).astype(np.int64)
+                if key != lead:
+                    out += [(key, a, b + SHINGLE - 1, lead, c, d + SHINGLE - 1) for a, b, c, d in _common(mine, other, parts, width, similarity)]
+                again = _rest(mine, other, parts, signatures, width)
+                rest.append([np.full(len(again[0]), key), *again])
+            for names, columns in ((["key", "start", "end", "lead", "lead_start", "lead_end"], list(zip(*out)) or [[]] * 6),
+                                   (["key", "signature", "place", "first", "last"], [np.concatenate(c) for c in zip(*rest)])):
+                columns = dict(zip(names, columns))
+                n = len(columns["key"])
+                yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type)
+                                                  for f in _COMPARED], schema=_COMPARED)
 
     return rows
 
 
+def _pairs(signatures: DataFrame) -> DataFrame:
+    """``key, lead, parts``: each text with the ones chosen for its signatures, and the windows that share them."""
+    member = F.struct("key", "place", "first", "last")
+    leads = stage(signatures.groupBy("signature").agg(
+        F.min_by(member, F.xxhash64("key", F.col("signature").bitwiseAND(int(_BAND)))).alias("lead"), F.min("key").alias("a"), F.max("key").alias("b"),
+    ).where("a != b").select("signature", "lead"), "signature-leads")
+    part = F.struct("signature", "first", "last", "place", *(F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("first", "last", "place")))
+    # The chosen text may have the signature at other places as well, with something else around it.
+    return stage(signatures.join(leads, "signature").where("key != lead.key or place != lead.place").groupBy(
+        "key", F.col("lead.key").alias("lead")).agg(F.collect_set(part).alias("parts")), "passage-pairs")
+
+
 def repeated(documents: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of at least ``words`` words that another document has as well.
 
@@ -212,22 +270,20 @@ def repeated(documents: DataFrame, words: int = WORDS, similarity: float = SIMIL
     texts = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").where("text is not null")
     signatures = stage(texts.select("key", "text").mapInArrow(
         _signatures(width), "key bigint, signature bigint, place int, first int, last int"), "signatures")
-    member = F.struct("key", "place", "first", "last")
-    leads = stage(signatures.groupBy("signature").agg(
-        F.min_by(member, F.xxhash64("key", F.col("signature").bitwiseAND(1))).alias("lead"), F.min("key").alias("a"), F.max("key").alias("b"),
-    ).where("a != b").select("signature", "lead"), "signature-leads")
-    part = F.struct("first", "last", "place", *(F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("first", "last", "place")))
-    pairs = stage(signatures.join(leads, "signature").where(F.col("key") != F.col("lead.key")).groupBy(
-        "key", F.col("lead.key").alias("lead")).agg(F.collect_set(part).alias("parts")), "passage-pairs")
+    pairs = _pairs(signatures)
 
     ids = texts.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     copies = stage(ids.where("copies > 1").select("key"), "repeated-texts")
     wanted = pairs.select("key").union(pairs.select(F.col("lead").alias("key"))).union(copies)
     runs = stage(texts.select("key", "text").mapInArrow(_runs_of(key_bits(wanted)), "key bigint, runs array<int>")
                  .groupBy("key").agg(F.first("runs").alias("runs")), "passage-runs")
-    compared = pairs.join(runs, "key").join(runs.select(F.col("key").alias("lead"), F.col("runs").alias("lead_runs")), "lead")
-    found = stage(compared.select("key", "lead", "parts", "runs", "lead_runs").mapInArrow(
-        _verified(width, similarity), "key bigint, start bigint, end bigint, lead bigint, lead_start bigint, lead_end bigint"), "passages")
+    lead_runs, found = runs.select(F.col("key").alias("lead"), F.col("runs").alias("lead_runs")), None
+    while found is None or not pairs.isEmpty():
+        compared = stage(pairs.join(runs, "key").join(lead_runs, "lead").select("key", "lead", "parts", "runs", "lead_runs").mapInArrow(
+            _verified(width, similarity), ", ".join(f"{f.name} {'int' if f.type == pa.int32() else 'bigint'}" for f in _COMPARED)), "passages")
+        passages = compared.where("signature is null").select("key", "start", "end", "lead", "lead_start", "lead_end")
+        found = found.union(passages) if found else passages
+        pairs = _pairs(compared.where("signature is not null").select("key", "signature", "place", "first", "last"))
 
     size = (F.size("runs") + SHINGLE - 1).cast("bigint")
     whole = runs.where(F.size("runs") >= width).join(copies, "key").select(

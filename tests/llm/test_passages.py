@@ -45,3 +45,22 @@ def test_inserted_and_missing_words(spark):
     assert any(b - a > 950 for a, b in spans(1))
     assert any(a >= 65 and b - a > 950 for a, b in spans(2)) and any(b - a > 900 for a, b in spans(3))
     assert (33, 433) in spans(4) and (0, 460) in spans(5)
+
+
+def test_passages_around_a_frequent_line(spark):
+    rng = random.Random(5)
+    text = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    line, rows, expected = text(40), [], {}
+    for i in range(700):
+        words = text(30) + line + text(30)
+        rows.append((i, " ".join(words)))
+    for i in range(1000, 1200, 2):
+        before, after = text(7), text(8)
+        for k in (i, i + 1):
+            rows.append((k, " ".join(text(20) + before + line + after + text(20))))
+            expected[k] = i
+    got = {}
+    for r in repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, set()).add((r.start, r.end, r.first_id))
+    missing = [k for k, i in expected.items() if not any(s <= 20 and e >= 75 and f in (i, i + 1) for s, e, f in got.get(k, ()))]
+    assert not missing
