@@ -1,6 +1,6 @@
 """Passages that several documents share, word for word or nearly.
 
-Every run of five words is hashed by four functions.  Where one function has its minimum at
+Every run of five words is hashed by several functions.  Where one function has its minimum at
 the same place for neighbouring windows of a passage's length, these windows form a compact
 window: a node of the Cartesian tree over the hashes that is at least as wide.  Such nodes
 are exactly the minima of a sliding window, and are computed that way.  Overlapping compact
@@ -31,11 +31,12 @@ from boardkiln.llm.tables import read, stage
 WORDS = 50
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Pairs of hash functions.
-BANDS = 2
+#: Pairs of hash functions.  Two windows alike enough share both minima of a pair in 0.8² of all cases, and those of
+#: at least one of five pairs in more than 99 %.
+BANDS = 5
 
 _PLACE = np.uint64((1 << 16) - 1)  # low bits of a hash give way to its place, to be read from the minimum
-_BAND = np.uint64(1)  # low bits of a signature that tell its pair of functions
+_BAND = np.uint64(7)  # low bits of a signature that tell its pair of functions
 _COMPARED = pa.schema([(n, pa.int64()) for n in ("key", "start", "end", "lead", "lead_start", "lead_end", "signature")]
                       + [(n, pa.int32()) for n in ("place", "first", "last")])
 

@@ -64,3 +64,22 @@ def test_passages_around_a_frequent_line(spark):
         got.setdefault(r.doc_id, set()).add((r.start, r.end, r.first_id))
     missing = [k for k, i in expected.items() if not any(s <= 20 and e >= 75 and f in (i, i + 1) for s, e, f in got.get(k, ()))]
     assert not missing
+
+
+def test_recall_of_short_near_copies(spark):
+    rng = random.Random(9)
+    text = lambda n: [f"w{rng.randrange(1_000_000)}" for _ in range(n)]
+    rows, expected = [], []
+    runs = lambda t, a: {tuple(t[i:i + 5]) for i in range(a, a + 46)}
+    for i in range(0, 3000, 2):
+        passage = text(50)
+        other = [*passage]
+        other[rng.randrange(50)] = "changed"
+        one, two = text(20) + passage + text(20), text(15) + other + text(25)
+        rows += [(i, " ".join(one)), (i + 1, " ".join(two))]
+        # Every window of one text with every window of the other.
+        a, b = ([runs(t, k) for k in range(len(t) - 49)] for t in (one, two))
+        if any(len(x & y) >= 0.8 * len(x | y) for x in a for y in b):
+            expected.append(i)
+    found = {r.doc_id for r in repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(expected) > 1400 and len(found & set(expected)) >= 0.99 * len(expected)
