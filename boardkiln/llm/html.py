@@ -38,9 +38,44 @@ APART = set("nav aside footer form dialog menu".split())
 APART_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notification popup promo "
                   "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+COMMENTS = set("comment comments disqus replies reply respond".split())
 SPACE = re.compile(r"\s+")
 
 
+class Container:
+    """``apart`` is first known by tag.  ``words`` are those of its names that may set it apart."""
+
+    def __init__(self, tag: str, path: str, parent: Container | None, apart: bool, words: set[str]):
+        self.tag, self.path, self.parent, self.apart, self.words = tag, path, parent, apart, words
+        self.size, self.article = 0, False  # characters outside links; whether it is or holds the article
+
+
+def set_apart(containers: list[Container], outside: int) -> None:
+    """Decide by names as well, but keep what holds the article or most of the page's text.
+
+    Comments have articles of their own, and often more text than the article, so articles
+    count only up to the first container with such a name after it, and comments are kept
+    only if they hold nearly all text.  ``outside`` is the size of the text in no container.
+    """
+    seen = False
+    late: set[int] = set()  # in another article, or in a container with a name that began after the first one
+    for c in containers:
+        above = c.parent
+        if above and (id(above) in late or above.tag == "article" or seen and above.words and not above.article):
+            late.add(id(c))
+        if not c.apart and (c.tag == "main" or c.tag == "article" and id(c) not in late):
+            seen = True
+            while c and not c.article:
+                c.article, c = True, c.parent
+    for c in reversed(containers):
+        if c.parent and not c.apart:
+            c.parent.size += c.size
+    total = outside + sum(c.size for c in containers if not c.parent and not c.apart)
+    for c in containers:
+        most = c.size > total * (0.9 if c.words & COMMENTS else 0.5)
+        c.apart = c.apart or bool(c.words) and not c.article and not most or c.parent is not None and c.parent.apart
+
+
 class Block(NamedTuple):
     path: str
     text: str
@@ -49,16 +84,20 @@ class Block(NamedTuple):
 
 def blocks(html: str) -> Iterator[Block]:
     """Paragraphs of a page in order, without what is set apart.  A path is made of tags with their classes, less digits."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path up to it, whether it is apart
+    stack: list[Container] = []
+    containers: list[Container] = []
+    found: list[tuple[Container | None, Block]] = []
     parts: list[str] = []
     linked = at = 0
     link = False
 
-    def close() -> Iterator[Block]:
+    def close() -> None:
         nonlocal linked
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
-        if text and not (stack and stack[-1][2]):
-            yield Block(stack[-1][1] if stack else "", text, linked)
+        if text:
+            found.append((stack[-1] if stack else None, Block(stack[-1].path if stack else "", text, linked)))
+            if stack:
+                stack[-1].size += max(len(text) - linked, 0)
         parts.clear()
         linked = 0
 
@@ -75,24 +114,27 @@ def blocks(html: str) -> Iterator[Block]:
             if tag == "br":
                 parts.append(" ")
             continue
-        yield from close()
+        close()
         link = False
         if tag not in CONTAINERS:
             continue
         if m["end"]:
-            if any(t == tag for t, _, _ in stack):
-                while stack.pop()[0] != tag:
+            if any(c.tag == tag for c in stack):
+                while stack.pop().tag != tag:
                     pass
             continue
         names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(m["more"])}
         words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
-        path, apart = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-        inside = any(t in ("article", "main") for t, _, _ in stack)
-        apart = apart or tag in APART or tag == "header" and not inside or tag != "body" and bool(words & APART_NAMES)
+        parent = stack[-1] if stack else None
+        inside = any(c.tag in ("article", "main") for c in stack)
+        apart = tag in APART or tag == "header" and not inside
         general = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).lower().split())])
-        stack.append((tag, f"{path}/{general}", apart))
+        stack.append(Container(tag, f"{parent.path if parent else ''}/{general}", parent, apart, words & APART_NAMES if tag != "body" else set()))
+        containers.append(stack[-1])
     parts.append(html[at:])
-    yield from close()
+    close()
+    set_apart(containers, sum(max(len(b.text) - b.linked, 0) for container, b in found if not container))
+    yield from (block for container, block in found if not (container and container.apart))
 
 
 def best_path(page: list[Block]) -> str | None:

@@ -27,6 +27,18 @@ def test_articles(spark):
     assert extract(pages.limit(0)).count() == 0
 
 
+def test_names_of_wrappers():
+    article = "<h1>Head</h1><p>The text of the article, which is long enough to be most of the page.</p>"
+    side = "<div class=sidebar>Side</div><div id=comments><article class=comment>Nice</article></div>"
+    texts = lambda html: [b.text for b in blocks(f"<body>{html}</body>")]
+    expected = texts(article)
+    assert len(expected) == 2
+    for page in (f"<div id=content-sidebar-wrap><article>{article}</article>{side}</div>", f"<main class=with-sidebar>{article}{side}</main>",
+                 f"<article class=comment-status-open>{article}</article>{side}", f"<div class=has-banner><div>{article}</div><div class=banner>Buy</div></div>"):
+        assert texts(page) == expected
+    assert [b.text for b in blocks("<p>No body tag<div class=ad>Buy</div>")] == ["No body tag"]
+
+
 def test_odd_markup_takes_linear_time():
     for html in ("<a " * 20_000, '<a "' * 5_000, "<div>" * 3_000 + "x", "<!--" * 20_000, "<script>" * 20_000, "&" * 100_000):
         list(blocks(html))
