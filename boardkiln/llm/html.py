@@ -138,18 +138,37 @@ def blocks(html: str) -> Iterator[Block]:
 
 
 def best_path(page: list[Block]) -> str | None:
-    """The container with the most text outside links.
+    """The container with the most text outside links, and what belongs to it around it.
 
-    A container also gets nine tenths of what those in it hold, so it wins over a part of it
-    if it adds some text of its own.
+    A container also gets nine tenths of what those in it hold.  So a long section can win
+    over the article that it is a part of; the choice then moves up to an enclosing article
+    element, and on to each container that has paragraphs of its own around the choice.
     """
     scores: dict[str, float] = {}
+    sizes: dict[str, int] = {}
+    own: set[str] = set()
     for block in page:
-        value, path = float(max(len(block.text) - block.linked, 0)), block.path
+        size, path = max(len(block.text) - block.linked, 0), block.path
+        value = float(size)
+        if size:
+            own.add(path)
         while path:
-            scores[path] = scores.get(path, 0) + value
+            scores[path], sizes[path] = scores.get(path, 0) + value, sizes.get(path, 0) + size
             value, path = value * 0.9, path.rpartition("/")[0]
-    return max(scores, key=lambda p: (scores[p], p), default=None)
+    best = max(scores, key=lambda p: (scores[p], p), default=None)
+    if not best:
+        return None
+    tags = best.split("/")
+    articles = [k for k, t in enumerate(tags) if t.partition(".")[0] == "article"]
+    if articles:
+        best = "/".join(tags[:articles[0] + 1])
+    path = best
+    while path := path.rpartition("/")[0]:
+        if path in own:
+            best = path
+        elif sizes[path] > sizes[best]:
+            break
+    return best
 
 
 def text_under(page: list[Block], path: str | None) -> str:

@@ -1,5 +1,5 @@
 """Extraction from pages made up for the tests, with known articles."""
-from boardkiln.llm.html import blocks, extract
+from boardkiln.llm.html import best_path, blocks, extract, text_under
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p><p>no";</script></head><body class="menu">
 <header><h1>Site</h1></header><nav><ul><li><a href="/a">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -39,6 +39,15 @@ def test_names_of_wrappers():
     assert [b.text for b in blocks("<p>No body tag<div class=ad>Buy</div>")] == ["No body tag"]
 
 
+def test_heading_and_lead_around_a_long_section():
+    long = "<section><p>" + "Long text. " * 300 + "</p></section>"
+    for page in (f"<article><h1>Head</h1><p>Lead</p>{long}</article>", f"<article><header><h1>Head</h1><p>Lead</p></header><div>{long}</div></article>",
+                 f"<div class=post><h1>Head</h1><p>Lead</p><div>{long}</div></div>"):
+        found = list(blocks(f"<body><div>{page}</div><div class=more><p>Other stories</p></div></body>"))
+        text = text_under(found, best_path(found))
+        assert text.startswith("Head\nLead\nLong text.") and "Other" not in text
+
+
 def test_odd_markup_takes_linear_time():
     for html in ("<a " * 20_000, '<a "' * 5_000, "<div>" * 3_000 + "x", "<!--" * 20_000, "<script>" * 20_000, "&" * 100_000):
         list(blocks(html))
