@@ -32,8 +32,10 @@ from boardkiln.llm.tables import read, stage
 
 #: Words that are shared with all tasks; the table takes about 60 bytes for each.
 FREQUENT = 400_000
+#: Characters of a shared word at most, with the spaces before it.  Texts without spaces are single words of any length.
+SHARED = 48
 MARK = "▁"  # stands for a space in the pieces
-#: Characters of a unit, unless a single word is longer; also how far one row of the lattice reaches.
+#: Characters of a unit, unless a word is longer and pieces span all places in it; also how far one row of the lattice reaches.
 UNIT = 256
 #: Bytes of texts that Spark hands to a Python worker at a time, unless a single text is longer.
 BATCH_BYTES = 4 << 20
@@ -198,10 +200,30 @@ def _ids(units: pa.Array, cuts: pa.Array, pieces: Lookup, vocabulary: Vocabulary
     return Lookup.of(w.hashes(data + np.uint8(1), words, np.append(words[1:], len(data))[:len(words)]), first, ids)
 
 
+def _neighbours(vocabulary: Vocabulary) -> np.ndarray:
+    """All pairs of characters that stand side by side in a piece, as sorted numbers."""
+    return np.unique(_side_by_side("\n\n".join(p for p in vocabulary.pieces if p)))
+
+
+def _side_by_side(text: str) -> np.ndarray:
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    return letters[:-1] << 32 | letters[1:]
+
+
+def open_places(word: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """Bytes of a long word before which it can be cut, about a unit apart, since no piece spans the place."""
+    pairs = _side_by_side(word.tobytes().decode("utf-8"))
+    free, chosen, at = np.flatnonzero(~np.isin(pairs, neighbours)) + 1, [], 0
+    while (k := int(np.searchsorted(free, at + UNIT))) < len(free):
+        at = int(free[k])
+        chosen.append(at)
+    return np.flatnonzero((word & 0xC0) != 0x80)[np.array(chosen, int)]
+
+
 def frequent_words(documents: DataFrame, most: int = FREQUENT) -> DataFrame:
-    """The ``most`` most frequent words of all documents, less those tied with the first one left out."""
+    """The ``most`` most frequent words of up to :data:`SHARED` characters, less those tied with the first one left out."""
     word = F.explode(F.split(F.concat(F.lit(" "), F.translate("text", MARK, " ")), "(?<=[^ ])(?= )"))
-    counts = documents.where("text != ''").select(word.alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = documents.where("text != ''").select(word.alias("word")).where(F.length("word") <= SHARED).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     counts = stage(counts.where("n > 1 and trim(word) != ''"), "word-counts")  # spaces alone would join the next word
     least, total = 2, 0  # how many words share a count: few rows, since large counts are rare
     for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
@@ -231,10 +253,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
     units, cuts = (pa.concat_arrays(frequent.column(c).chunks or [pa.array([], t)])
                    for c, t in (("unit", pa.string()), ("cuts", pa.binary())))
     known = _ids(units, cuts, pieces, vocabulary)
+    neighbours = _neighbours(vocabulary)
 
     @F.arrow_udf("array<string>")
     def others(texts: pa.Array) -> pa.Array:
-        """The words that aren't among the frequent ones, each once for a text, as units."""
+        """The words that aren't among the frequent ones, each once for a text, as units that make them up in order."""
         parts = []
         for part in w.pieces(texts, 1 << 20):
             found = _words(part)
@@ -247,9 +270,14 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
             letters, ends = found.data[_runs(found.starts[rare], sizes)], np.concatenate([[0], np.cumsum(sizes)])
             # A unit begins with each text, and wherever another stretch of letters begins.
             new = np.flatnonzero(np.diff(text * (len(letters) + 1) + ends[:-1] // UNIT, prepend=-1))
-            strings = pa.StringArray.from_buffers(len(new), pa.py_buffer(np.append(ends[new], len(letters)).astype(np.int32)),
+            begins, text = ends[new], text[new]
+            for k in np.flatnonzero(sizes > 2 * UNIT):
+                more = ends[k] + open_places(letters[ends[k]:ends[k + 1]], neighbours)
+                at = np.searchsorted(begins, more)
+                begins, text = np.insert(begins, at, more), np.insert(text, at, text[at - 1])
+            strings = pa.StringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(letters)).astype(np.int32)),
                                                   pa.py_buffer(letters))
-            parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text[new], np.arange(len(part) + 1)), pa.int32()), strings))
+            parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32()), strings))
         return pa.concat_arrays(parts)
 
     @F.arrow_udf("array<int>")
@@ -274,7 +302,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
     key = F.xxhash64(*[F.col(c) for c in documents.columns if c in ("doc_id", "text")])
     rare = documents.select(key.alias("_key"), others("text").alias("units")).dropDuplicates(["_key"])
     rare = stage(rare.select("_key", F.posexplode("units").alias("no", "unit")), "rare-words")
-    lists = cut_units(rare.repartition(tasks, "_key", "no"), ["_key", "no"], vocabulary, path).groupBy("_key").agg(F.collect_list(F.struct("unit", "cuts")).alias("_rare"))
+    lists = cut_units(rare.repartition(tasks, "_key", "no"), ["_key", "no"], vocabulary, path).groupBy("_key").agg(
+        F.array_sort(F.collect_list(F.struct("no", "unit", "cuts"))).alias("u"))
+    # A word can go on in the next unit, so those of a text are joined again; the mark at the end of each is the first of the next.
+    lists = lists.select("_key", F.expr("""array(named_struct('unit', array_join(u.unit, ''), 'cuts', cast(concat(
+        array_join(transform(u, x -> substring(cast(x.cuts as string), 1, length(x.unit))), ''), '1') as binary)))""").alias("_rare"))
     none = F.array().cast("array<struct<unit:string,cuts:binary>>")
     joined = documents.withColumn("_key", key).join(lists, "_key", "left").withColumn("_rare", F.coalesce("_rare", none))
     return joined.withColumn("ids", assemble("text", F.col("_rare.unit"), F.col("_rare.cuts"))).drop("_key", "_rare")

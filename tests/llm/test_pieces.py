@@ -2,10 +2,11 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
-from boardkiln.llm.pieces import Vocabulary, cut_units, decoder, encode
+from boardkiln.llm.pieces import SHARED, UNIT, Vocabulary, _neighbours, cut_units, decoder, encode, frequent_words, open_places
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -49,3 +50,17 @@ def test_best_path_by_scores(spark):
             assert found == [" a", "?"]
         else:
             assert sum(pieces[p] for p in found) == pytest.approx(best(r.unit))
+
+
+def test_long_texts_without_spaces(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(letters, k=4000)) for letters in ("日本語中文字漢的一是不了人我在有他这", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/")]
+    docs = spark.createDataFrame([(i, f"{t} and {t} end") for i, t in enumerate(texts * 2)], "doc_id long, text string")
+    assert 0 < max(len(r.word) for r in frequent_words(docs).collect()) <= SHARED
+    vocabulary, model = Vocabulary.load(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for t in texts:
+        word = t.encode()
+        places = open_places(np.frombuffer(word, np.uint8), _neighbours(vocabulary))
+        assert max(np.diff([0, *places, len(word)])) < 3 * 3 * UNIT
+    for r in encode(docs, vocabulary).collect():
+        assert r.ids == model.encode(r.text)
