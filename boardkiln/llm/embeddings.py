@@ -1,6 +1,6 @@
 """Near-duplicate vectors by cosine: a range join in subspaces, then an exact check.
 
-Vectors of length one are rotated at random and cut into :data:`SUBSPACES` blocks.  If two are
+Vectors of length one are rotated at random and cut into up to :data:`SUBSPACES` blocks.  If two are
 within a squared distance, they are within an equal share of it in at least one block.  So
 each block is joined on its own: vectors meet if they lie in the same or neighbouring cells
 of a grid over the block's first two coordinates, as wide as the block's share reaches.
@@ -28,8 +28,13 @@ BLOCK = 512
 SLACK = 1e-9
 
 
-def _reach(cosine: float) -> float:
-    return (2 - 2 * cosine) / SUBSPACES + SLACK
+def _cuts(size: int) -> np.ndarray:
+    """Where the blocks of a vector begin and end; each has two components at least, or the only one."""
+    return np.linspace(0, size, max(min(SUBSPACES, size // 2), 1) + 1).astype(int)
+
+
+def _reach(cosine: float, size: int) -> float:
+    return (2 - 2 * cosine) / (len(_cuts(size)) - 1) + SLACK
 
 
 def _rotated(cosine: float) -> Callable:
@@ -47,14 +52,14 @@ def _rotated(cosine: float) -> Callable:
                 x = flat[np.repeat(sizes == size, sizes)].reshape(-1, size)
                 x = x / np.abs(x).max(1, keepdims=True)
                 x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ rotations[size]
-                cuts = np.linspace(0, size, SUBSPACES + 1).astype(int)
-                first = np.stack([x[:, min(a, size - 1)] for a in cuts[:-1]], 1)
-                second = np.stack([x[:, min(a + 1, size - 1)] for a in cuts[:-1]], 1)
-                cells = np.floor(np.stack([first, second], 2) / _reach(cosine) ** 0.5).astype(np.int32)
+                cuts = _cuts(size)
+                first = x[:, cuts[:-1]]
+                second = x[:, cuts[:-1] + 1] if size > 1 else np.zeros_like(first)
+                cells = np.floor(np.stack([first, second], 2) / _reach(cosine, size) ** 0.5).astype(np.int32)
                 lists = lambda v, n: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * n, pa.int32()), pa.array(v.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(c).take(pa.array(own)) for c in ("label", "node", "copies")]
-                    + [pa.array([size] * len(x), pa.int32()), lists(x, size), lists(cells, 2 * SUBSPACES)],
+                    + [pa.array([size] * len(x), pa.int32()), lists(x, size), lists(cells, 2 * (len(cuts) - 1))],
                     ["label", "node", "copies", "size", "unit", "cells"])
 
     return rows
@@ -62,11 +67,9 @@ def _rotated(cosine: float) -> Callable:
 
 def _compare(cosine: float) -> Callable:
     """Of each pair of blocks: links ``a, b`` of a forest, and rows ``a, n`` of link counts."""
-    reach = _reach(cosine)
-
     def close(x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
-        a, b = np.linspace(0, x.shape[1], SUBSPACES + 1).astype(int)[k:k + 2]
-        return ((x[:, a:b] - y[:, a:b]) ** 2).sum(1) <= reach  # the same for a pair wherever it is computed
+        a, b = _cuts(x.shape[1])[k:k + 2]
+        return ((x[:, a:b] - y[:, a:b]) ** 2).sum(1) <= _reach(cosine, x.shape[1])  # the same for a pair wherever it is computed
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, same, nodes, others, copies, their, x, y in _rows(batches):
@@ -121,7 +124,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     cells = groups.select("label", "node", "copies", "embedding").mapInArrow(
         _rotated(cosine), f"label {kind}, node bigint, copies bigint, size int, unit array<double>, cells array<int>")
     # The row of each subspace, in pieces of bounded size however full its cell is.
-    placed = stage(cells.select("*", F.explode(F.array(*[F.lit(k) for k in range(SUBSPACES)])).alias("k")).select(
+    placed = stage(cells.select("*", F.explode(F.expr("sequence(0, cast(size(cells) / 2 as int) - 1)")).alias("k")).select(
         "label", "size", "k", F.col("cells")[2 * F.col("k")].alias("x"), F.col("cells")[2 * F.col("k") + 1].alias("y"),
         "node", "copies", "unit"), "vector-cells")
     cell = ["label", "size", "k", "x", "y"]

@@ -43,3 +43,9 @@ def test_odd_rows(spark):
                     (8, [nan, 1.0, 1.0], 1), (9, [inf, 1.0, 1.0], 1), (10, [1.0, None, 0.0], 1), (11, [1.0], 1), (12, [2.0], 1),
                     (13, [-1.0], 1), (14, [1e30, 2e30, 0.0], 1), (15, [1.0, 2.0], 1), (16, [1e-40, 2e-40, 0.0], 1)])
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_short_vectors(spark):
+    rng = np.random.default_rng(4)
+    rows = [(1000 * size + i, rng.normal(size=size).tolist(), size) for size in range(1, 9) for i in range(60)]
+    compare(spark, rows)
