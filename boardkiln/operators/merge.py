@@ -77,14 +77,16 @@ class Merge:
 
     Only files that a board declares are read, in one pass over their bytes.  Their text
     and facts are staged; every status, check and merge reads the columns it needs there.
+    Checks that look at facts alone pass ``texts=False``, and no text is written.
     """
 
-    def __init__(self, boards: DataFrame, files: DataFrame):
+    def __init__(self, boards: DataFrame, files: DataFrame, texts: bool = True):
         self.boards = boards
         declared = board_parts(boards)
         wanted = files.join(declared.select("path"), "path", "left_semi")
-        facts = stage(file_facts(decode_files(wanted)), "decoded-files")
-        self.facts = facts.withColumn("body", body(F.col("norm")))
+        facts = file_facts(decode_files(wanted))
+        facts = stage(facts if texts else facts.drop("norm"), "decoded-files")
+        self.facts = facts.withColumn("body", body(F.col("norm"))) if texts else facts
         self.parts = stage(part_status(declared, facts), "board-parts")
         self.status = board_status(self.parts)
         ok = self.status.where("ok").select("board")
@@ -162,23 +164,29 @@ def select_boards(boards: DataFrame, only: str) -> DataFrame:
     return picked.select("board", "template", "sources")
 
 
-# Per-part CSV record tally.  Quote parity decides whether a line feed ends a record:
-# a line ends a record when the quotes seen since the header start are even; an empty
-# line that ends a record is not a record.  Each part is folded once for both possible
-# incoming parities, so parts chain in order without re-reading their lines.
-_PART_TALLY = """
-aggregate(lines, named_struct('par', 0, 'e', 0L, 'o', 0L),
-  (acc, x) -> named_struct(
-      'par', (acc.par + length(x) - length(replace(x, '"', ''))) % 2,
-      'e', acc.e + if(x != '' and (acc.par + length(x) - length(replace(x, '"', ''))) % 2 = 0, 1, 0),
-      'o', acc.o + if(x != '' and (acc.par + length(x) - length(replace(x, '"', ''))) % 2 = 1, 1, 0)))
+# What a line does to the state of the reader: 0 between records, 1 inside a quoted field.  A
+# quote opens a field only at the field's start.  Once all closed fields are taken out, one
+# that is still there was left open.  Going on inside a field is like opening it at the start
+# of the line.
+_CLOSED = r"""(^|,)"(?:[^"]++|"")*+\""""
+_AFTER = f"""if(instr(x, '"') = 0, {{state}},
+    cast(regexp_replace(concat(if({{state}} = 1, '"', ''), x), r'{_CLOSED}', '$1') rlike '(^|,)"' as int))"""
+
+# A record ends with each line that leaves the reader between records, unless it is an empty
+# line there.  Each part is folded once for both states it may begin in, so parts chain in
+# order without re-reading their lines.
+_PART_TALLY = f"""
+aggregate(lines, named_struct('s0', 0, 's1', 1, 'n0', 0L, 'n1', 0L), (acc, x) -> transform(
+  array(named_struct('t0', {_AFTER.format(state='acc.s0')}, 't1', {_AFTER.format(state='acc.s1')})),
+  t -> named_struct('s0', t.t0, 's1', t.t1,
+      'n0', acc.n0 + if(t.t0 = 0 and not (x = '' and acc.s0 = 0), 1, 0),
+      'n1', acc.n1 + if(t.t1 = 0 and not (x = '' and acc.s1 = 0), 1, 0)))[0])
 """
 
+# A field that is still open at the end of the text ends there, and its record with it.
 _BOARD_TALLY = """
-aggregate(p, named_struct('par', 0, 'n', 0L),
-  (acc, x) -> named_struct(
-      'par', (acc.par + x.t.par) % 2,
-      'n', acc.n + if(acc.par = 0, x.t.e, x.t.o)))
+aggregate(p, named_struct('s', 0, 'n', 0L), (acc, x) -> named_struct(
+    's', if(acc.s = 0, x.t.s0, x.t.s1), 'n', acc.n + if(acc.s = 0, x.t.n0, x.t.n1)), acc -> acc.n + acc.s)
 """
 
 
@@ -188,10 +196,7 @@ def record_counts(m: Merge) -> DataFrame:
         "board", "position", F.split(F.col("text"), "\n", -1).alias("lines")
     ).select("board", "position", F.expr(_PART_TALLY).alias("t"))
     per_board = parts.groupBy("board").agg(F.array_sort(F.collect_list(F.struct("position", "t"))).alias("p"))
-    tally = per_board.select("board", F.expr(_BOARD_TALLY).alias("r"))
-    records = tally.select(
-        "board", (F.col("r.n") + F.col("r.par") - 1).cast("bigint").alias("n_records")
-    )
+    records = per_board.select("board", (F.expr(_BOARD_TALLY) - 1).cast("bigint").alias("n_records"))
     return m.status.join(records, "board", "left").select(
         "board", F.when(F.col("ok"), F.col("n_merged") - 1).cast("bigint").alias("n_lines"), "n_records"
     )
@@ -212,8 +217,8 @@ def head_sample(m: Merge, n: int = 5999) -> DataFrame:
 
 # -- jobs over a folder of tables -------------------------------------------------------
 
-def merge_of(spark: SparkSession, root: str) -> Merge:
-    return Merge(read_table(spark, root, "boards"), read_table(spark, root, "csv_files"))
+def merge_of(spark: SparkSession, root: str, texts: bool = True) -> Merge:
+    return Merge(read_table(spark, root, "boards"), read_table(spark, root, "csv_files"), texts)
 
 
 def csv_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -231,7 +236,7 @@ def merge_csv_parts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def empty_input_gate_job(spark: SparkSession, root: str) -> DataFrame:
-    return empty_input_gate(merge_of(spark, root))
+    return empty_input_gate(merge_of(spark, root, texts=False))
 
 
 def assemble_csv_job(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +244,7 @@ def assemble_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_header_check_job(spark: SparkSession, root: str) -> DataFrame:
-    return header_mismatches(merge_of(spark, root))
+    return header_mismatches(merge_of(spark, root, texts=False))
 
 
 def missing_inputs_job(spark: SparkSession, root: str) -> DataFrame:

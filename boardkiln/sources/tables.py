@@ -27,6 +27,7 @@ BUILD_RECORDS = (
     "build_id string, built_at timestamp, "
     "boards array<struct<out:string,rows:bigint,bytes:bigint,src:array<string>>>"
 )
+EXTRACT_FILES = "path string, extract string, refreshed_at timestamp, content binary"
 
 SCHEMAS = {
     "service_orders": SERVICE_ORDERS,
@@ -36,6 +37,7 @@ SCHEMAS = {
     "templates": TEMPLATES,
     "published_pages": PUBLISHED_PAGES,
     "build_records": BUILD_RECORDS,
+    "extract_files": EXTRACT_FILES,
 }
 
 ORDER_COLUMNS = [c.split()[0] for c in SERVICE_ORDERS.split(", ")]

@@ -203,9 +203,49 @@ def test_typed_read_matches_python_csv(spark, data_root, sf):
         per_board.setdefault(r.board, set()).add(r.record_no)
     order = {(b, n): k for b, nums in per_board.items() for k, n in enumerate(sorted(nums), 1)}
     assert {(r.board, order[(r.board, r.record_no)], r.column_name, r.value) for r in rows} == want
-    board = sorted(merges)[0]
-    one = typed.typed_board(values, board)
-    assert one.count() == values.where(values.board == board).select("record_no").distinct().count()
+    assert {r.board for r in rows} == {b for b, (_, ls) in merges.items() if ls and len(ls) > 1}
+
+
+def test_one_typed_table_for_each_header(spark):
+    """Columns of boards with the same header get one type; a repeated name keeps both of its columns."""
+    import datetime as dt
+
+    from boardkiln.operators import typed
+
+    texts = {"a": "mon,v,v\n2024-01,1,x\n2024-02,2,\n", "b": "mon,v,v\n2024-03,2.5,3\n",
+             "c": "day,Board\n2024-01-05,\"7,5\"\n2024-01-06,8,9\n", "d": "k\n"}
+    files = spark.createDataFrame([(p, bytearray(t.encode()), dt.datetime(2026, 1, 1)) for p, t in texts.items()],
+                                  "path string, content binary, modified_at timestamp_ntz")
+    boards = spark.createDataFrame([(p, "t", [p]) for p in texts], "board string, template string, sources array<string>")
+    m = M.Merge(boards, files)
+    tables = typed.typed_tables(m)
+    assert set(tables) == {("mon", "v", "v"), ("day", "Board")}
+    both, days = tables["mon", "v", "v"], tables["day", "Board"]
+    assert both.dtypes == [("board", "string"), ("record_no", "bigint"), ("mon", "string"), ("v", "double"), ("v_2", "string")]
+    assert sorted(tuple(r) for r in both.collect()) == [("a", 1, "2024-01", 1.0, "x"), ("a", 2, "2024-02", 2.0, None), ("b", 1, "2024-03", 2.5, "3")]
+    assert days.dtypes[2:] == [("day", "date"), ("Board_2", "string"), ("_c2", "bigint")]
+    assert sorted(tuple(r)[2:] for r in days.collect()) == [(dt.date(2024, 1, 5), "7,5", None), (dt.date(2024, 1, 6), "8", 9)]
+    long = {(r.board, r.record_no, r.column_no): (r.column_name, r.value, r.bigint_value, r.date_value) for r in typed.long_values(m).collect()}
+    assert long["a", 1, 1] == ("v", "1", 1, None) and long["a", 1, 2] == ("v", "x", None, None)
+    assert long["c", 1, 0] == ("day", "2024-01-05", None, dt.date(2024, 1, 5))
+
+
+def test_records_are_counted_as_pythons_csv_does(spark):
+    """Texts made up for the test: stray, doubled, unclosed and empty quotes, also across the parts of a board."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    texts = ['k,v\n5" pipe,1\na,2\nb,3', 'k\n"a""\n"",b"\nc', 'k\n"open\n\nx,y', 'k\n""\n"" "\n"a"b"c\n,"\n\n"']
+    texts += ["k\n" + "".join(rng.choices('a", \n', [3, 4, 2, 1, 3], k=rng.randrange(40))).strip("\n") for _ in range(300)]
+    files = spark.createDataFrame([(str(i), bytearray(t.encode()), dt.datetime(2026, 1, 1)) for i, t in enumerate(texts)],
+                                  "path string, content binary, modified_at timestamp_ntz")
+    sources = {str(i): [str(i)] for i in range(len(texts))} | {f"all-{i}": [str(j) for j in range(i, i + 6)] for i in range(200)}
+    boards = spark.createDataFrame([(b, "t", s) for b, s in sources.items()], "board string, template string, sources array<string>")
+    for r in M.record_counts(M.Merge(boards, files)).collect():
+        parts = [texts[int(s)].strip("\n").split("\n") for s in sources[r.board]]
+        merged = "\n".join(parts[0] + [line for p in parts[1:] for line in p[1:]]) + "\n"
+        assert r.n_records == sum(1 for row in csv.reader(io.StringIO(merged, newline="")) if row) - 1, merged
 
 
 def test_typed_read_keeps_every_field_and_digit(spark):
@@ -216,7 +256,7 @@ def test_typed_read_keeps_every_field_and_digit(spark):
 
     text = ',b,c\nabc"def,2\n"x, ""y""\nz",3\n"open,4\n,\n'
     cut = F.filter(F.regexp_extract_all(F.lit(text), F.lit(typed.RECORD), 1), lambda r: r != "")
-    got = spark.range(1).select(F.explode(cut).alias("r")).select(typed._fields(F.col("r")).alias("f")).collect()
+    got = spark.range(1).select(F.explode(cut).alias("r")).select(typed.split_fields(F.col("r")).alias("f")).collect()
     assert [r.f for r in got] == [["", "b", "c"], ['abc"def', "2"], ['x, "y"\nz', "3"], ['"open', "4"], ["", ""]]
 
 
