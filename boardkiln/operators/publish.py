@@ -96,6 +96,15 @@ def check_boards(boards: DataFrame, pages: DataFrame) -> DataFrame:
     return found.where(_COUNTS)
 
 
+def newest_sound(boards: DataFrame, pages: DataFrame) -> DataFrame:
+    """``board, newest_build, sound_build``: of every board with a page its newest version, and the newest that breaks no rule."""
+    kinds = boards.select(F.col("board").alias("page"), (F.size("sources") == 0).alias("static"))
+    counted = F.filter("rules", lambda r: ~(F.col("static") & (r == "payload_missing")))
+    found = _broken(pages).join(kinds, "page").withColumn("sound", F.size(counted) == 0)
+    return found.groupBy(F.col("page").alias("board")).agg(
+        F.max("build_id").alias("newest_build"), F.max(F.when(F.col("sound"), F.col("build_id"))).alias("sound_build"))
+
+
 def artifact_sizes(pages: DataFrame) -> DataFrame:
     n = F.octet_length("body").cast("bigint")
     return distinct_pages(pages.select("page", "build_id", n.alias("n_bytes"), (n / 1024.0).alias("kb")))

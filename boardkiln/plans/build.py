@@ -107,6 +107,13 @@ def manifest_row(spark: SparkSession, table: DataFrame, build_id: str, built_at:
     )
 
 
+def write_manifest(spark: SparkSession, table: DataFrame, out_root: str, build_id: str, built_at: dt.datetime) -> None:
+    """Append the manifest of a version whose pages are in place."""
+    staging = f"{out_root}/_staging/manifest-{build_id}-{uuid.uuid4().hex}"
+    manifest_row(spark, table, build_id, built_at).coalesce(1).write.option("ignoreNullFields", "false").json(staging)
+    storage.commit_folder(spark, staging, f"{out_root}/manifest/build_id={build_id}")
+
+
 def read_manifests(spark: SparkSession, out_root: str) -> DataFrame:
     """Committed manifests under ``out_root`` (the build_records layout)."""
     path = f"{out_root}/manifest"
@@ -182,9 +189,7 @@ def build(spark: SparkSession, boards: DataFrame, templates: DataFrame, files: D
 
     # The audit of the written pages runs here, before the manifest is appended.
     result = _result(spark, boards, pages_dir, runs_dir, build_id)
-    manifest_row(spark, table, build_id, built_at).coalesce(1).write.option("ignoreNullFields", "false").json(
-        f"{staging}/manifest")
-    storage.commit_folder(spark, f"{staging}/manifest", manifest_dir)
+    write_manifest(spark, table, out_root, build_id, built_at)
     storage.remove_own(spark, staging)
     if not computed:
         storage.remove_own(spark, table_dir)

@@ -2,15 +2,20 @@
 
 Each extract is computed once and staged as Parquet, so the row-count gate and the
 CSV write see the same rows.  A passing extract replaces its file in one rename; a
-failing one leaves the previous file as it was, and the other extracts still run.
+failing one, or one whose query can't run, leaves the previous file as it was, and the
+other extracts still run.
 Every extract gets its own arguments, so no setting carries from one into the next.
 """
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +34,11 @@ class RefreshStopped(RuntimeError):
 
 @dataclass
 class RefreshResult:
+    """``errors`` tells why a query could not run, by extract."""
+
     status: DataFrame
     failed: bool
+    errors: dict[str, str] = field(default_factory=dict)
 
 
 def standard_extracts(spark: SparkSession, feed: DataFrame, members: DataFrame, work_dir: str,
@@ -55,11 +63,37 @@ def standard_extracts(spark: SparkSession, feed: DataFrame, members: DataFrame,
 
 @dataclass
 class SqlExtract:
-    """An extract written as SQL: named parameters and ordered session variables."""
+    """An extract written as SQL: named parameters, ordered session variables and the rows it needs at least."""
 
     sql: str
     params: dict | None = None
     variables: tuple = ()
+    min_rows: int = 10
+
+
+#: Extracts that need only the raw tables: orders per service area, sign-ups and members.
+TABLE_EXTRACTS = {
+    "region_orders": SqlExtract(
+        """SELECT region_code, count(DISTINCT order_id) AS n_orders FROM service_orders
+           WHERE ordered_at >= session.since AND ordered_at < session.until GROUP BY region_code""",
+        variables=(("since", "timestamp_ntz'2025-01-01'"), ("until", "session.since + interval '1' year"))),
+    "signup_months": SqlExtract(
+        """SELECT date_format(signed_up_at, 'yyyy-MM') AS mon, count(*) AS signups FROM members
+           WHERE signed_up_at >= session.since GROUP BY 1""",
+        variables=(("since", "timestamp_ntz'2023-01-01'"),)),
+    "member_types": SqlExtract("SELECT member_type, count(*) AS n_members FROM members GROUP BY member_type"),
+}
+
+
+def load_jobs(path: str) -> dict[str, SqlExtract]:
+    """Extracts from a JSON file: a list of objects with ``name``, ``sql`` and, if wanted, ``params``,
+    ``variables`` (pairs of a name and an SQL expression, in order) and ``min_rows``."""
+    jobs = json.loads(Path(path).read_text("utf-8"))
+    names = [job["name"] for job in jobs]
+    if len(set(names)) < len(names):
+        raise ValueError(f"{path} names an extract twice")
+    return {job["name"]: SqlExtract(job["sql"], job.get("params"), tuple(map(tuple, job.get("variables", ()))), job.get("min_rows", 10))
+            for job in jobs}
 
 
 def sql_extracts(spark: SparkSession, specs: dict[str, SqlExtract], views: dict[str, DataFrame]
@@ -73,29 +107,40 @@ def sql_extracts(spark: SparkSession, specs: dict[str, SqlExtract], views: dict[
 
 
 def refresh(spark: SparkSession, extracts: dict[str, Callable[[], DataFrame]], out_root: str,
-            min_rows: int = 10, stop_after: int | None = None) -> RefreshResult:
-    """Run every extract, gate it on ``min_rows`` and export the passing ones.
+            min_rows: int | dict[str, int] = 10, stop_after: int | None = None) -> RefreshResult:
+    """Run every extract, gate it on ``min_rows`` (one number, or one by name) and export the passing ones.
 
-    Files go to ``<out_root>/<extract>.csv``.  ``stop_after`` stops the run after that
+    Files go to ``<out_root>/<extract>.csv``.  An extract that can't run has null rows in the
+    status.  ``stop_after`` stops the run after that
     many extracts (recovery tests); a rerun simply recomputes and rewrites, and since
     each file is replaced in one rename it is always a complete version.
     """
     out_root = out_root.rstrip("/")
-    rows = []
+    rows, errors = [], {}
     for i, (name, make) in enumerate(extracts.items()):
         if stop_after is not None and i >= stop_after:
             raise RefreshStopped(name)
         staged = f"{out_root}/_staging/{name}-{uuid.uuid4().hex}"
-        make().write.parquet(staged)
+        try:
+            make().write.parquet(staged)
+        except (PySparkException, Py4JJavaError, ValueError) as e:
+            errors[name] = str(e)
+            rows.append((name, None, False, False))
+            continue
         df = spark.read.parquet(staged)
         n = df.count()
-        passed = n >= min_rows
+        passed = n >= (min_rows[name] if isinstance(min_rows, dict) else min_rows)
         if passed:
             write_csv_file(spark, df, f"{out_root}/{name}.csv")
         storage.remove_own(spark, staged)
         rows.append((name, n, passed, passed))
     status = spark.createDataFrame(rows, STATUS_SCHEMA)
-    return RefreshResult(status, failed=not all(r[2] for r in rows))
+    return RefreshResult(status, not all(r[2] for r in rows), errors)
+
+
+def custom_extracts(spark: SparkSession, jobs: dict[str, SqlExtract], views: dict[str, DataFrame], out_root: str) -> RefreshResult:
+    """Run a caller's list of SQL extracts over ``views``, in order, each with its own variables and row minimum."""
+    return refresh(spark, sql_extracts(spark, jobs, views), out_root, {name: job.min_rows for name, job in jobs.items()})
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -143,6 +188,19 @@ def csv_export_job(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_lines(spark, path)
 
 
+def custom_extracts_job(spark: SparkSession, root: str, jobs: dict[str, SqlExtract] | None = None) -> DataFrame:
+    """The lines of every file that the jobs wrote."""
+    from boardkiln.session import run_folder
+
+    out = run_folder(spark, "extracts")
+    views = {name: read_table(spark, root, name) for name in ("service_orders", "members")}
+    status = custom_extracts(spark, jobs or TABLE_EXTRACTS, views, out).status
+    lines = spark.createDataFrame([], "extract string, line_no bigint, line string")
+    for r in status.where("written").collect():
+        lines = lines.union(read_csv_lines(spark, f"{out}/{r.extract}.csv").select(F.lit(r.extract), "line_no", "line"))
+    return lines
+
+
 # A caller-supplied extract: monthly counted orders and revenue for one service line,
 # with the start date as a named parameter and derived values as session variables.
 EXAMPLE_EXTRACT_SQL = """

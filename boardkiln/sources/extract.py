@@ -17,9 +17,11 @@ def run_sql(spark: SparkSession, sql: str, params: Mapping[str, object] | None =
     ``variables`` are ``(name, SQL expression)`` pairs declared in order, so a later one
     may use an earlier one; the query reads them as ``session.<name>``.  They are
     resolved when the query is analysed and dropped right after, so nothing carries
-    into the next extract.  ``views`` names DataFrames for the query; the names are gone
-    after it, too.  Parameter values stay literals, so filters on them reach the Parquet scan.
+    into the next extract.  ``views`` names DataFrames for the query; afterwards the names
+    are gone, or mean again what they meant to the caller.  Parameter values stay literals, so
+    filters on them reach the Parquet scan.
     """
+    own = {name: spark.table(name) for name in views or {} if _is_view(spark, name)}
     for name, df in (views or {}).items():
         df.createOrReplaceTempView(name)
     declared = []
@@ -35,6 +37,12 @@ def run_sql(spark: SparkSession, sql: str, params: Mapping[str, object] | None =
             spark.sql(f"DROP TEMPORARY VARIABLE IF EXISTS {name}")
         for name in views or {}:
             spark.catalog.dropTempView(name)
+            if name in own:
+                own[name].createTempView(name)
+
+
+def _is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
 
 
 def read_warehouse(spark: SparkSession, url: str, query: str, partition_column: str | None = None,
