@@ -1,8 +1,7 @@
 """Landing the order change feed: validation into clean and quarantine tables, and a
 current-state table kept up to date by idempotent upserts.
 
-The current-state table is written as numbered versions under one root, each committed
-by a rename.  A version holds, per order, its newest row and the set of distinct
+The current-state table holds, per order, its newest row and the set of distinct
 ``updated_at`` values seen, so merging a batch is a union and a grouped aggregate:
 replaying a batch, or splitting the feed into batches in any way, gives the same table.
 """
@@ -13,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardkiln.functions.text import normalise_status
+from boardkiln.functions.text import month_label, normalise_status
 from boardkiln.operators.orders import validate_feed
 from boardkiln.sources import storage
 from boardkiln.sources.tables import ORDER_COLUMNS, SERVICE_ORDERS, table_path
@@ -43,42 +42,75 @@ def _as_state(feed: DataFrame) -> DataFrame:
 
 
 class CurrentOrders:
-    """A current-state order table under ``root``, upserted batch by batch."""
+    """A current-state order table under ``root``, upserted batch by batch.
+
+    An order keeps its ``ordered_at`` in every version, so the table is kept by order month:
+
+      data/version=<n>/mon=<month>/   the months that upsert ``n`` changed
+      index/version=<n>/              which version holds each month, written last
+
+    A batch reads and writes its own months only; the index goes on pointing to the files of
+    all others.  Readers see the newest index, so they see an upsert whole or not at all.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
-        return sorted(int(n.split("=", 1)[1]) for n in storage.list_folders(self.spark, self.root)
-                      if n.startswith("version="))
+        return committed(self.spark, f"{self.root}/index", "version")
+
+    def months(self, version: int | None = None) -> dict[str, int]:
+        """The version that holds each month."""
+        done = self.versions()
+        if not done:
+            return {}
+        index = self.spark.read.schema("mon string, held int").parquet(f"{self.root}/index/version={done[-1] if version is None else version}")
+        return {r.mon: r.held for r in index.collect()}
+
+    def _state(self, held: dict[str, int]) -> DataFrame:
+        paths = [f"{self.root}/data/version={v}/mon={m}" for m, v in sorted(held.items())]
+        return self.spark.read.schema(_STATE).parquet(*paths) if paths else self.spark.createDataFrame([], _STATE)
 
-    def _state(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/version={version}")
+    def upsert(self, batch: DataFrame, version: int | None = None) -> int:
+        """Merge ``batch`` into the table; returns the version number.
 
-    def upsert(self, batch: DataFrame) -> int:
-        """Merge ``batch`` into the table as a new version; returns the version number."""
+        With a ``version``, such as a stream's batch number, a batch that was merged before is
+        left out, so it can be handed over again after a stop.
+        """
         done = self.versions()
-        incoming = _as_state(batch)
-        if done:
-            merged = self._state(done[-1]).unionByName(incoming).groupBy("order_id").agg(
+        number = version if version is not None else done[-1] + 1 if done else 0
+        if done and number <= done[-1]:
+            return number
+        held, incoming = self.months(), _as_state(batch)
+        month = F.coalesce(month_label(F.col("v.ordered_at")), F.lit("none"))
+        if held:
+            incoming = storage.stage(incoming.withColumn("mon", month), "order-batch")
+            touched = [r.mon for r in incoming.select("mon").distinct().collect()]  # calendar months
+            old = self._state({m: held[m] for m in touched if m in held})
+            incoming = old.unionByName(incoming.drop("mon")).groupBy("order_id").agg(
                 F.max_by(F.col("v"), F.col("v.updated_at")).alias("v"),
-                F.array_distinct(F.flatten(F.collect_list("vs"))).alias("vs"),
-            )
-        else:
-            merged = incoming
-        version = (done[-1] + 1) if done else 0
-        staging = f"{self.root}/_staging-{version}-{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
-        storage.commit_folder(self.spark, staging, f"{self.root}/version={version}")
-        return version
-
-    def read(self) -> DataFrame:
-        """The newest version as the current-orders table."""
-        done = self.versions()
-        if not done:
-            return self.spark.createDataFrame([], SERVICE_ORDERS + ", n_versions bigint")
-        s = self._state(done[-1])
+                F.array_distinct(F.flatten(F.collect_list("vs"))).alias("vs"))
+        data = f"{self.root}/data/version={number}"
+        if not storage.exists(self.spark, data):
+            staging = f"{self.root}/_staging-{number}-{uuid.uuid4().hex}"
+            # Rows of a month are brought together, so that it isn't spread over a file of every task.
+            incoming.withColumn("mon", month).hint("rebalance", "mon").write.partitionBy("mon").parquet(staging)
+            storage.commit_folder(self.spark, staging, data)
+        held |= {m: number for m in self.changed(number)}
+        staging = f"{self.root}/_staging-index-{number}-{uuid.uuid4().hex}"
+        self.spark.createDataFrame(sorted(held.items()), "mon string, held int").coalesce(1).write.parquet(staging)
+        storage.commit_folder(self.spark, staging, f"{self.root}/index/version={number}")
+        return number
+
+    def changed(self, version: int) -> list[str]:
+        """The months that a version wrote."""
+        return [n.split("=", 1)[1] for n in storage.list_folders(self.spark, f"{self.root}/data/version={version}") if n.startswith("mon=")]
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """The newest state as the current-orders table, of all ``months`` or those given."""
+        held = self.months()
+        s = self._state(held if months is None else {m: v for m, v in held.items() if m in months})
         cols = [F.col("order_id")] + [
             (normalise_status(F.col("v.status")) if c == "status" else F.col(f"v.{c}")).alias(c)
             for c in VALUE_COLUMNS
@@ -86,6 +118,14 @@ class CurrentOrders:
         return s.select(*cols, F.size("vs").cast("bigint").alias("n_versions"))
 
 
+_STATE = "order_id bigint, v struct<" + ", ".join(c.replace(" ", ":") for c in SERVICE_ORDERS.split(", ")[1:]) + ">, vs array<timestamp_ntz>"
+
+
+def committed(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers of the folders ``<name>=<number>`` under ``root``, which are moved there when complete."""
+    return sorted(int(n.split("=", 1)[1]) for n in storage.list_folders(spark, root) if n.startswith(f"{name}="))
+
+
 # -- jobs over a folder of tables -------------------------------------------------------
 
 def ingest_order_changes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,183 +1,95 @@
 """The order change feed as a stream: current-state table and monthly scorecard.
 
-The feed is aggregated per order by Spark's streaming state store: for each order the
-newest version by ``updated_at`` and the set of distinct ``updated_at`` values.  In
-update mode each micro-batch emits only the orders it changed, and these are appended
-to a change log partitioned by order month.  The current state is the last logged row
-of every order, whatever the load order or batch boundaries; the scorecard is restated
-after each batch for the months the batch touched only (an order's month never
-changes between versions), reading just those months of the log.  ``compact`` writes a
-snapshot of the current state, so that later reads skip the log batches it covers.
+Each micro-batch is merged into a :class:`~boardkiln.plans.feed.CurrentOrders` table under its
+batch number, so a batch that is handed over again after a stop changes nothing.  Full rows
+live in that table alone; the stream itself keeps no state.  The scorecard is restated after
+each batch for the months that the batch touched, reading just those months.
 """
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardkiln.functions.text import month_label, normalise_status
 from boardkiln.operators.metrics import DEFAULT_START, monthly_scorecard
 from boardkiln.operators.orders import counted_orders
-from boardkiln.sources import storage
-from boardkiln.sources.tables import ORDER_COLUMNS, SERVICE_ORDERS
+from boardkiln.plans.feed import CurrentOrders
+from boardkiln.sources.tables import SERVICE_ORDERS, read_table
 from boardkiln.streaming.versions import committed_batches, write_batch
 
-VALUE_COLUMNS = [c for c in ORDER_COLUMNS if c != "order_id"]
-CURRENT_COLUMNS = ORDER_COLUMNS + ["n_versions"]
+SCORECARD = "mon string, n_orders bigint, n_customers bigint, revenue bigint"
 
 
-def feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, source_dir: str, max_files: int = 1) -> DataFrame:
     """The feed files under ``source_dir`` as a stream, oldest file first."""
-    r = spark.readStream.schema(SERVICE_ORDERS).option("maxFilesPerTrigger", max_files)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    return r.parquet(source_dir)
-
-
-def order_state(feed: DataFrame) -> DataFrame:
-    """Per order: newest version and number of distinct versions seen so far."""
-    latest = F.max_by(F.struct(*[F.col(c) for c in VALUE_COLUMNS]), F.col("updated_at"))
-    return feed.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        latest.alias("v"), F.collect_set("updated_at").alias("vs")
-    )
-
-
-def _changed_rows(batch: DataFrame) -> DataFrame:
-    cols = [F.col("order_id")] + [
-        (normalise_status(F.col("v.status")) if c == "status" else F.col(f"v.{c}")).alias(c) for c in VALUE_COLUMNS
-    ]
-    return batch.select(*cols, F.size("vs").cast("bigint").alias("n_versions"),
-                        month_label(F.col("v.ordered_at")).alias("mon"))
-
-
-def _latest_rows(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("order_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c != "order_id"]), F.col("batch_id")).alias("r")
-    )
-    return latest.select("order_id", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS if c != "order_id"])
-
-
-def _log_rows(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame | None:
-    """Logged rows newer than the latest snapshot, plus that snapshot, as one table.
-
-    The snapshot ``base/upto=N`` holds every order's row as of batch N; only log batches
-    after N are read (partition pruning on ``batch_id``), and with ``months`` only those
-    month partitions.
-    """
-    log_root, base_root = f"{root}/changes", f"{root}/base"
-    if not committed_batches(spark, log_root):
-        return None
-    snaps = sorted(int(n.split("=", 1)[1]) for n in storage.list_folders(spark, base_root) if n.startswith("upto="))
-    log = spark.read.parquet(log_root)
-    if months is not None:
-        log = log.where(F.col("mon").isin(months))
-    if not snaps:
-        return log
-    upto = snaps[-1]
-    base = spark.read.parquet(f"{base_root}/upto={upto}")
-    if months is not None:
-        base = base.where(F.col("mon").isin(months))
-    return log.where(F.col("batch_id") > upto).unionByName(base.withColumn("batch_id", F.lit(upto)))
-
-
-def current_from_log(spark: SparkSession, root: str) -> DataFrame:
-    """The current-state table: each order's row from the latest batch that changed it."""
-    rows = _log_rows(spark, root)
-    if rows is None:
-        return spark.createDataFrame([], SERVICE_ORDERS + ", n_versions bigint")
-    return _latest_rows(rows)
-
-
-def _months_of_log(spark: SparkSession, root: str, months: list[str]) -> DataFrame:
-    """Current rows of the orders placed in ``months``, reading only those partitions."""
-    return _latest_rows(_log_rows(spark, root, months))
+    return spark.readStream.schema(SERVICE_ORDERS).option("maxFilesPerTrigger", max_files).option(
+        "recursiveFileLookup", "true").parquet(source_dir)
 
 
 class OrderStream:
-    """Runs the feed stream and keeps the change log (and optionally the scorecard).
-
-    With ``snapshot_every`` the state is snapshotted after every that many batches, so
-    reads never go back further than that many log batches.  A replayed batch finds its
-    snapshot already written.
-    """
+    """Runs the feed stream and keeps the current orders (and optionally the scorecard) under ``out_root``."""
 
-    def __init__(self, spark: SparkSession, out_root: str, scorecard: bool = False,
-                 start_date: str = DEFAULT_START, snapshot_every: int | None = None):
+    def __init__(self, spark: SparkSession, out_root: str, scorecard: bool = False, start_date: str = DEFAULT_START):
         self.spark = spark
-        self.snapshot_every = snapshot_every
         self.root = out_root.rstrip("/")
-        self.log_root = f"{self.root}/changes"
+        self.orders = CurrentOrders(spark, f"{self.root}/orders")
         self.card_root = f"{self.root}/scorecard"
         self.scorecard = scorecard
         self.start_date = start_date
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = _changed_rows(batch)
-        write_batch(rows, self.log_root, batch_id, ["mon"])
+        self.orders.upsert(batch, batch_id)
         if self.scorecard:
             self._restate(batch_id)
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            self.compact()
 
     def _restate(self, batch_id: int) -> None:
-        spark = self.spark
-        # Month labels of one batch: at most one per calendar month the feed spans.
-        touched = sorted(n.split("=", 1)[1] for n in storage.list_folders(spark, f"{self.log_root}/batch_id={batch_id}")
-                         if n.startswith("mon="))
-        fresh = monthly_scorecard(counted_orders(_months_of_log(spark, self.root, touched), self.start_date))
-        earlier = [b for b in committed_batches(spark, self.card_root) if b < batch_id]
+        touched = self.orders.changed(batch_id)
+        fresh = monthly_scorecard(counted_orders(self.orders.read(touched), self.start_date))
+        earlier = [b for b in committed_batches(self.spark, self.card_root) if b < batch_id]
         if earlier:
-            prev = spark.read.parquet(f"{self.card_root}/batch_id={earlier[-1]}")
-            fresh = prev.where(~F.col("mon").isin(touched)).unionByName(fresh)
-        write_batch(fresh.select("mon", "n_orders", "n_customers", "revenue"), self.card_root, batch_id)
+            previous = self.spark.read.schema(SCORECARD).parquet(f"{self.card_root}/batch_id={earlier[-1]}")
+            fresh = previous.where(~F.col("mon").isin(touched)).unionByName(fresh)
+        write_batch(fresh.coalesce(1), self.card_root, batch_id)
 
     def run(self, feed: DataFrame, checkpoint: str) -> None:
         """Process everything available now, then stop (restartable from ``checkpoint``)."""
-        q = (order_state(feed).writeStream.outputMode("update").foreachBatch(self._on_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        q.awaitTermination()
+        feed.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint).trigger(
+            availableNow=True).start().awaitTermination()
+
+    def replay(self, feed: DataFrame, batches: int = 3) -> None:
+        """Load a feed's history as it would have arrived: in ``batches`` of about equal size, by ``loaded_at``.
+
+        Each lands as files of its own and is then streamed from where the one before ended.
+        """
+        edges = feed.agg(F.percentile_approx("loaded_at", [i / batches for i in range(1, batches)])).first()[0] or [] if batches > 1 else []
+        for i, (low, high) in enumerate(zip([None, *edges], [*edges, None])):
+            # Rows without a time come first.
+            part = feed.where(F.coalesce(F.col("loaded_at") > F.lit(low), F.lit(low is None)) if low else F.lit(True)).where(
+                F.coalesce(F.col("loaded_at") <= F.lit(high), F.lit(low is None)) if high else F.lit(True))
+            part.write.parquet(f"{self.root}/landing/{i}")
+            self.run(feed_stream(self.spark, f"{self.root}/landing", max_files=1000), f"{self.root}/_checkpoint")
 
     def current(self) -> DataFrame:
-        return current_from_log(self.spark, self.root)
-
-    def compact(self) -> int | None:
-        """Snapshot the current state as of the last committed batch, so later reads skip
-        older log batches.  Returns the batch number of the snapshot."""
-        done = committed_batches(self.spark, self.log_root)
-        if not done:
-            return None
-        upto = done[-1]
-        final = f"{self.root}/base/upto={upto}"
-        if not storage.exists(self.spark, final):
-            rows = _latest_rows(_log_rows(self.spark, self.root).where(F.col("batch_id") <= upto))
-            staging = f"{self.root}/base/_staging-{upto}-{uuid.uuid4().hex}"
-            rows.withColumn("mon", month_label(F.col("ordered_at"))).write.partitionBy("mon").parquet(staging)
-            storage.commit_folder(self.spark, staging, final)
-        return upto
+        return self.orders.read()
 
     def latest_scorecard(self) -> DataFrame:
         done = committed_batches(self.spark, self.card_root)
-        if not done:
-            return self.spark.createDataFrame([], "mon string, n_orders bigint, n_customers bigint, revenue bigint")
-        return self.spark.read.parquet(f"{self.card_root}/batch_id={done[-1]}")
+        return self.spark.read.schema(SCORECARD).parquet(f"{self.card_root}/batch_id={done[-1]}") if done else \
+            self.spark.createDataFrame([], SCORECARD)
 
 
 # -- jobs over a folder of tables -------------------------------------------------------
 
-def stream_order_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+def _replayed(spark: SparkSession, root: str, scorecard: bool) -> OrderStream:
     from boardkiln.session import run_folder
 
-    out = run_folder(spark, "order-stream")
-    s = OrderStream(spark, out)
-    s.run(feed_stream(spark, root, "service_orders.parquet"), f"{out}/_checkpoint")
-    return s.current()
+    stream = OrderStream(spark, run_folder(spark, "order-stream"), scorecard)
+    stream.replay(read_table(spark, root, "service_orders"))
+    return stream
 
 
-def stream_monthly_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
-    from boardkiln.session import run_folder
+def stream_order_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    return _replayed(spark, root, scorecard=False).current()
 
-    out = run_folder(spark, "scorecard-stream")
-    s = OrderStream(spark, out, scorecard=True)
-    s.run(feed_stream(spark, root, "service_orders.parquet"), f"{out}/_checkpoint")
-    return s.latest_scorecard()
+
+def stream_monthly_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    return _replayed(spark, root, scorecard=True).latest_scorecard()

@@ -48,3 +48,18 @@ def test_upserts_are_idempotent_and_split_free(spark, data_root, scratch, pieces
     assert ok, msg
     table.upsert(batches[0])  # replaying a batch changes nothing
     assert same(table.read(), first)
+
+
+def test_a_batch_leaves_the_files_of_other_months_alone(spark, data_root, scratch):
+    feed = read_table(spark, os.path.join(data_root, "sf0.01"), "service_orders")
+    table = CurrentOrders(spark, scratch)
+    table.upsert(feed.where("loaded_at < timestamp_ntz'2024-06-01'"))
+    before = table.months()
+    later = feed.where("ordered_at >= timestamp_ntz'2024-05-01' and ordered_at < timestamp_ntz'2024-06-01'")
+    assert table.upsert(later) == 1
+    assert os.listdir(f"{scratch}/data/version=1").count("mon=2024-05") == 1
+    assert [n for n in os.listdir(f"{scratch}/data/version=1") if n.startswith("mon=")] == ["mon=2024-05"]
+    assert table.months() == before | {"2024-05": 1}
+    assert table.upsert(feed, version=1) == 1 and table.months() == before | {"2024-05": 1}  # merged before
+    table.upsert(feed)
+    assert same(table.read(), orders.current_orders(feed))

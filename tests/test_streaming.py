@@ -2,7 +2,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 import oracle
 from boardkiln.operators import metrics, orders
@@ -29,21 +28,17 @@ def test_order_streams_survive_restart(spark, data_root, scratch):
     root = os.path.join(data_root, "odd")
     landing = os.path.join(scratch, "landing")
     pieces = land(os.path.join(root, "service_orders.parquet"), landing, 5, "loaded_at")
-    up = SO.OrderStream(spark, os.path.join(scratch, "upsert"), snapshot_every=2)
+    up = SO.OrderStream(spark, os.path.join(scratch, "upsert"))
     card = SO.OrderStream(spark, os.path.join(scratch, "card"), scorecard=True)
     for i, (path, part) in enumerate(pieces):
         pq.write_table(part, path)
         if i in (1, 3, 4):  # stop after two pieces, restart from the checkpoint, go on
             up.run(SO.feed_stream(spark, landing), os.path.join(scratch, "ck-up"))
             card.run(SO.feed_stream(spark, landing), os.path.join(scratch, "ck-card"))
-        if i == 1:  # snapshot the state part-way; later reads combine it with newer batches
-            assert up.compact() is not None and card.compact() is not None
     ok, msg = oracle.compare(up.current(), root, orders.CURRENT_ORDERS_SQL)
     assert ok, msg
     ok, msg = oracle.compare(card.latest_scorecard(), root, metrics.MONTHLY_SCORECARD_SQL)
     assert ok, msg
-    snaps = [n for n in os.listdir(os.path.join(scratch, "upsert", "base")) if n.startswith("upto=")]
-    assert len(snaps) >= 2
     # replaying with nothing new changes nothing
     before = up.current().count()
     up.run(SO.feed_stream(spark, landing), os.path.join(scratch, "ck-up"))
@@ -90,8 +85,12 @@ def test_late_batch_with_older_files_is_published(spark, scratch):
     assert pages == {"new": "20260102-000000", "old": "20260102-000001"}
 
 
-@pytest.mark.parametrize("job", [SO.stream_order_upsert_job])
-def test_single_file_stream_job(spark, data_root, job):
-    root = os.path.join(data_root, "sf0.01")
-    ok, msg = oracle.compare(job(spark, root), root, orders.CURRENT_ORDERS_SQL)
-    assert ok, msg
+def test_history_is_replayed_in_order_of_loading(spark, data_root, scratch):
+    root = os.path.join(data_root, "odd")
+    stream = SO.OrderStream(spark, scratch, scorecard=True)
+    stream.replay(read_table(spark, root, "service_orders"), batches=4)
+    ends = [spark.read.parquet(f"{scratch}/landing/{i}").selectExpr("min(loaded_at)", "max(loaded_at)").first() for i in range(4)]
+    assert len(stream.orders.versions()) == 4 and all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+    for got, sql in ((stream.current(), orders.CURRENT_ORDERS_SQL), (stream.latest_scorecard(), metrics.MONTHLY_SCORECARD_SQL)):
+        ok, message = oracle.compare(got, root, sql)
+        assert ok, message
