@@ -1,7 +1,7 @@
 """Credentials in texts: fixed patterns, and strings that are built like those.
 
-What the patterns find in a sample of the texts is taken as labelled credentials, and an
-automaton is inferred for each kind.  One more learns what other long strings look like.
+What the patterns find in all texts is taken as labelled credentials, and an automaton is
+inferred for each kind from a sample of its strings.  One more learns what other long strings look like.
 Every long string is then scored: it counts as a credential if some kind's format explains
 it as well as it does the kind's own examples, and far better than the ordinary one.
 """
@@ -31,11 +31,11 @@ ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_ke
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(rb"[0-9a-f]{16,}")
 
-#: Texts that credentials and ordinary strings are learned from, and strings of each kind of credential.
-SAMPLE_TEXTS = 20_000
+#: Strings that each kind of credential is learned from.
 SAMPLE_STRINGS = 400
-#: Ordinary strings are more varied, so ten times as many are taken.
+#: Ordinary strings are in every text and more varied, so ten times as many are taken, from this many texts.
 ORDINARY = 10
+ORDINARY_TEXTS = 20_000
 #: A string must be this much likelier (natural logarithm) as a credential: ordinary ones are far more frequent.
 MARGIN = 16.0
 
@@ -80,8 +80,8 @@ class Formats(NamedTuple):
         return found
 
 
-def _strings(texts: pa.Array) -> list[list[dict]]:
-    """For each text its credentials by kind, and its other long strings as kind -1."""
+def _strings(texts: pa.Array, ordinary: list[bool]) -> list[list[dict]]:
+    """For each text its credentials by kind and, where ``ordinary`` says so, its other long strings as kind -1."""
     found, at = _long_strings(texts)
     out = []
     for i, own in enumerate(np.split(at, np.searchsorted(at, found.first[1:-1]))):
@@ -91,22 +91,27 @@ def _strings(texts: pa.Array) -> list[list[dict]]:
         spans = base_spans(text, long)
         values = [(kind, re.split(rb"""[:=]\x20*["']?""", text[a:b], maxsplit=1)[1] if kind == 0 else text[a:b])
                   for a, kind, b in spans]
-        values += [(-1, text[a:b]) for a, b in long if not any(a < y and x < b for x, _, y in spans)]
+        if ordinary[i]:
+            values += [(-1, text[a:b]) for a, b in long if not any(a < y and x < b for x, _, y in spans)]
         out.append([{"kind": k, "value": v.decode()} for k, v in dict.fromkeys(values)])
     return out
 
 
-def learn(documents: DataFrame, texts: int = SAMPLE_TEXTS, strings: int = SAMPLE_STRINGS) -> Formats:
-    """Formats inferred from the ``texts`` distinct texts with the smallest hashes."""
+def learn(documents: DataFrame, texts: int = ORDINARY_TEXTS, strings: int = SAMPLE_STRINGS) -> Formats:
+    """Formats inferred from the credentials of all documents, and from the ordinary strings of the ``texts`` distinct
+    texts with the smallest hashes.  Of each kind the strings with the smallest hashes are taken."""
 
     @F.arrow_udf("array<struct<kind:int,value:string>>")
-    def candidates(column: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("kind", pa.int32()), ("value", pa.string())]))
-        return pa.array([row for part in w.pieces(column) for row in _strings(part)], kind)
+    def candidates(column: pa.Array, ordinary: pa.Array) -> pa.Array:
+        kind, rows, at = pa.list_(pa.struct([("kind", pa.int32()), ("value", pa.string())])), [], 0
+        for part in w.pieces(column):
+            rows += _strings(part, ordinary.slice(at, len(part)).to_pylist())
+            at += len(part)
+        return pa.array(rows, kind)
 
     key = F.xxhash64("text")
     last = documents.select(key.alias("key")).distinct().orderBy("key").limit(texts).agg(F.max("key")).first()[0]
-    found = documents.where(key <= F.lit(last)).select(F.explode(candidates("text")).alias("s")).select("s.*").distinct()
+    found = documents.select(F.explode(candidates("text", key <= F.lit(last))).alias("s")).select("s.*").distinct()
     chosen = {}
     if last is not None:
         found = stage(found, "secret-examples")

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from boardkiln.llm.secrets import redact, scan
+from boardkiln.llm.secrets import learn, redact, scan
 
 ASSIGN = re.compile(r"""(?ia:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -47,3 +47,11 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert [r.secrets for r in scan(docs).collect()] == [[]]
     assert scan(docs.limit(0)).count() == 0
+
+
+def test_a_kind_in_few_texts_is_learned_from_all_of_them(spark):
+    rng = random.Random(5)
+    key = lambda: "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16))
+    rows = [(f"{i} plain words and another-longish-word {key() if i % 20 == 0 else ''}",) for i in range(800)]
+    formats = learn(spark.createDataFrame(rows, "text string"), texts=30)
+    assert len(formats.credentials) == 1 and formats.ordinary is not None
