@@ -26,7 +26,8 @@ MARKUP = re.compile(
     r"|<(?P<dead>script|style|noscript|template|title|svg|math|iframe|object|select|textarea|button)\b[^>]*+>.*?(?:</(?P=dead)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<more>(?>[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>", re.I | re.S)
-NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+#: An attribute with its value; a quoted value is taken whole, so what looks like an attribute in it is none.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 
 #: Tags that can hold an article or set something apart from it.
 CONTAINERS = set("body main article section div aside nav header footer form ul ol dl table figure details dialog menu".split())
@@ -123,7 +124,7 @@ def blocks(html: str) -> Iterator[Block]:
                 while stack.pop().tag != tag:
                     pass
             continue
-        names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(m["more"])}
+        names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m["more"]) if k.lower() in ("class", "id", "role")}
         words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
         parent = stack[-1] if stack else None
         inside = any(c.tag in ("article", "main") for c in stack)

@@ -51,3 +51,11 @@ def test_heading_and_lead_around_a_long_section():
 def test_odd_markup_takes_linear_time():
     for html in ("<a " * 20_000, '<a "' * 5_000, "<div>" * 3_000 + "x", "<!--" * 20_000, "<script>" * 20_000, "&" * 100_000):
         list(blocks(html))
+
+
+def test_only_real_class_id_and_role_attributes_name_a_container():
+    kept = ["<div data-id='ad 7'>", "<div data-role=banner>", "<div title='x class=ad'>", '<div data-x="1" aria-label="id = menu">', "<div x=class>"]
+    for tag in kept:
+        assert [b.text for b in blocks(f"<body><article><p>One</p></article>{tag}<p>Two</p></div></body>")] == ["One", "Two"], tag
+    for tag in ("<div hidden\nclass = 'ad'>", "<div data-id=1 ID=menu>", '<div title="a > b"role="banner">'):
+        assert [b.text for b in blocks(f"<body><article><p>One</p></article>{tag}<p>Two</p></div></body>")] == ["One"], tag
