@@ -32,6 +32,8 @@ from boardkiln.llm.tables import read, stage
 
 #: Words that are shared with all tasks; the table takes about 60 bytes for each.
 FREQUENT = 400_000
+#: Documents that these words are chosen from.
+FREQUENT_TEXTS = 50_000
 #: Characters of a shared word at most, with the spaces before it.  Texts without spaces are single words of any length.
 SHARED = 48
 MARK = "▁"  # stands for a space in the pieces
@@ -220,10 +222,16 @@ def open_places(word: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
     return np.flatnonzero((word & 0xC0) != 0x80)[np.array(chosen, int)]
 
 
-def frequent_words(documents: DataFrame, most: int = FREQUENT) -> DataFrame:
-    """The ``most`` most frequent words of up to :data:`SHARED` characters, less those tied with the first one left out."""
+def frequent_words(documents: DataFrame, most: int = FREQUENT, texts: int = FREQUENT_TEXTS) -> DataFrame:
+    """The ``most`` most frequent words of up to :data:`SHARED` characters in about ``texts`` documents, less those tied with the first one left out.
+
+    Which words are shared changes the work, not the ids, so a part of the documents is enough to choose them.
+    """
+    part = documents.where("text != ''").select("text")
+    share = texts / max(part.count(), 1)
     word = F.explode(F.split(F.concat(F.lit(" "), F.translate("text", MARK, " ")), "(?<=[^ ])(?= )"))
-    counts = documents.where("text != ''").select(word.alias("word")).where(F.length("word") <= SHARED).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    chosen = part if share >= 1 else part.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    counts = chosen.select(word.alias("word")).where(F.length("word") <= SHARED).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     counts = stage(counts.where("n > 1 and trim(word) != ''"), "word-counts")  # spaces alone would join the next word
     least, total = 2, 0  # how many words share a count: few rows, since large counts are rare
     for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
