@@ -55,14 +55,12 @@ def identity_groups(members: DataFrame) -> DataFrame:
     while True:
         by_key = stage(keys.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl")), "key-labels")
         via_keys = keys.join(by_key, "key").groupBy("member_id").agg(F.min("kl").alias("kl"))
-        step = stage(labels.join(via_keys, "member_id", "left").select(
-            "member_id", F.col("label").alias("old"), F.least("label", "kl").alias("label")), "member-labels")
-        # Pointer jump: every account adopts its label's own label.
-        of_label = step.select(F.col("member_id").alias("label"), F.col("label").alias("label2"))
-        jump = stage(step.join(of_label, "label", "left").select(
-            "member_id", "old", F.least("label", "label2").alias("label")), "member-labels")
-        labels = jump.select("member_id", "label")
-        if jump.where(F.col("label") != F.col("old")).isEmpty():
+        # Pointer jump: every account also looks at its label's own label.
+        of_label = labels.select(F.col("member_id").alias("label"), F.col("label").alias("further"))
+        step = stage(labels.join(of_label, "label", "left").join(via_keys, "member_id", "left").select(
+            "member_id", F.col("label").alias("old"), F.least("label", "further", "kl").alias("label")), "member-labels")
+        labels = step.select("member_id", "label")
+        if step.where(F.col("label") != F.col("old")).isEmpty():
             break
     sizes = stage(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes")
     return labels.join(sizes, "label").select("member_id", F.col("label").alias("group_id"), "group_size")
