@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding with a lattice of pieces built by joins.
 
-No piece holds a space after another character, so a text can be cut before every run of
-spaces and each part, a word with the spaces before it, is encoded on its own.  Words are
-strung together to units of some hundred characters.  Every substring of a word up to the
+A text can be cut wherever no piece spans the place, such as before spaces and between letters
+and punctuation.  Each part, called a word here, is encoded on its own.  Words are
+strung together to units of some hundred characters, with a character between them that no piece holds.  Every substring of a word up to the
 length of the longest piece is looked up with an equi-join; the pieces found are the edges
 of the lattice, and a fold over the edges of a unit decides where it is cut:
 
@@ -34,9 +34,10 @@ from boardkiln.llm.tables import read, stage
 FREQUENT = 400_000
 #: Documents that these words are chosen from.
 FREQUENT_TEXTS = 50_000
-#: Characters of a shared word at most, with the spaces before it.  Texts without spaces are single words of any length.
+#: Bytes of a shared word at most, with the spaces before it.  Texts without spaces can be single words of any length.
 SHARED = 48
 MARK = "▁"  # stands for a space in the pieces
+BREAK = "\x01"  # stands between the words of a unit; no piece holds it
 #: Characters of a unit, unless a word is longer and pieces span all places in it; also how far one row of the lattice reaches.
 UNIT = 256
 #: Bytes of texts that Spark hands to a Python worker at a time, unless a single text is longer.
@@ -79,6 +80,7 @@ def _edges(units: DataFrame, keys: list[str], vocabulary: Vocabulary) -> DataFra
     starts = parts.select(*keys, "from", "part", F.explode_outer(F.expr(f"sequence(1, least({UNIT}, length(part)))")).alias("a"))
     # A piece ends before the next space, other than those it begins with.
     near = starts.select(*keys, (F.col("from") + F.col("a") - 1).alias("start"), F.expr(f"substring(part, a, {longest})").alias("near"))
+    near = near.withColumn("near", F.substring_index("near", BREAK, 1))
     spaces = F.length("near") - F.length(F.ltrim("near"))
     stop = F.expr("locate(' ', near, spaces + 1)")
     size = F.when(stop > 0, stop - 1).otherwise(F.length("near"))
@@ -118,7 +120,7 @@ def _viterbi(edges: str) -> str:
 
 
 def cut_units(units: DataFrame, keys: list[str], vocabulary: Vocabulary, path: str = "merges") -> DataFrame:
-    """``keys, unit, cuts`` for every row of ``keys, unit``; ``keys`` tell rows apart, units begin with a space."""
+    """``keys, unit, cuts`` for every row of ``keys, unit``; ``keys`` tell rows apart."""
     edges = _edges(units, keys, vocabulary)
     if path == "merges":
         edge = F.shiftleft("rank", 38) + F.shiftleft(F.col("start").cast("bigint"), 6) + F.col("size")
@@ -140,23 +142,38 @@ def cut_units(units: DataFrame, keys: list[str], vocabulary: Vocabulary, path: s
 
 # -- words of a batch of texts ------------------------------------------------------------
 
-def _words(texts: pa.Array) -> w.Words:
-    """Parts of ``" " + text`` that begin with a run of spaces; an empty text has none."""
+def _bonds(vocabulary: Vocabulary) -> np.ndarray:
+    """For each two bytes whether they stand side by side in a piece or a character, at 256 times the first plus the second."""
+    bonds = np.zeros((256, 256), bool)
+    bonds[:, 0x80:0xC0] = True
+    for piece in filter(None, vocabulary.pieces):
+        letters = np.frombuffer(piece.encode(), np.uint8)
+        bonds[letters[:-1], letters[1:]] = True
+    return bonds.ravel()
+
+
+def _words(texts: pa.Array, bonds: np.ndarray) -> w.Words:
+    """The words of ``" " + text``; an empty text has none."""
     texts = pc.replace_substring(texts.fill_null(""), MARK, " ")
     texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
     data, offsets = w.text_bytes(texts)
-    starts = _word_starts(data, offsets)
+    starts = _word_starts(data, offsets, bonds)
     ends = np.append(starts[1:], len(data))[:len(starts)]
     return w.Words(data, offsets, np.searchsorted(starts, offsets), starts, ends, w.hashes(data + np.uint8(1), starts, ends))
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    space = np.concatenate([[False], data == 0x20])
-    starts = space[1:] & ~space[:-1]
+def _word_starts(data: np.ndarray, offsets: np.ndarray, bonds: np.ndarray) -> np.ndarray:
+    starts = np.zeros(len(data), bool)
+    starts[1:] = ~bonds[data[:-1].astype(np.uint16) << 8 | data[1:]]
     starts[offsets[:-1][np.diff(offsets) > 0]] = True
     return np.flatnonzero(starts)
 
 
+def _strings(letters: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """One string up to each of ``ends`` but the first, which is 0."""
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(letters))
+
+
 class Lookup(NamedTuple):
     """Ids of words by the words' 64-bit hashes, sorted."""
 
@@ -182,7 +199,7 @@ def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def _ids(units: pa.Array, cuts: pa.Array, pieces: Lookup, vocabulary: Vocabulary) -> Lookup:
+def _ids(units: pa.Array, cuts: pa.Array, pieces: Lookup, vocabulary: Vocabulary, bonds: np.ndarray) -> Lookup:
     """The ids of all words of the units, which are cut into pieces at ``cuts``."""
     data, offsets = w.text_bytes(units)
     marks, places = w.text_bytes(cuts.cast(pa.string()))
@@ -197,7 +214,7 @@ def _ids(units: pa.Array, cuts: pa.Array, pieces: Lookup, vocabulary: Vocabulary
     if bytewise:
         other = np.repeat(at < 0, sizes)
         ids[other] = np.array(vocabulary.bytes, np.int32)[data[_runs(starts[at < 0], sizes[at < 0])]]
-    words = _word_starts(data, offsets)
+    words = _word_starts(data, offsets, bonds)
     first = np.append(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, words)], len(ids))
     return Lookup.of(w.hashes(data + np.uint8(1), words, np.append(words[1:], len(data))[:len(words)]), first, ids)
 
@@ -222,17 +239,31 @@ def open_places(word: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
     return np.flatnonzero((word & 0xC0) != 0x80)[np.array(chosen, int)]
 
 
-def frequent_words(documents: DataFrame, most: int = FREQUENT, texts: int = FREQUENT_TEXTS) -> DataFrame:
-    """The ``most`` most frequent words of up to :data:`SHARED` characters in about ``texts`` documents, less those tied with the first one left out.
+def _counted(bonds: np.ndarray) -> Callable:
+    """``word, n``: how often each word of up to :data:`SHARED` bytes stands in a stretch of the texts."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in w.steps(b, "text")):
+            found = _words(batch.column("text"), bonds)
+            _, at, n = np.unique(found.hashes, return_index=True, return_counts=True)
+            sizes = found.ends[at] - found.starts[at]
+            at, n, sizes = at[sizes <= SHARED], n[sizes <= SHARED], sizes[sizes <= SHARED]
+            words = _strings(found.data[_runs(found.starts[at], sizes)], np.concatenate([[0], np.cumsum(sizes)]))
+            yield pa.RecordBatch.from_arrays([words, pa.array(n, pa.int64())], ["word", "n"])
+
+    return rows
+
+
+def frequent_words(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, texts: int = FREQUENT_TEXTS) -> DataFrame:
+    """The ``most`` most frequent words of up to :data:`SHARED` bytes in about ``texts`` documents, less those tied with the first one left out.
 
     Which words are shared changes the work, not the ids, so a part of the documents is enough to choose them.
     """
     part = documents.where("text != ''").select("text")
     share = texts / max(part.count(), 1)
-    word = F.explode(F.split(F.concat(F.lit(" "), F.translate("text", MARK, " ")), "(?<=[^ ])(?= )"))
     chosen = part if share >= 1 else part.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    counts = chosen.select(word.alias("word")).where(F.length("word") <= SHARED).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    counts = stage(counts.where("n > 1 and trim(word) != ''"), "word-counts")  # spaces alone would join the next word
+    counts = chosen.mapInArrow(_counted(_bonds(vocabulary)), "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stage(counts.where("n > 1"), "word-counts")
     least, total = 2, 0  # how many words share a count: few rows, since large counts are rare
     for row in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
         total += row.words
@@ -253,14 +284,15 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
     data, offsets = w.text_bytes(pa.array([vocabulary.pieces[i] for i in known_pieces]))
     pieces = Lookup.of(w.hashes(data + np.uint8(1), offsets[:-1], offsets[1:]), np.arange(len(known_pieces) + 1),
                        np.array(known_pieces, np.int32))
+    bonds = _bonds(vocabulary)
     # Each unit becomes thousands of rows, so partitions aren't to be merged because the units are small.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64("word"), F.lit(most // 25 + 1)).alias("bucket")
-    frequent = frequent_words(documents, most).groupBy(bucket).agg(F.concat_ws("", F.collect_list("word")).alias("unit"))
+    frequent = frequent_words(documents, vocabulary, most).groupBy(bucket).agg(F.concat_ws(BREAK, F.collect_list("word")).alias("unit"))
     frequent = cut_units(stage(frequent, "frequent-words").repartition(tasks, "bucket"), ["bucket"], vocabulary, path).select("unit", "cuts").toArrow()
     units, cuts = (pa.concat_arrays(frequent.column(c).chunks or [pa.array([], t)])
                    for c, t in (("unit", pa.string()), ("cuts", pa.binary())))
-    known = _ids(units, cuts, pieces, vocabulary)
+    known = _ids(units, cuts, pieces, vocabulary, bonds)
     neighbours = _neighbours(vocabulary)
 
     @F.arrow_udf("array<string>")
@@ -268,14 +300,16 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
         """The words that aren't among the frequent ones, each once for a text, as units that make them up in order."""
         parts = []
         for part in w.pieces(texts, 1 << 20):
-            found = _words(part)
+            found = _words(part, bonds)
             rare = np.flatnonzero(known.find(found.hashes) < 0)
             text = np.searchsorted(found.first, rare, "right") - 1
             _, once = np.unique(w.mix(found.hashes[rare]) + text.astype(np.uint64), return_index=True)
             once.sort()
             rare, text = rare[once], text[once]
-            sizes = found.ends[rare] - found.starts[rare]
-            letters, ends = found.data[_runs(found.starts[rare], sizes)], np.concatenate([[0], np.cumsum(sizes)])
+            sizes = found.ends[rare] - found.starts[rare] + 1  # with the break before each word
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            letters = np.full(ends[-1], ord(BREAK), np.uint8)
+            letters[_runs(ends[:-1] + 1, sizes - 1)] = found.data[_runs(found.starts[rare], sizes - 1)]
             # A unit begins with each text, and wherever another stretch of letters begins.
             new = np.flatnonzero(np.diff(text * (len(letters) + 1) + ends[:-1] // UNIT, prepend=-1))
             begins, text = ends[new], text[new]
@@ -283,17 +317,16 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
                 more = ends[k] + open_places(letters[ends[k]:ends[k + 1]], neighbours)
                 at = np.searchsorted(begins, more)
                 begins, text = np.insert(begins, at, more), np.insert(text, at, text[at - 1])
-            strings = pa.StringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(letters)).astype(np.int32)),
-                                                  pa.py_buffer(letters))
-            parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32()), strings))
+            parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32()),
+                                                  _strings(letters, np.append(begins, len(letters)))))
         return pa.concat_arrays(parts)
 
     @F.arrow_udf("array<int>")
     def assemble(texts: pa.Array, units: pa.Array, cuts: pa.Array) -> pa.Array:
         parts, at = [], 0
         for part in w.pieces(texts, 1 << 20):
-            found = _words(part)
-            rare = _ids(units.slice(at, len(part)).flatten(), cuts.slice(at, len(part)).flatten(), pieces, vocabulary)
+            found = _words(part, bonds)
+            rare = _ids(units.slice(at, len(part)).flatten(), cuts.slice(at, len(part)).flatten(), pieces, vocabulary, bonds)
             common, other = known.find(found.hashes), rare.find(found.hashes)
             if (np.maximum(common, other) < 0).any():
                 raise RuntimeError("a word was not encoded")
@@ -308,9 +341,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
 
     # Rows are told apart by id and text, so copies of a text don't meet in one task.
     key = F.xxhash64(*[F.col(c) for c in documents.columns if c in ("doc_id", "text")])
-    rare = documents.select(key.alias("_key"), others("text").alias("units")).dropDuplicates(["_key"])
+    rare = documents.select(key.alias("_key"), others("text").alias("units"))
     rare = stage(rare.select("_key", F.posexplode("units").alias("no", "unit")), "rare-words")
-    lists = cut_units(rare.repartition(tasks, "_key", "no"), ["_key", "no"], vocabulary, path).groupBy("_key").agg(
+    # Repeated rows have the same units; one of each is enough.
+    rare = rare.repartition(tasks, "_key", "no").dropDuplicates(["_key", "no"])
+    lists = cut_units(rare, ["_key", "no"], vocabulary, path).groupBy("_key").agg(
         F.array_sort(F.collect_list(F.struct("no", "unit", "cuts"))).alias("u"))
     # A word can go on in the next unit, so those of a text are joined again; the mark at the end of each is the first of the next.
     lists = lists.select("_key", F.expr("""array(named_struct('unit', array_join(u.unit, ''), 'cuts', cast(concat(

@@ -15,7 +15,7 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 def test_same_ids_as_the_library(spark, frequent):
     rng = random.Random(5)
     bits = ["the", "The", "ing", "er", " ", "  ", "é", "ß", "\n", "\t", "日本語", "🙂", "x", "1", "99", "...", "==", "\x00", "ver",
-            " and", " of", "internationalization", "​"]
+            " and", " of", "internationalization", "\x01", "end.\nNew", "a,b", "​"]
     texts = ["".join(rng.choices(bits, k=rng.choice([1, 5, 60]))) for _ in range(300)]
     texts += ["", None, " ", "a" * 3000, "日" * 700, "   lead and trail   ", "same", "same", "=" * 77]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as word", "2 as piece")
@@ -56,8 +56,8 @@ def test_long_texts_without_spaces(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices(letters, k=4000)) for letters in ("日本語中文字漢的一是不了人我在有他这", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/")]
     docs = spark.createDataFrame([(i, f"{t} and {t} end") for i, t in enumerate(texts * 2)], "doc_id long, text string")
-    assert 0 < max(len(r.word) for r in frequent_words(docs).collect()) <= SHARED
     vocabulary, model = Vocabulary.load(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    assert 0 < max(len(r.word.encode()) for r in frequent_words(docs, vocabulary).collect()) <= SHARED
     for t in texts:
         word = t.encode()
         places = open_places(np.frombuffer(word, np.uint8), _neighbours(vocabulary))
