@@ -295,38 +295,40 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
     known = _ids(units, cuts, pieces, vocabulary, bonds)
     neighbours = _neighbours(vocabulary)
 
+    def rare_units(found: w.Words) -> pa.ListArray:
+        """The words that aren't among the frequent ones, each once for a text, as units that make them up in order."""
+        rare = np.flatnonzero(known.find(found.hashes) < 0)
+        text = np.searchsorted(found.first, rare, "right") - 1
+        _, once = np.unique(w.mix(found.hashes[rare]) + text.astype(np.uint64), return_index=True)
+        once.sort()
+        rare, text = rare[once], text[once]
+        sizes = found.ends[rare] - found.starts[rare] + 1  # with the break before each word
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        letters = np.full(ends[-1], ord(BREAK), np.uint8)
+        letters[_runs(ends[:-1] + 1, sizes - 1)] = found.data[_runs(found.starts[rare], sizes - 1)]
+        # A unit begins with each text, and wherever another stretch of letters begins.
+        new = np.flatnonzero(np.diff(text * (len(letters) + 1) + ends[:-1] // UNIT, prepend=-1))
+        begins, text = ends[new], text[new]
+        for k in np.flatnonzero(sizes > 2 * UNIT):
+            more = ends[k] + open_places(letters[ends[k]:ends[k + 1]], neighbours)
+            at = np.searchsorted(begins, more)
+            begins, text = np.insert(begins, at, more), np.insert(text, at, text[at - 1])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(found.first))), pa.int32()),
+                                        _strings(letters, np.append(begins, len(letters))))
+
     @F.arrow_udf("array<string>")
     def others(texts: pa.Array) -> pa.Array:
-        """The words that aren't among the frequent ones, each once for a text, as units that make them up in order."""
-        parts = []
-        for part in w.pieces(texts, 1 << 20):
-            found = _words(part, bonds)
-            rare = np.flatnonzero(known.find(found.hashes) < 0)
-            text = np.searchsorted(found.first, rare, "right") - 1
-            _, once = np.unique(w.mix(found.hashes[rare]) + text.astype(np.uint64), return_index=True)
-            once.sort()
-            rare, text = rare[once], text[once]
-            sizes = found.ends[rare] - found.starts[rare] + 1  # with the break before each word
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            letters = np.full(ends[-1], ord(BREAK), np.uint8)
-            letters[_runs(ends[:-1] + 1, sizes - 1)] = found.data[_runs(found.starts[rare], sizes - 1)]
-            # A unit begins with each text, and wherever another stretch of letters begins.
-            new = np.flatnonzero(np.diff(text * (len(letters) + 1) + ends[:-1] // UNIT, prepend=-1))
-            begins, text = ends[new], text[new]
-            for k in np.flatnonzero(sizes > 2 * UNIT):
-                more = ends[k] + open_places(letters[ends[k]:ends[k + 1]], neighbours)
-                at = np.searchsorted(begins, more)
-                begins, text = np.insert(begins, at, more), np.insert(text, at, text[at - 1])
-            parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32()),
-                                                  _strings(letters, np.append(begins, len(letters)))))
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays([rare_units(_words(part, bonds)) for part in w.pieces(texts, 1 << 20)])
 
     @F.arrow_udf("array<int>")
-    def assemble(texts: pa.Array, units: pa.Array, cuts: pa.Array) -> pa.Array:
+    def assemble(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         parts, at = [], 0
         for part in w.pieces(texts, 1 << 20):
             found = _words(part, bonds)
-            rare = _ids(units.slice(at, len(part)).flatten(), cuts.slice(at, len(part)).flatten(), pieces, vocabulary, bonds)
+            # A word can go on in the next unit, so those of a text are joined again.
+            units = pc.binary_join(rare_units(found), "")
+            some = pc.not_equal(units, "")
+            rare = _ids(units.filter(some), cuts.slice(at, len(part)).filter(some), pieces, vocabulary, bonds)
             common, other = known.find(found.hashes), rare.find(found.hashes)
             if (np.maximum(common, other) < 0).any():
                 raise RuntimeError("a word was not encoded")
@@ -341,18 +343,17 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
 
     # Rows are told apart by id and text, so copies of a text don't meet in one task.
     key = F.xxhash64(*[F.col(c) for c in documents.columns if c in ("doc_id", "text")])
-    rare = documents.select(key.alias("_key"), others("text").alias("units"))
-    rare = stage(rare.select("_key", F.posexplode("units").alias("no", "unit")), "rare-words")
-    # Repeated rows have the same units; one of each is enough.
+    rare = documents.select(key.alias("_key"), others("text").alias("units")).select("_key", F.posexplode("units").alias("no", "unit"))
+    # Both uses of the units filter these, so that they share one shuffle.  Repeated rows have the same units; one of each is enough.
+    rare = stage(rare, "rare-words").where("_key is not null and no is not null")
     rare = rare.repartition(tasks, "_key", "no").dropDuplicates(["_key", "no"])
-    lists = cut_units(rare, ["_key", "no"], vocabulary, path).groupBy("_key").agg(
-        F.array_sort(F.collect_list(F.struct("no", "unit", "cuts"))).alias("u"))
-    # A word can go on in the next unit, so those of a text are joined again; the mark at the end of each is the first of the next.
-    lists = lists.select("_key", F.expr("""array(named_struct('unit', array_join(u.unit, ''), 'cuts', cast(concat(
-        array_join(transform(u, x -> substring(cast(x.cuts as string), 1, length(x.unit))), ''), '1') as binary)))""").alias("_rare"))
-    none = F.array().cast("array<struct<unit:string,cuts:binary>>")
-    joined = documents.withColumn("_key", key).join(lists, "_key", "left").withColumn("_rare", F.coalesce("_rare", none))
-    return joined.withColumn("ids", assemble("text", F.col("_rare.unit"), F.col("_rare.cuts"))).drop("_key", "_rare")
+    # Only the cuts move on, since the units can be told from the text.  The mark at the end of each unit is the first of the next.
+    cuts = cut_units(rare, ["_key", "no"], vocabulary, path).select(
+        "_key", "no", F.expr("substring(cast(cuts as string), 1, length(unit))").alias("cuts"))
+    lists = cuts.groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("no", "cuts"))).alias("u")).select(
+        "_key", F.concat(F.array_join("u.cuts", ""), F.lit("1")).alias("_cuts"))
+    joined = documents.withColumn("_key", key).join(lists, "_key", "left")
+    return joined.withColumn("ids", assemble("text", "_cuts")).drop("_key", "_cuts")
 
 
 def decoder(vocabulary: Vocabulary) -> Callable[[Column | str], Column]:
