@@ -295,9 +295,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
     known = _ids(units, cuts, pieces, vocabulary, bonds)
     neighbours = _neighbours(vocabulary)
 
-    def rare_units(found: w.Words) -> pa.ListArray:
-        """The words that aren't among the frequent ones, each once for a text, as units that make them up in order."""
-        rare = np.flatnonzero(known.find(found.hashes) < 0)
+    def rare_units(found: w.Words, common: np.ndarray) -> pa.ListArray:
+        """The words that have no place among the frequent ones, each once for a text, as units that make them up in order."""
+        rare = np.flatnonzero(common < 0)
         text = np.searchsorted(found.first, rare, "right") - 1
         _, once = np.unique(w.mix(found.hashes[rare]) + text.astype(np.uint64), return_index=True)
         once.sort()
@@ -318,18 +318,20 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
 
     @F.arrow_udf("array<string>")
     def others(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([rare_units(_words(part, bonds)) for part in w.pieces(texts, 1 << 20)])
+        words = (_words(part, bonds) for part in w.pieces(texts, 1 << 20))
+        return pa.concat_arrays([rare_units(found, known.find(found.hashes)) for found in words])
 
     @F.arrow_udf("array<int>")
     def assemble(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         parts, at = [], 0
         for part in w.pieces(texts, 1 << 20):
             found = _words(part, bonds)
+            common = known.find(found.hashes)
             # A word can go on in the next unit, so those of a text are joined again.
-            units = pc.binary_join(rare_units(found), "")
+            units = pc.binary_join(rare_units(found, common), "")
             some = pc.not_equal(units, "")
             rare = _ids(units.filter(some), cuts.slice(at, len(part)).filter(some), pieces, vocabulary, bonds)
-            common, other = known.find(found.hashes), rare.find(found.hashes)
+            other = rare.find(found.hashes)
             if (np.maximum(common, other) < 0).any():
                 raise RuntimeError("a word was not encoded")
             ids = np.concatenate([known.ids, rare.ids])
