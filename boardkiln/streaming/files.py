@@ -18,7 +18,7 @@ from boardkiln.operators.merge import board_parts
 from boardkiln.plans.build import STATUS_COLUMNS, build, build_table
 from boardkiln.sources.csvfiles import body, decode_files, file_facts
 from boardkiln.sources import storage
-from boardkiln.sources.tables import CSV_FILES, read_table
+from boardkiln.sources.tables import CSV_FILES, read_table, table_path
 from boardkiln.streaming.versions import batch_dir, committed_batches, write_batch
 
 
@@ -138,11 +138,19 @@ class BoardRebuild:
 
 # -- jobs over a folder of tables -------------------------------------------------------
 
+def delivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """The table ``csv_files`` as a stream, be it a single Parquet file or a folder of them."""
+    path = table_path(root, "csv_files")
+    if storage.is_folder(spark, path):
+        return files_stream(spark, path, max_files=1000)
+    return files_stream(spark, root, "csv_files.parquet")
+
+
 def stream_csv_screen_job(spark: SparkSession, root: str) -> DataFrame:
     from boardkiln.session import run_folder
 
     out = run_folder(spark, "csv-screen")
-    return run_screen(files_stream(spark, root, "csv_files.parquet"), f"{out}/sink", f"{out}/_checkpoint")
+    return run_screen(delivered_files(spark, root), f"{out}/sink", f"{out}/_checkpoint")
 
 
 def stream_board_rebuild_job(spark: SparkSession, root: str) -> DataFrame:
@@ -150,5 +158,5 @@ def stream_board_rebuild_job(spark: SparkSession, root: str) -> DataFrame:
 
     out = run_folder(spark, "board-stream")
     r = BoardRebuild(spark, read_table(spark, root, "boards"), read_table(spark, root, "templates"), out)
-    r.run(files_stream(spark, root, "csv_files.parquet"), f"{out}/_checkpoint")
+    r.run(delivered_files(spark, root), f"{out}/_checkpoint")
     return r.status()

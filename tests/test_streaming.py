@@ -94,3 +94,15 @@ def test_history_is_replayed_in_order_of_loading(spark, data_root, scratch):
     for got, sql in ((stream.current(), orders.CURRENT_ORDERS_SQL), (stream.latest_scorecard(), metrics.MONTHLY_SCORECARD_SQL)):
         ok, message = oracle.compare(got, root, sql)
         assert ok, message
+
+
+def test_table_of_several_part_files_is_streamed(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.01")
+    for name in ("boards", "templates"):
+        pq.write_table(pq.read_table(os.path.join(source, f"{name}.parquet")), os.path.join(scratch, f"{name}.parquet"))
+    for path, part in land(os.path.join(source, "csv_files.parquet"), os.path.join(scratch, "csv_files.parquet"), 3, "path"):
+        pq.write_table(part, path)
+    for job in (SF.stream_csv_screen_job, SF.stream_board_rebuild_job):
+        got, want = job(spark, scratch), job(spark, source)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
