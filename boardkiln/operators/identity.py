@@ -2,13 +2,17 @@
 
 Two accounts are linked when their normalised phones or e-mails are equal; a person is
 a connected component of these links.  Each shared value links its accounts as a star
-around the value (never all pairs), and components are found by min-label
-propagation: every round, each value takes the smallest label among its accounts and
-each account the smallest label among its values, followed by one pointer jump (an
-account adopts its label's label).  Rounds repeat until no label changes; every round
-is a few shuffles over member-sized tables, staged in the shared folder, so a lost
-executor recomputes only the last round.  Both sides of a join by a value or a label are
-staged tables, which lets Spark split a value or a group that many accounts share.
+around the value (never all pairs); values that only one account has are left out at once.
+
+Components are found by merging: every round, each value picks one of its accounts and
+each account goes over to one that its values picked.  Only accounts that were picked stay
+for the next round, and only with values that still link several of them, so each round
+works on a fraction of the rows before it.  In the end the moves are followed back from
+the last round to the first.  Picking goes by a hash that differs in every round, so a long chain
+of accounts is halved each time, however its ids are ordered.
+
+Both sides of a join by a value or an account are staged tables or shuffled for the join, which
+lets Spark split a value or a group that many accounts share.
 """
 from __future__ import annotations
 
@@ -42,28 +46,58 @@ def member_keys(members: DataFrame) -> DataFrame:
     """``member_id, key``: each member's linking values, tagged by kind."""
     p = members.select("member_id", F.concat(F.lit("p:"), phone_key(F.col("phone"))).alias("key"))
     e = members.select("member_id", F.concat(F.lit("e:"), email_key(F.col("email"))).alias("key"))
-    return p.unionByName(e).where(F.col("key").isNotNull()).distinct()
+    return p.unionByName(e).where(F.col("member_id").isNotNull() & F.col("key").isNotNull())
 
 
-def identity_groups(members: DataFrame) -> DataFrame:
-    """``member_id, group_id, group_size``: group_id is the smallest member id of the person.
+def shared_links(members: DataFrame) -> DataFrame:
+    """``node, link``: the members that share a value with others; the smallest of them names the link.
 
-    Labels only ever get smaller, so the rounds end.
+    Values with the same smallest member are one link, as that member connects them.
     """
-    keys = stage(member_keys(members), "member-keys")
-    labels = stage(members.select("member_id", F.col("member_id").alias("label")).distinct(), "member-labels")
+    keys = member_keys(members)
+    shared = stage(keys.groupBy("key").agg(F.min("member_id").alias("link"), F.max("member_id").alias("last"))
+                   .where("link != last").select("key", "link"), "shared-values")
+    return stage(keys.join(shared, "key").select(F.col("member_id").alias("node"), "link"), "member-links")
+
+
+def merge_linked(links: DataFrame) -> DataFrame:
+    """``node, root``: nodes have the same root if, and only if, links connect them.
+
+    ``links`` is a staged table of ``node, link``.  Nodes without a link to others are left out.
+    """
+    moves = []
     while True:
-        by_key = stage(keys.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("kl")), "key-labels")
-        via_keys = keys.join(by_key, "key").groupBy("member_id").agg(F.min("kl").alias("kl"))
-        # Pointer jump: every account also looks at its label's own label.
-        of_label = labels.select(F.col("member_id").alias("label"), F.col("label").alias("further"))
-        step = stage(labels.join(of_label, "label", "left").join(via_keys, "member_id", "left").select(
-            "member_id", F.col("label").alias("old"), F.least("label", "further", "kl").alias("label")), "member-labels")
-        labels = step.select("member_id", "label")
-        if step.where(F.col("label") != F.col("old")).isEmpty():
+        def first(column: str) -> Column:
+            return F.min_by(column, F.xxhash64(column, F.lit(len(moves))))
+
+        picked = stage(links.groupBy("link").agg(first("node").alias("pick"), F.min("node").alias("low"), F.max("node").alias("high"))
+                       .where("low != high").select("link", "pick"), "picked-members")
+        if picked.isEmpty():
             break
-    sizes = stage(labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes")
-    return labels.join(sizes, "label").select("member_id", F.col("label").alias("group_id"), "group_size")
+        offers = stage(links.join(picked, "link").select("node", "pick"), "member-offers")
+        moves.append(stage(offers.groupBy("node").agg(first("pick").alias("root")), "member-moves"))
+        # Links that picked the same node are one from now on, as that node connects them.
+        links = stage(offers.join(moves[-1], "node").select(F.col("root").alias("node"), F.col("pick").alias("link"))
+                      .distinct(), "member-links")
+    if not moves:
+        return links.select("node", F.col("node").alias("root")).limit(0)
+    roots = moves.pop()
+    while moves:
+        later = roots.select(F.col("node").alias("root"), F.col("root").alias("further"))
+        roots = moves.pop().join(later, "root", "left").select("node", F.coalesce("further", "root").alias("root"))
+    return roots
+
+
+def identity_groups(members: DataFrame) -> DataFrame:
+    """``member_id, group_id, group_size``: group_id is the smallest member id of the person."""
+    linked = stage(merge_linked(shared_links(members)), "linked-members")
+    groups = stage(linked.groupBy("root").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("group_size")),
+                   "member-groups")
+    linked = linked.join(groups, "root").select(F.col("node").alias("member_id"), "group_id", "group_size")
+    ids = members.select("member_id").where(F.col("member_id").isNotNull()).distinct()
+    return ids.join(linked, "member_id", "left").select(
+        "member_id", F.coalesce("group_id", "member_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"))
 
 
 def scorecard_by_person(counted: DataFrame, groups: DataFrame) -> DataFrame:

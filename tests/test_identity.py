@@ -1,5 +1,7 @@
 """Member identity groups on a small made-up directory with chains and odd values."""
+from boardkiln.operators import identity
 from boardkiln.operators.identity import identity_groups
+from boardkiln.sources.storage import stage
 
 
 def test_chains_merge_transitively(spark):
@@ -70,3 +72,30 @@ def test_shuffle_joins_give_the_same_groups(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffled == broadcast
+
+
+def test_each_round_works_on_less_than_the_one_before(spark, monkeypatch):
+    # Made-up directory: 3,000 accounts without a shared value, and a chain of 300 in which
+    # each shares one value with the next.
+    rows = [(i, f"0104000{i:04d}", f"single{i}@x.kr") for i in range(3000)]
+    rows += [(5000 + i, f"0105000{i // 2:04d}", f"chain{(i + 1) // 2}@x.kr") for i in range(300)]
+    members = spark.createDataFrame(rows, "member_id bigint, phone string, email string")
+    written = []
+
+    def counted_stage(df, name):
+        table = stage(df, name)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(identity, "stage", counted_stage)
+    got = {r.member_id: (r.group_id, r.group_size) for r in identity_groups(members).collect()}
+    assert got == {i: (i, 1) for i in range(3000)} | {5000 + i: (5000, 300) for i in range(300)}
+    # Accounts without links are never written, and the rounds for the chain add up to a few times its length.
+    assert sum(written) < 300 * 16
+
+
+def test_repeated_and_missing_member_ids(spark):
+    # Made-up rows: member 4 is listed twice with different phones, one row has no id.
+    rows = [(4, "0101", None), (4, "0102", None), (7, "0101", None), (9, "0102", "a@x.kr"), (None, "0103", "a@x.kr"), (11, "0103", None)]
+    members = spark.createDataFrame(rows, "member_id bigint, phone string, email string")
+    assert sorted(map(tuple, identity_groups(members).collect())) == [(4, 4, 3), (7, 4, 3), (9, 4, 3), (11, 11, 1)]
