@@ -1,4 +1,8 @@
 """Member identity groups on a small made-up directory with chains and odd values."""
+import datetime as dt
+
+import pytest
+
 from boardkiln.operators import identity
 from boardkiln.operators.identity import identity_groups
 from boardkiln.sources.storage import stage
@@ -74,20 +78,26 @@ def test_shuffle_joins_give_the_same_groups(spark):
     assert shuffled == broadcast
 
 
-def test_each_round_works_on_less_than_the_one_before(spark, monkeypatch):
-    # Made-up directory: 3,000 accounts without a shared value, and a chain of 300 in which
-    # each shares one value with the next.
-    rows = [(i, f"0104000{i:04d}", f"single{i}@x.kr") for i in range(3000)]
-    rows += [(5000 + i, f"0105000{i // 2:04d}", f"chain{(i + 1) // 2}@x.kr") for i in range(300)]
-    members = spark.createDataFrame(rows, "member_id bigint, phone string, email string")
-    written = []
+@pytest.fixture()
+def written(monkeypatch):
+    """The number of rows of each table that grouping writes."""
+    counts = []
 
     def counted_stage(df, name):
         table = stage(df, name)
-        written.append(table.count())
+        counts.append(table.count())
         return table
 
     monkeypatch.setattr(identity, "stage", counted_stage)
+    return counts
+
+
+def test_each_round_works_on_less_than_the_one_before(spark, written):
+    # Made-up directory: 3,000 accounts without a shared value, and a chain of 300 in which
+    # each shares one value with the next.
+    rows = [(i, f"0104000{i:04d}", f"single{i}@x.kr") for i in range(3000)]
+    rows += [(5000 + i, f"0105000{i // 2:04d}", f"chain{(i + 1) // 2}@x.kr") for i in range(300)]
+    members = spark.createDataFrame(rows, "member_id bigint, phone string, email string")
     got = {r.member_id: (r.group_id, r.group_size) for r in identity_groups(members).collect()}
     assert got == {i: (i, 1) for i in range(3000)} | {5000 + i: (5000, 300) for i in range(300)}
     # Accounts without links are never written, and the rounds for the chain add up to a few times its length.
@@ -99,3 +109,15 @@ def test_repeated_and_missing_member_ids(spark):
     rows = [(4, "0101", None), (4, "0102", None), (7, "0101", None), (9, "0102", "a@x.kr"), (None, "0103", "a@x.kr"), (11, "0103", None)]
     members = spark.createDataFrame(rows, "member_id bigint, phone string, email string")
     assert sorted(map(tuple, identity_groups(members).collect())) == [(4, 4, 3), (7, 4, 3), (9, 4, 3), (11, 11, 1)]
+
+
+def test_people_are_counted_without_writing_accounts_of_their_own(spark, written):
+    # Made-up orders: one by each of 500 accounts, two by an account that isn't in the directory, one by nobody.
+    # Of the accounts only 1 and 2 share a phone.
+    members = spark.createDataFrame([(i, f"0106000{max(i, 2):04d}", None) for i in range(1, 501)],
+                                    "member_id bigint, phone string, email string")
+    orders = spark.createDataFrame([(i, dt.datetime(2024, 3, 1), 10) for i in [*range(1, 501), 900, 900, None]],
+                                   "member_id bigint, ordered_at timestamp_ntz, paid_won bigint")
+    got = identity.scorecard_by_person(orders, identity_groups(members)).collect()
+    assert list(map(tuple, got)) == [("2024-03", 503, 501, 500, 5030)]
+    assert sum(written) < 50
