@@ -345,9 +345,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most: int = FREQUENT, p
 
     # Rows are told apart by id and text, so copies of a text don't meet in one task.
     key = F.xxhash64(*[F.col(c) for c in documents.columns if c in ("doc_id", "text")])
-    rare = documents.select(key.alias("_key"), others("text").alias("units")).select("_key", F.posexplode("units").alias("no", "unit"))
+    rare = documents.select(key.alias("_key"), others("text").alias("units")).select("_key", F.posexplode_outer("units").alias("no", "unit"))
     # Both uses of the units filter these, so that they share one shuffle.  Repeated rows have the same units; one of each is enough.
-    rare = stage(rare, "rare-words").where("_key is not null and no is not null")
+    rare = rare.where("_key is not null and no is not null")
     rare = rare.repartition(tasks, "_key", "no").dropDuplicates(["_key", "no"])
     # Only the cuts move on, since the units can be told from the text.  The mark at the end of each unit is the first of the next.
     cuts = cut_units(rare, ["_key", "no"], vocabulary, path).select(

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from boardkiln.llm import pieces
 from boardkiln.llm.pieces import SHARED, UNIT, Vocabulary, _neighbours, cut_units, decoder, encode, frequent_words, open_places
+from boardkiln.llm.tables import stage
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -64,3 +66,20 @@ def test_long_texts_without_spaces(spark):
         assert max(np.diff([0, *places, len(word)])) < 3 * 3 * UNIT
     for r in encode(docs, vocabulary).collect():
         assert r.ids == model.encode(r.text)
+
+
+def test_rare_words_are_shuffled_once_and_not_written(spark, monkeypatch):
+    rng, letters = random.Random(3), []
+    texts = [" ".join("".join(rng.choices("aeioulnrst", k=12)) for _ in range(50)) for _ in range(40)]
+
+    def counted_stage(df, name):
+        table = stage(df, name)
+        letters.extend(len(x) for row in table.collect() for x in row if isinstance(x, str))
+        return table
+
+    monkeypatch.setattr(pieces, "stage", counted_stage)
+    encoded = encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), Vocabulary.load(MODEL))
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    assert all(r.ids == model.encode(r.text) for r in encoded.collect())
+    assert sum(letters) < sum(map(len, texts)) / 10
+    assert "ReusedExchange [_key" in encoded._jdf.queryExecution().executedPlan().toString()
