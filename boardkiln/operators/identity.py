@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from boardkiln.functions.text import strip_space
 from boardkiln.operators.metrics import DEFAULT_START
-from boardkiln.operators.orders import CURRENT_ORDERS_SQL, METRIC_COLUMNS, counted_orders, current_orders
+from boardkiln.operators.orders import CURRENT_ORDERS_SQL, counted_orders, current_orders
 from boardkiln.functions.text import month_label
 from boardkiln.sources.storage import stage
 from boardkiln.sources.tables import read_table
@@ -130,7 +130,7 @@ def member_identity_groups_job(spark: SparkSession, root: str) -> DataFrame:
 
 def scorecard_by_person_job(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "service_orders")
-    counted = counted_orders(current_orders(feed, METRIC_COLUMNS, versions=False), DEFAULT_START)
+    counted = counted_orders(current_orders(feed, ["member_id", "ordered_at", "status", "paid_won"], versions=False), DEFAULT_START)
     return scorecard_by_person(counted, identity_groups(read_table(spark, root, "members")))
 
 

@@ -121,3 +121,15 @@ def test_people_are_counted_without_writing_accounts_of_their_own(spark, written
     got = identity.scorecard_by_person(orders, identity_groups(members)).collect()
     assert list(map(tuple, got)) == [("2024-03", 503, 501, 500, 5030)]
     assert sum(written) < 50
+
+
+def test_scorecard_moves_only_the_columns_it_needs(spark, scratch, capsys):
+    # Made-up orders and members.
+    spark.sql("select 1L as order_id, 7L as member_id, timestamp_ntz'2024-03-01' as ordered_at, 'placed' as status, 10L as paid_won, "
+              "timestamp_ntz'2024-03-02' as updated_at").write.parquet(f"{scratch}/service_orders.parquet")
+    spark.sql("select 7L as member_id, '0107' as phone, 'a@x.kr' as email").write.parquet(f"{scratch}/members.parquet")
+    result = identity.scorecard_by_person_job(spark, scratch)
+    assert list(map(tuple, result.collect())) == [("2024-03", 1, 1, 1, 10)]
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "paid_won" in plan and "channel" not in plan and "service:" not in plan
