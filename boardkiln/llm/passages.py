@@ -4,7 +4,9 @@ Every run of five words is hashed by several functions.  Where one function has
 the same place for neighbouring windows of a passage's length, these windows form a compact
 window: a node of the Cartesian tree over the hashes that is at least as wide.  Such nodes
 are exactly the minima of a sliding window, and are computed that way.  Overlapping compact
-windows of two functions gives intervals of windows that share both minima, a signature.
+windows of two functions gives intervals of windows that share both minima, a signature.  Most signatures
+occur in one text only.  So the minima of the first function are counted before, and only
+signatures whose minimum occurs twice are written.  Copies of a text are signed once.
 
 Texts with a signature in common are compared with one of them, so a passage in a million
 documents makes a million pairs and not their square.  Around the intervals of both texts,
@@ -21,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardkiln.llm import words as w
@@ -35,6 +37,9 @@ SIMILARITY = 0.8
 #: at least one of five pairs in more than 99 %.
 BANDS = 5
 
+#: Pairs of texts that one step compares.
+PAIRS = 64
+
 _PLACE = np.uint64((1 << 16) - 1)  # low bits of a hash give way to its place, to be read from the minimum
 _BAND = np.uint64(7)  # low bits of a signature that tell its pair of functions
 _COMPARED = pa.schema([(n, pa.int64()) for n in ("key", "start", "end", "lead", "lead_start", "lead_end", "signature")]
@@ -50,30 +55,69 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - span:width - span + n])
 
 
-def _signatures(width: int) -> Callable:
-    """``key, signature, place, first, last``: the place of one minimum, and the windows that share the signature."""
+class _Windows:
+    """The windows of a passage's length in a batch of texts, and their minima by any hash function."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        found, self.width = w.split(texts), width
+        self.hashes, starts = w.shingles(found, SHINGLE)
+        n, ends = max(len(self.hashes) - width + 1, 0), np.searchsorted(starts, found.first)
+        self.text = np.repeat(np.arange(len(texts)), np.diff(ends))
+        self.places = np.arange(len(self.hashes)) - ends[self.text]  # counted from the start of the text
+        self.full = self.text[len(self.text) - n:] == self.text[:n]  # the window is in one text
+
+    def minima(self, function: int) -> np.ndarray:
+        return _lowest((w.mix(self.hashes ^ np.uint64(function)) & ~_PLACE) | (self.places.astype(np.uint64) & _PLACE), self.width)
+
+    def heads(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last window of every run of equal values; windows that cross texts make runs of their own, left out."""
+        new = np.append(True, (values[1:] != values[:-1]) | (np.diff(self.text[:len(values)]) != 0) | (self.full[1:] != self.full[:-1]))
+        head = np.flatnonzero(new)
+        last = np.append(head[1:], len(new)) - 1
+        return head[self.full[head]], last[self.full[head]]
+
+
+def _minimum_key(low: np.ndarray) -> np.ndarray:
+    """40 bits for the run at a minimum, which take less room than 64 when they are shuffled."""
+    return (w.mix(low >> np.uint64(16)) >> np.uint64(24)).view(np.int64)
+
+
+def _minima(width: int) -> Callable:
+    """``key``: the minima of the first function of each pair, once for each text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in w.steps(b, "text")):
-            found = w.split(batch.column("text"))
-            hashes, starts = w.shingles(found, SHINGLE)
-            if len(hashes) < width:
-                continue
-            full = starts[width - 1:] - starts[:len(starts) - width + 1] == width - 1  # the window is in one text
-            text = np.searchsorted(found.first, starts[:len(full)], "right") - 1
-            keys, places = batch.column("key").to_numpy(), np.arange(len(hashes), dtype=np.uint64)
-            for band in range(BANDS):
-                low = [_lowest((w.mix(hashes ^ np.uint64(2 * band + k + 1)) & ~_PLACE) | (places & _PLACE), width) for k in (0, 1)]
+            windows = _Windows(batch.column("text"), width)
+            for band in range(BANDS if len(windows.full) else 0):
+                low = windows.minima(2 * band + 1)
+                head, _ = windows.heads(low)
+                keys = _minimum_key(low[head])
+                once = np.unique(w.mix(keys.view(np.uint64)) + windows.text[head].astype(np.uint64), return_index=True)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[once])], ["key"])
+
+    return rows
+
+
+def _signatures(width: int, shared: np.ndarray) -> Callable:
+    """``key, signature, place, first, last``: the place of one minimum, and the windows that share the signature.
+
+    Windows whose first minimum isn't in the bits ``shared`` are left out.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in w.steps(b, "text")):
+            windows = _Windows(batch.column("text"), width)
+            keys = batch.column("key").to_numpy()
+            for band in range(BANDS if len(windows.full) else 0):
+                low = [windows.minima(2 * band + k + 1) for k in (0, 1)]
                 signature = w.mix((low[0] >> np.uint64(16)) * np.uint64(0x9E3779B97F4A7C15) + (low[1] >> np.uint64(16)))
                 signature = signature & ~_BAND | np.uint64(band)
-                # Windows that cross texts make runs of their own, which are left out.
-                new = np.append(True, (signature[1:] != signature[:-1]) | (text[1:] != text[:-1]) | (full[1:] != full[:-1]))
-                head = np.flatnonzero(new)
-                last = np.append(head[1:], len(new)) - 1
-                head, last = head[full[head]], last[full[head]]
-                base = np.searchsorted(starts, found.first[text[head]])
-                place = head + ((low[0][head] - head.astype(np.uint64)) & _PLACE).astype(np.int64)
-                columns = [keys[text[head]], signature[head].view(np.int64), place - base, head - base, last - base]
+                head, last = windows.heads(signature)
+                known = maybe_in(shared, _minimum_key(low[0][head]))
+                head, last = head[known], last[known]
+                first = windows.places[head]
+                place = first + ((low[0][head] - first.astype(np.uint64)) & _PLACE).astype(np.int64)
+                columns = [keys[windows.text[head]], signature[head].view(np.int64), place, first, first + last - head]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns[:2]]
                                                  + [pa.array(c, pa.int32()) for c in columns[2:]],
                                                  ["key", "signature", "place", "first", "last"])
@@ -81,30 +125,39 @@ def _signatures(width: int) -> Callable:
     return rows
 
 
-def _runs_of(bits: np.ndarray) -> Callable:
-    """The hashed runs of five words of those texts whose key may be wanted."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashed runs of five words of each text."""
+    for part in (s for b in batches for s in w.steps(b, "text")):
+        found = w.split(part.column("text"))
+        hashes, starts = w.shingles(found, SHINGLE)
+        ends = np.searchsorted(starts, found.first)
+        yield pa.RecordBatch.from_arrays([part.column("key"), pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))], ["key", "runs"])
+
+
+def _only(bits: np.ndarray, inside: bool, then: Callable | None = None) -> Callable:
+    """Applies ``then`` to the rows whose key may be in ``bits``, or to those whose key is surely not."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(maybe_in(bits, batch.column("key").to_numpy())))
-            for part in w.steps(batch, "text"):
-                found = w.split(part.column("text"))
-                hashes, starts = w.shingles(found, SHINGLE)
-                ends = np.searchsorted(starts, found.first)
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))], ["key", "runs"])
+        some = (b.filter(pa.array(maybe_in(bits, b.column("key").to_numpy()) == inside)) for b in batches)
+        return then(some) if then else some
 
     return rows
 
 
 def _groups(values: np.ndarray, gap: int) -> list[np.ndarray]:
     """The places of values that follow one another, in order, with at most ``gap`` between them."""
+    if len(values) == 1:
+        return [np.zeros(1, np.int64)]
     order = np.argsort(values, kind="stable")
     return np.split(order, np.flatnonzero(np.diff(values[order]) > gap) + 1)
 
 
 def _nearest(mine: np.ndarray, other: np.ndarray, expected: np.ndarray, reach: int) -> np.ndarray:
     """Where each run stands in ``other``, nearest to the place expected; -1 if it isn't within ``reach``."""
+    if not reach:
+        there = np.clip(expected, 0, len(other) - 1)
+        return np.where((there == expected) & (other[there] == mine), expected, -1)
     places = np.arange(len(other))
     known = np.sort(other.astype(np.int64) << 32 | places)
     sought = mine.astype(np.int64) << 32
@@ -118,11 +171,11 @@ def _nearest(mine: np.ndarray, other: np.ndarray, expected: np.ndarray, reach: i
     return found
 
 
-def _alike(mine: np.ndarray, other: np.ndarray, at: np.ndarray, place: np.ndarray, width: int,
+def _alike(mine: np.ndarray, other: np.ndarray, at: np.ndarray, place: np.ndarray, ends: tuple[int, int], width: int,
            similarity: float) -> list[tuple[int, int, int, int]]:
     """The stretches of two texts that are alike enough and not part of a longer one.
 
-    ``at`` and ``place`` tell where common runs stand in the texts.  If the sets of runs from
+    ``at`` and ``place`` tell where common runs stand in the texts, ``ends`` where the texts end.  If the sets of runs from
     the first to the last are alike, this is all.  Else each common run adds to a sum and each
     other run between them takes from it, so that it is negative where too few are common.  A
     stretch that is too short takes in the runs next to it, which count as different.
@@ -131,10 +184,19 @@ def _alike(mine: np.ndarray, other: np.ndarray, at: np.ndarray, place: np.ndarra
         return max(width - b + a, 0) + max(width - d + c, 0)
 
     a, b, c, d = int(at[0]), int(at[-1]) + 1, int(place.min()), int(place.max()) + 1
-    one, two = np.unique(mine[a:b]), np.unique(other[c:d])
-    both = len(np.intersect1d(one, two, assume_unique=True))
-    if both >= similarity * (len(one) + len(two) - both + short(a, b, c, d)):
+    most = min(b - a, d - c)
+    if most < similarity * (most + short(a, b, c, d)):
+        whole = False  # too short, even if all runs are common
+    elif b - a == d - c == len(at) >= width and (np.diff(place) == 1).all():
+        whole = True  # equal run for run
+    else:
+        one, two = set(mine[a:b].tolist()), set(other[c:d].tolist())
+        both = len(one & two)
+        whole = both >= similarity * (len(one) + len(two) - both + short(a, b, c, d))
+    if whole:
         found = [(a, b, c, d)]
+    elif len(at) * 2 < width:
+        return []
     else:
         others = np.append(0, np.cumsum(np.diff(at) - 1 + np.abs(np.diff(place) - 1)))
         before = (1 - similarity) * np.arange(len(at)) - similarity * others
@@ -151,21 +213,23 @@ def _alike(mine: np.ndarray, other: np.ndarray, at: np.ndarray, place: np.ndarra
                 found.append(x)
     out = []
     for a, b, c, d in found:
-        a, c = min(a, max(len(mine) - width, 0)), min(c, max(len(other) - width, 0))
+        a, c = min(a, max(ends[0] - width, 0)), min(c, max(ends[1] - width, 0))
         out.append((a, max(b, a + width), c, max(d, c + width)))
     return out
 
 
-def _common(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, width: int, similarity: float) -> set[tuple[int, int, int, int]]:
+def _common(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, sizes: tuple[int, int], longest: int, width: int,
+            similarity: float) -> set[tuple[int, int, int, int]]:
     """Passages of two texts, in runs, near the windows that share a signature.
 
+    ``mine`` and ``other`` are the runs around these windows, and the texts go on to ``sizes``.
     ``parts`` has the columns ``first, last, place`` of both texts.  Windows are taken together
     if they are equally far from their partners, then if nearly so, as words may be inserted
-    or missing, and then if a longer insertion can lie between them.  So a passage that is
+    or missing, and then if an insertion of up to ``longest`` runs can lie between them.  So a passage that is
     common word for word comes out as well where it is part of a longer one that is nearly so.
     """
-    shifts, out = parts[:, 2] - parts[:, 5], set()
-    for gap in (0, width, max(min(len(mine), len(other)) // 4, width)):
+    shifts, out, compared = parts[:, 2] - parts[:, 5], set(), set()
+    for gap in (0, width, max(longest, width)):
         sets = _groups(shifts, gap)
         if gap > width and len(sets) == before:
             break
@@ -182,14 +246,17 @@ def _common(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, width: int,
                 nearest = np.searchsorted(near[order, 2], runs, "right") - 1
                 place = _nearest(mine[a:b], other[c:d], runs - shifts[group][order][np.maximum(nearest, 0)] - c, min(gap, width))
                 at = np.flatnonzero(place >= 0)
-                if len(at):
-                    out.update(_alike(mine, other, at + a, place[at] + c, width, similarity))
+                at, place = at + a, place[at] + c
+                if len(at) and (same := (at.tobytes(), place.tobytes())) not in compared:
+                    compared.add(same)
+                    out.update(_alike(mine, other, at, place, sizes, width, similarity))
     return out
 
 
-def _rest(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, signatures: np.ndarray, width: int) -> list[np.ndarray]:
-    """``signature, place, first, last`` of the windows that have runs which their partner lacks.
+def _rest(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, base: np.ndarray, signatures: np.ndarray, width: int) -> list[np.ndarray]:
+    """``part, signature, place, first, last`` of the windows that have runs which their partner lacks.
 
+    ``parts`` has the columns ``first, last`` of both sides, and ``base`` tells where each part's text starts in ``mine``.
     The least of these runs makes the new signature, so texts that share the whole window meet
     again, and those that share only what the partner has as well do not.
     """
@@ -198,11 +265,11 @@ def _rest(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, signatures: np
         return np.repeat(np.arange(len(size)), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
 
     part, at = spread(parts[:, 0], parts[:, 1])
-    partner, there = spread(parts[:, 3], parts[:, 4])
+    partner, there = spread(parts[:, 2], parts[:, 3])
     runs = mine.view(np.uint32)[at]
-    known = np.isin(part << 32 | runs, partner << 32 | other.view(np.uint32)[there])
-    if known.all():
-        return [np.zeros(0, np.int64)] * 4
+    sought, known = part << 32 | runs, np.sort(partner << 32 | other.view(np.uint32)[there])
+    known = known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought
+    at -= base[part]
     old = signatures.view(np.uint64)
     hashes = (w.mix(runs ^ old[part]) & ~_PLACE) | (at.astype(np.uint64) & _PLACE)
     low = _lowest(np.where(known, ~np.uint64(0), hashes), width)
@@ -214,7 +281,13 @@ def _rest(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, signatures: np
     head, last = head[good], np.minimum(last, ends)[good]
     signature = w.mix(old[part[head]] + (low[head] >> np.uint64(16))) & ~_BAND | old[part[head]] & _BAND
     place = at[head] + ((low[head] - at[head].astype(np.uint64)) & _PLACE).astype(np.int64)
-    return [signature.view(np.int64), place, at[head], at[last]]
+    return [part[head], signature.view(np.int64), place, at[head], at[last]]
+
+
+def _lists(column: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The values of all lists, and where each list starts and the last one ends."""
+    offsets = column.offsets.to_numpy().astype(np.int64)
+    return column.flatten(), offsets - offsets[0]
 
 
 def _verified(width: int, similarity: float) -> Callable:
@@ -224,19 +297,25 @@ def _verified(width: int, similarity: float) -> Callable:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out, rest = [], [[np.zeros(0, np.int64)] * 5]
-            for i in range(batch.num_rows):
-                key, lead = (batch.column(c)[i].as_py() for c in ("key", "lead"))
-                mine, other = (batch.column(c)[i].values.to_numpy() for c in ("runs", "lead_runs"))
-                signatures, *places = (c.to_numpy() for c in batch.column("parts")[i].values.flatten())
-                parts = np.stack(places, 1).astype(np.int64)
-                if key != lead:
-                    out += [(key, a, b + SHINGLE - 1, lead, c, d + SHINGLE - 1) for a, b, c, d in _common(mine, other, parts, width, similarity)]
-                again = _rest(mine, other, parts, signatures, width)
-                rest.append([np.full(len(again[0]), key), *again])
+        for batch in (b.slice(k, PAIRS) for b in batches for k in range(0, b.num_rows, PAIRS)):
+            keys, leads, start, lead_start, size, lead_size = (
+                batch.column(c).to_numpy().astype(np.int64) for c in ("key", "lead", "start", "lead_start", "size", "lead_size"))
+            (runs, at), (lead_runs, lead_at), (parts, part_at) = (_lists(batch.column(c)) for c in ("runs", "lead_runs", "parts"))
+            runs, lead_runs = runs.to_numpy(), lead_runs.to_numpy()
+            signatures, *places = (c.to_numpy() for c in parts.flatten())
+            row = np.repeat(np.arange(len(keys)), np.diff(part_at))
+            # Places count from the first of the runs that came along.
+            parts = np.stack(places, 1).astype(np.int64) - np.repeat(np.stack([start, lead_start], 1)[row], 3, axis=1)
+            out = []
+            for i in np.flatnonzero(keys != leads):
+                a0, c0 = int(start[i]), int(lead_start[i])
+                found = _common(runs[at[i]:at[i + 1]], lead_runs[lead_at[i]:lead_at[i + 1]], parts[part_at[i]:part_at[i + 1]],
+                                (int(size[i]) - a0, int(lead_size[i]) - c0), int(min(size[i], lead_size[i])) // 4, width, similarity)
+                out += [(keys[i], a + a0, b + a0 + SHINGLE - 1, leads[i], c + c0, d + c0 + SHINGLE - 1) for a, b, c, d in found]
+            sides = parts[:, [0, 1, 3, 4]] + np.stack([at[row], at[row], lead_at[row], lead_at[row]], 1)
+            part, *again = _rest(runs, lead_runs, sides, (at[:-1] - start)[row], signatures, width)
             for names, columns in ((["key", "start", "end", "lead", "lead_start", "lead_end"], list(zip(*out)) or [[]] * 6),
-                                   (["key", "signature", "place", "first", "last"], [np.concatenate(c) for c in zip(*rest)])):
+                                   (["key", "signature", "place", "first", "last"], [keys[row[part]], *again])):
                 columns = dict(zip(names, columns))
                 n = len(columns["key"])
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type)
@@ -245,6 +324,13 @@ def _verified(width: int, similarity: float) -> Callable:
     return rows
 
 
+def _around(side: str, width: int) -> list[Column]:
+    """The runs around a pair's windows in one of its texts, where they start, and how many the text has."""
+    start = F.greatest(F.array_min(f"parts.{side}first") - width, F.lit(0))
+    end = F.array_max(f"parts.{side}last") + 2 * width
+    return [F.slice("all_runs", start + 1, end - start).alias(f"{side}runs"), start.alias(f"{side}start"), F.size("all_runs").alias(f"{side}size")]
+
+
 def _pairs(signatures: DataFrame) -> DataFrame:
     """``key, lead, parts``: each text with the ones chosen for its signatures, and the windows that share them."""
     member = F.struct("key", "place", "first", "last")
@@ -269,18 +355,31 @@ def repeated(documents: DataFrame, words: int = WORDS, similarity: float = SIMIL
     """
     width = words - SHINGLE + 1
     texts = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").where("text is not null")
-    signatures = stage(texts.select("key", "text").mapInArrow(
-        _signatures(width), "key bigint, signature bigint, place int, first int, last int"), "signatures")
-    pairs = _pairs(signatures)
-
     ids = texts.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     copies = stage(ids.where("copies > 1").select("key"), "repeated-texts")
+    copied = key_bits(copies, copies.count())
+    texts_only = texts.select("key", "text")
+    once = stage(texts_only.mapInArrow(_only(copied, True), "key bigint, text string").groupBy("key").agg(F.first("text").alias("text")), "texts-once")
+
+    def each(function: Callable, schema: str) -> DataFrame:
+        """Applies a function to every different text once."""
+        return texts_only.mapInArrow(_only(copied, False, function), schema).union(once.mapInArrow(function, schema))
+
+    minima = stage(each(_minima(width), "key bigint").groupBy("key").count().where("count > 1").select("key"), "shared-minima")
+    signatures = stage(each(_signatures(width, key_bits(minima, minima.count())), "key bigint, signature bigint, place int, first int, last int"),
+                       "signatures")
+    pairs = _pairs(signatures)
+
     wanted = pairs.select("key").union(pairs.select(F.col("lead").alias("key"))).union(copies)
-    runs = stage(texts.select("key", "text").mapInArrow(_runs_of(key_bits(wanted)), "key bigint, runs array<int>")
-                 .groupBy("key").agg(F.first("runs").alias("runs")), "passage-runs")
-    lead_runs, found = runs.select(F.col("key").alias("lead"), F.col("runs").alias("lead_runs")), None
+    runs = stage(each(_only(key_bits(wanted, wanted.count()), True, _runs), "key bigint, runs array<int>"), "passage-runs")
+    all_runs, found = runs.withColumnRenamed("runs", "all_runs"), None
     while found is None or not pairs.isEmpty():
-        compared = stage(pairs.join(runs, "key").join(lead_runs, "lead").select("key", "lead", "parts", "runs", "lead_runs").mapInArrow(
+        # The few texts of later rounds are a small table, so the runs of the others aren't moved.
+        mine, leads = (all_runs.join(stage(pairs.select(F.col(side).alias("key")).distinct(), "passage-keys"), "key", "left_semi")
+                       .withColumnRenamed("key", side) for side in ("key", "lead"))
+        near = pairs.join(mine, "key").select("key", "lead", "parts", *_around("", width))
+        near = near.join(leads, "lead").select("key", "lead", "parts", "runs", "start", "size", *_around("lead_", width))
+        compared = stage(near.mapInArrow(
             _verified(width, similarity), ", ".join(f"{f.name} {'int' if f.type == pa.int32() else 'bigint'}" for f in _COMPARED)), "passages")
         passages = compared.where("signature is null").select("key", "start", "end", "lead", "lead_start", "lead_end")
         found = found.union(passages) if found else passages

@@ -1,7 +1,9 @@
 """Shared passages against a search for common runs of words.  Texts are made up for the tests."""
 import random
 
+from boardkiln.llm import passages
 from boardkiln.llm.passages import repeated
+from boardkiln.llm.tables import stage
 
 
 def test_planted_passages(spark):
@@ -83,3 +85,22 @@ def test_recall_of_short_near_copies(spark):
             expected.append(i)
     found = {r.doc_id for r in repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert len(expected) > 1400 and len(found & set(expected)) >= 0.99 * len(expected)
+
+
+def test_signatures_of_unshared_texts_are_not_written(spark, monkeypatch):
+    rng = random.Random(4)
+    text = lambda n: " ".join(f"w{rng.randrange(1_000_000)}" for _ in range(n))
+    shared, copied, written = text(60), text(300), {}
+
+    def counted(df, name):
+        table = stage(df, name)
+        written[name] = max(written.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(passages, "stage", counted)
+    rows = [(i, text(300)) for i in range(400)] + [(500, f"{text(40)} {shared}"), (501, f"{shared} {text(30)}")]
+    rows += [(600 + i, copied) for i in range(50)]
+    got = {(r.doc_id, r.first_id) for r in repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i for i, _ in got} == {500, 501, *range(600, 650)} and {f for i, f in got if i >= 600} == {600}
+    # The 400 other texts and the copies have some 60,000 signatures.
+    assert written["signatures"] < 500
