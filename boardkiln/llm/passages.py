@@ -20,6 +20,8 @@ Texts that share it are compared in the same way, until no two texts share one.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,12 @@ SIMILARITY = 0.8
 #: at least one of five pairs in more than 99 %.
 BANDS = 5
 
-#: Pairs of texts that one step compares.
-PAIRS = 64
+#: Bytes that Spark hands to a Python worker at once, and bytes of text that one step works on.  Hashes, places and minima
+#: take some 20 times the text, and an executor has a worker for each core.
+BATCH_BYTES = 4 << 20
+STEP = 1 << 20
+#: Runs that one step compares, of both texts and of the windows that they share; a larger pair makes a step of its own.
+RUNS = 1 << 17
 
 _PLACE = np.uint64((1 << 16) - 1)  # low bits of a hash give way to its place, to be read from the minimum
 _BAND = np.uint64(7)  # low bits of a signature that tell its pair of functions
@@ -86,7 +92,7 @@ def _minima(width: int) -> Callable:
     """``key``: the minima of the first function of each pair, once for each text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in w.steps(b, "text")):
+        for batch in (s for b in batches for s in w.steps(b, "text", STEP)):
             windows = _Windows(batch.column("text"), width)
             for band in range(BANDS if len(windows.full) else 0):
                 low = windows.minima(2 * band + 1)
@@ -105,7 +111,7 @@ def _signatures(width: int, shared: np.ndarray) -> Callable:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (s for b in batches for s in w.steps(b, "text")):
+        for batch in (s for b in batches for s in w.steps(b, "text", STEP)):
             windows = _Windows(batch.column("text"), width)
             keys = batch.column("key").to_numpy()
             for band in range(BANDS if len(windows.full) else 0):
@@ -127,7 +133,7 @@ def _signatures(width: int, shared: np.ndarray) -> Callable:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashed runs of five words of each text."""
-    for part in (s for b in batches for s in w.steps(b, "text")):
+    for part in (s for b in batches for s in w.steps(b, "text", STEP)):
         found = w.split(part.column("text"))
         hashes, starts = w.shingles(found, SHINGLE)
         ends = np.searchsorted(starts, found.first)
@@ -145,112 +151,142 @@ def _only(bits: np.ndarray, inside: bool, then: Callable | None = None) -> Calla
     return rows
 
 
-def _groups(values: np.ndarray, gap: int) -> list[np.ndarray]:
-    """The places of values that follow one another, in order, with at most ``gap`` between them."""
-    if len(values) == 1:
-        return [np.zeros(1, np.int64)]
-    order = np.argsort(values, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(values[order]) > gap) + 1)
+def _spread(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``size`` numbers from each ``first`` on, one after the other: which range each is of, and the number."""
+    return np.repeat(np.arange(len(size)), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
 
 
-def _nearest(mine: np.ndarray, other: np.ndarray, expected: np.ndarray, reach: int) -> np.ndarray:
-    """Where each run stands in ``other``, nearest to the place expected; -1 if it isn't within ``reach``."""
+class _Side(NamedTuple):
+    """One text of each pair: the runs that came along, where those of each pair start, and where its text ends."""
+
+    runs: np.ndarray
+    at: np.ndarray
+    ends: np.ndarray
+
+
+def _nearest(mine: np.ndarray, other: np.ndarray, expected: np.ndarray, low: np.ndarray, high: np.ndarray, reach: int) -> np.ndarray:
+    """Where each run stands in ``other`` from ``low`` up to ``high``, nearest to the place expected; -1 if it isn't within ``reach``."""
+    near = np.clip(expected, low, high - 1)
     if not reach:
-        there = np.clip(expected, 0, len(other) - 1)
-        return np.where((there == expected) & (other[there] == mine), expected, -1)
-    places = np.arange(len(other))
-    known = np.sort(other.astype(np.int64) << 32 | places)
+        return np.where((near == expected) & (other[near] == mine), expected, -1)
+    known = np.sort(other.astype(np.int64) << 32 | np.arange(len(other)))
     sought = mine.astype(np.int64) << 32
-    at = np.searchsorted(known, sought | np.clip(expected, 0, len(other) - 1))
+    at = np.searchsorted(known, sought | near)
     found, best = np.full(len(mine), -1), np.full(len(mine), reach + 1)
     for k in (np.maximum(at - 1, 0), np.minimum(at, len(known) - 1)):
         place = known[k] - sought
         far = np.abs(place - expected)
-        better = (place >= 0) & (place < len(other)) & (far < best)
+        better = (place >= low) & (place < high) & (far < best)
         found[better], best[better] = place[better], far[better]
     return found
 
 
-def _alike(mine: np.ndarray, other: np.ndarray, at: np.ndarray, place: np.ndarray, ends: tuple[int, int], width: int,
-           similarity: float) -> list[tuple[int, int, int, int]]:
+def _alike(at: np.ndarray, place: np.ndarray, width: int, similarity: float) -> list[tuple[int, int, int, int]]:
     """The stretches of two texts that are alike enough and not part of a longer one.
 
-    ``at`` and ``place`` tell where common runs stand in the texts, ``ends`` where the texts end.  If the sets of runs from
-    the first to the last are alike, this is all.  Else each common run adds to a sum and each
+    ``at`` and ``place`` tell where common runs stand in the texts.  Each common run adds to a sum and each
     other run between them takes from it, so that it is negative where too few are common.  A
     stretch that is too short takes in the runs next to it, which count as different.
     """
-    def short(a: int, b: int, c: int, d: int) -> int:
-        return max(width - b + a, 0) + max(width - d + c, 0)
-
-    a, b, c, d = int(at[0]), int(at[-1]) + 1, int(place.min()), int(place.max()) + 1
-    most = min(b - a, d - c)
-    if most < similarity * (most + short(a, b, c, d)):
-        whole = False  # too short, even if all runs are common
-    elif b - a == d - c == len(at) >= width and (np.diff(place) == 1).all():
-        whole = True  # equal run for run
-    else:
-        one, two = set(mine[a:b].tolist()), set(other[c:d].tolist())
-        both = len(one & two)
-        whole = both >= similarity * (len(one) + len(two) - both + short(a, b, c, d))
-    if whole:
-        found = [(a, b, c, d)]
-    elif len(at) * 2 < width:
-        return []
-    else:
-        others = np.append(0, np.cumsum(np.diff(at) - 1 + np.abs(np.diff(place) - 1)))
-        before = (1 - similarity) * np.arange(len(at)) - similarity * others
-        after = before + 1 - similarity
-        highest = np.maximum.accumulate(after[::-1])[::-1]
-        last = np.searchsorted(-highest, 1e-9 - before, "right") - 1
-        found = []
-        for k in np.flatnonzero(np.diff(np.maximum.accumulate(last), prepend=-1)):
-            part = place[k:last[k] + 1]
-            if len(part) * 2 < width:
-                continue
-            x = int(at[k]), int(at[last[k]]) + 1, int(part.min()), int(part.max()) + 1
-            if after[last[k]] - before[k] + 1e-9 >= similarity * short(*x):
-                found.append(x)
-    out = []
-    for a, b, c, d in found:
-        a, c = min(a, max(ends[0] - width, 0)), min(c, max(ends[1] - width, 0))
-        out.append((a, max(b, a + width), c, max(d, c + width)))
-    return out
-
-
-def _common(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, sizes: tuple[int, int], longest: int, width: int,
-            similarity: float) -> set[tuple[int, int, int, int]]:
-    """Passages of two texts, in runs, near the windows that share a signature.
-
-    ``mine`` and ``other`` are the runs around these windows, and the texts go on to ``sizes``.
+    others = np.append(0, np.cumsum(np.diff(at) - 1 + np.abs(np.diff(place) - 1)))
+    before = (1 - similarity) * np.arange(len(at)) - similarity * others
+    after = before + 1 - similarity
+    highest = np.maximum.accumulate(after[::-1])[::-1]
+    last = np.searchsorted(-highest, 1e-9 - before, "right") - 1
+    found = []
+    for k in np.flatnonzero(np.diff(np.maximum.accumulate(last), prepend=-1)):
+        part = place[k:last[k] + 1]
+        if len(part) * 2 < width:
+            continue
+        a, b, c, d = int(at[k]), int(at[last[k]]) + 1, int(part.min()), int(part.max()) + 1
+        if after[last[k]] - before[k] + 1e-9 >= similarity * (max(width - b + a, 0) + max(width - d + c, 0)):
+            found.append((a, b, c, d))
+    return found
+
+
+def _different(side: _Side, pair: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The different runs from ``a`` to ``b``, sorted, each with the number of its stretch in the upper half."""
+    stretch, at = _spread(side.at[pair] + a, b - a)
+    runs = np.sort(stretch << 32 | side.runs.view(np.uint32)[at])
+    return runs[np.append(True, runs[1:] != runs[:-1])[:len(runs)]]
+
+
+def _near(parts: np.ndarray, pair: np.ndarray, sets: np.ndarray, gap: np.ndarray, reach: int, mine: _Side, other: _Side,
+          width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``start, pair, at, place``: the common runs around each group of windows, and where each group's runs start.
+
+    A group is the windows of one of the ``sets`` that lie at most ``gap`` apart.
+    """
+    order = np.lexsort((parts[:, 0], sets))
+    parts, pair, sets, gap = parts[order], pair[order], sets[order], gap[order]
+    ends = np.maximum.accumulate(sets << 32 | parts[:, 1])
+    new = np.append(True, (sets[1:] != sets[:-1]) | (parts[1:, 0] > (ends[:-1] & 0xFFFFFFFF) + np.maximum(gap, 3 * width)[1:]))
+    head = np.flatnonzero(new)
+    pair = pair[head]
+    a, c = (np.maximum(np.minimum.reduceat(parts[:, k], head) - width, 0) for k in (0, 3))
+    b, d = (np.minimum(np.maximum.reduceat(parts[:, k], head) + 2 * width, np.diff(side.at)[pair]) for k, side in ((1, mine), (4, other)))
+    # The part whose place is the last before each run tells where the run is expected.
+    group = np.cumsum(new) - 1
+    parts = parts[np.lexsort((parts[:, 2], group))]
+    of, run = _spread(a, b - a)
+    passed = np.cumsum(np.bincount((np.cumsum(b - a) - b)[group] + parts[:, 2], minlength=len(run)))
+    shift = (parts[:, 2] - parts[:, 5])[np.maximum(passed - 1, head[of])]
+    # The stretches of the other texts follow one another, so that one search serves all.
+    _, there = _spread(other.at[pair] + c, d - c)
+    high = np.cumsum(d - c)
+    low = high - d + c
+    place = _nearest(mine.runs[mine.at[pair][of] + run], other.runs[there], run - shift + (low - c)[of], low[of], high[of], reach)
+    common = place >= 0
+    of = of[common]
+    start = np.flatnonzero(np.append(True, of[1:] != of[:-1])[:len(of)])
+    return start, pair[of[start]], run[common], place[common] - (low - c)[of]
+
+
+def _common(mine: _Side, other: _Side, parts: np.ndarray, pair: np.ndarray, longest: np.ndarray, width: int, similarity: float) -> np.ndarray:
+    """``pair, start, end, start, end``: passages of the two texts of each pair, in runs, near the windows that share a signature.
+
     ``parts`` has the columns ``first, last, place`` of both texts.  Windows are taken together
     if they are equally far from their partners, then if nearly so, as words may be inserted
     or missing, and then if an insertion of up to ``longest`` runs can lie between them.  So a passage that is
     common word for word comes out as well where it is part of a longer one that is nearly so.
+
+    If the sets of runs from a group's first common run to its last are alike, this is all.
     """
-    shifts, out, compared = parts[:, 2] - parts[:, 5], set(), set()
-    for gap in (0, width, max(longest, width)):
-        sets = _groups(shifts, gap)
-        if gap > width and len(sets) == before:
-            break
-        before = len(sets)
-        for some in sets:
-            some = some[np.argsort(parts[some, 0], kind="stable")]
-            ends = np.maximum.accumulate(parts[some, 1])
-            for group in np.split(some, np.flatnonzero(parts[some[1:], 0] > ends[:-1] + max(gap, 3 * width)) + 1):
-                near = parts[group]
-                a, b = max(near[:, 0].min() - width, 0), min(near[:, 1].max() + 2 * width, len(mine))
-                c, d = max(near[:, 3].min() - width, 0), min(near[:, 4].max() + 2 * width, len(other))
-                order = np.argsort(near[:, 2], kind="stable")
-                runs = np.arange(a, b)
-                nearest = np.searchsorted(near[order, 2], runs, "right") - 1
-                place = _nearest(mine[a:b], other[c:d], runs - shifts[group][order][np.maximum(nearest, 0)] - c, min(gap, width))
-                at = np.flatnonzero(place >= 0)
-                at, place = at + a, place[at] + c
-                if len(at) and (same := (at.tobytes(), place.tobytes())) not in compared:
-                    compared.add(same)
-                    out.update(_alike(mine, other, at, place, sizes, width, similarity))
-    return out
+    shift = parts[:, 2] - parts[:, 5]
+    order = np.lexsort((shift, pair))
+    parts, pair, shift = parts[order], pair[order], shift[order]
+    found, compared, before = [], set(), None
+    for gap in (np.zeros(len(pair), np.int64), np.full(len(pair), width), np.maximum(longest, width)[pair]):
+        new = np.append(True, (pair[1:] != pair[:-1]) | (np.diff(shift) > gap[1:]))[:len(pair)]
+        count = np.bincount(pair[new], minlength=len(longest))
+        some = (gap <= width) if before is None or (gap == width).all() else (gap > width) & (count != before)[pair]
+        before = count
+        if not some.any():
+            continue
+        start, of, at, place = _near(parts[some], pair[some], np.cumsum(new)[some], gap[some], min(gap.max(), width), mine, other, width)
+        if not len(start):
+            continue
+        size = np.diff(np.append(start, len(at)))
+        a, b, c, d = at[start], at[start + size - 1] + 1, np.minimum.reduceat(place, start), np.maximum.reduceat(place, start) + 1
+        short = np.maximum(width - b + a, 0) + np.maximum(width - d + c, 0)
+        most = np.minimum(b - a, d - c)
+        enough = most >= similarity * (most + short)  # else too short, even if all runs are common
+        breaks = np.append(0, np.cumsum(np.diff(place) != 1))
+        whole = enough & (b - a == size) & (d - c == size) & (size >= width) & (breaks[start + size - 1] == breaks[start])  # equal run for run
+        rest = np.flatnonzero(enough & ~whole)
+        one, two = _different(mine, of[rest], a[rest], b[rest]), _different(other, of[rest], c[rest], d[rest])
+        both = np.sort(np.concatenate([one, two]))
+        one, two, both = (np.bincount(x >> 32, minlength=len(rest)) for x in (one, two, both[1:][both[1:] == both[:-1]]))
+        whole[rest] = both >= similarity * (one + two - both + short[rest])
+        found.append(np.stack([of, a, b, c, d], 1)[whole])
+        for i in np.flatnonzero(~whole & (size * 2 >= width)):
+            x, y = (v[start[i]:start[i] + size[i]] for v in (at, place))
+            if (same := (of[i], x.tobytes(), y.tobytes())) not in compared:
+                compared.add(same)
+                found += [np.array([[of[i], *z]]) for z in _alike(x, y, width, similarity)]
+    pair, a, b, c, d = np.concatenate([np.zeros((0, 5), np.int64), *found]).T
+    a, c = (np.minimum(x, np.maximum(side.ends[pair] - width, 0)) for x, side in ((a, mine), (c, other)))
+    return np.unique(np.stack([pair, a, np.maximum(b, a + width), c, np.maximum(d, c + width)], 1), axis=0)
 
 
 def _rest(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, base: np.ndarray, signatures: np.ndarray, width: int) -> list[np.ndarray]:
@@ -260,12 +296,8 @@ def _rest(mine: np.ndarray, other: np.ndarray, parts: np.ndarray, base: np.ndarr
     The least of these runs makes the new signature, so texts that share the whole window meet
     again, and those that share only what the partner has as well do not.
     """
-    def spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        size = last - first + width
-        return np.repeat(np.arange(len(size)), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - first, size)
-
-    part, at = spread(parts[:, 0], parts[:, 1])
-    partner, there = spread(parts[:, 2], parts[:, 3])
+    part, at = _spread(parts[:, 0], parts[:, 1] - parts[:, 0] + width)
+    partner, there = _spread(parts[:, 2], parts[:, 3] - parts[:, 2] + width)
     runs = mine.view(np.uint32)[at]
     sought, known = part << 32 | runs, np.sort(partner << 32 | other.view(np.uint32)[there])
     known = known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought
@@ -290,6 +322,16 @@ def _lists(column: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return column.flatten(), offsets - offsets[0]
 
 
+def _steps(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch of pairs with at most :data:`RUNS` runs, or one pair."""
+    runs, lead_runs, parts = (_lists(batch.column(c))[1] for c in ("runs", "lead_runs", "parts"))
+    total, a = runs + lead_runs + parts * width, 0
+    while a < len(batch):
+        b = max(a + 1, int(np.searchsorted(total, total[a] + RUNS, "right")) - 1)
+        yield batch.slice(a, b - a)
+        a = b
+
+
 def _verified(width: int, similarity: float) -> Callable:
     """Passages that are alike enough: where they lie in the text and in the one it is compared with, in words.
 
@@ -297,7 +339,7 @@ def _verified(width: int, similarity: float) -> Callable:
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(k, PAIRS) for b in batches for k in range(0, b.num_rows, PAIRS)):
+        for batch in (s for b in batches for s in _steps(b, width)):
             keys, leads, start, lead_start, size, lead_size = (
                 batch.column(c).to_numpy().astype(np.int64) for c in ("key", "lead", "start", "lead_start", "size", "lead_size"))
             (runs, at), (lead_runs, lead_at), (parts, part_at) = (_lists(batch.column(c)) for c in ("runs", "lead_runs", "parts"))
@@ -306,15 +348,13 @@ def _verified(width: int, similarity: float) -> Callable:
             row = np.repeat(np.arange(len(keys)), np.diff(part_at))
             # Places count from the first of the runs that came along.
             parts = np.stack(places, 1).astype(np.int64) - np.repeat(np.stack([start, lead_start], 1)[row], 3, axis=1)
-            out = []
-            for i in np.flatnonzero(keys != leads):
-                a0, c0 = int(start[i]), int(lead_start[i])
-                found = _common(runs[at[i]:at[i + 1]], lead_runs[lead_at[i]:lead_at[i + 1]], parts[part_at[i]:part_at[i + 1]],
-                                (int(size[i]) - a0, int(lead_size[i]) - c0), int(min(size[i], lead_size[i])) // 4, width, similarity)
-                out += [(keys[i], a + a0, b + a0 + SHINGLE - 1, leads[i], c + c0, d + c0 + SHINGLE - 1) for a, b, c, d in found]
+            differ = (keys != leads)[row]
+            pair, *found = _common(_Side(runs, at, size - start), _Side(lead_runs, lead_at, lead_size - lead_start), parts[differ], row[differ],
+                                   np.minimum(size, lead_size) // 4, width, similarity).T
+            a, b, c, d = (x + y[pair] for x, y in zip(found, (start, start + SHINGLE - 1, lead_start, lead_start + SHINGLE - 1)))
             sides = parts[:, [0, 1, 3, 4]] + np.stack([at[row], at[row], lead_at[row], lead_at[row]], 1)
             part, *again = _rest(runs, lead_runs, sides, (at[:-1] - start)[row], signatures, width)
-            for names, columns in ((["key", "start", "end", "lead", "lead_start", "lead_end"], list(zip(*out)) or [[]] * 6),
+            for names, columns in ((["key", "start", "end", "lead", "lead_start", "lead_end"], [keys[pair], a, b, leads[pair], c, d]),
                                    (["key", "signature", "place", "first", "last"], [keys[row[part]], *again])):
                 columns = dict(zip(names, columns))
                 n = len(columns["key"])
@@ -343,6 +383,21 @@ def _pairs(signatures: DataFrame) -> DataFrame:
         "key", F.col("lead.key").alias("lead")).agg(F.collect_set(part).alias("parts")), "passage-pairs")
 
 
+@contextmanager
+def _batches(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within this context Python workers get at most ``size`` bytes at once, or one row."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def repeated(documents: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Passages of at least ``words`` words that another document has as well.
 
@@ -353,7 +408,11 @@ def repeated(documents: DataFrame, words: int = WORDS, similarity: float = SIMIL
     with equal ``first_id, first_start`` tell who shares the passage.  A text that several
     rows have is a passage as a whole.  Null and shorter texts have none.
     """
-    width = words - SHINGLE + 1
+    with _batches(documents.sparkSession, BATCH_BYTES):  # all that runs in Python is staged in here
+        return _repeated(documents, words - SHINGLE + 1, similarity)
+
+
+def _repeated(documents: DataFrame, width: int, similarity: float) -> DataFrame:
     texts = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").where("text is not null")
     ids = texts.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
     copies = stage(ids.where("copies > 1").select("key"), "repeated-texts")

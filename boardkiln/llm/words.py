@@ -54,9 +54,9 @@ class Words(NamedTuple):
         return self.data[self.starts[a]:self.ends[b - 1]].tobytes().decode("utf-8", "replace")
 
 
-def steps(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with at most :data:`STEP` bytes of text, or one row."""
-    yield from (batch.slice(a, b - a) for a, b in _cuts(batch.column(column), STEP))
+def steps(batch: pa.RecordBatch, column: str, size: int = STEP) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most ``size`` bytes of text, or one row."""
+    yield from (batch.slice(a, b - a) for a, b in _cuts(batch.column(column), size))
 
 
 def pieces(texts: pa.Array, size: int = STEP) -> Iterator[pa.Array]:

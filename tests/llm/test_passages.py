@@ -1,5 +1,9 @@
 """Shared passages against a search for common runs of words.  Texts are made up for the tests."""
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from boardkiln.llm import passages
 from boardkiln.llm.passages import repeated
@@ -104,3 +108,25 @@ def test_signatures_of_unshared_texts_are_not_written(spark, monkeypatch):
     assert {i for i, _ in got} == {500, 501, *range(600, 650)} and {f for i, f in got if i >= 600} == {600}
     # The 400 other texts and the copies have some 60,000 signatures.
     assert written["signatures"] < 500
+
+
+def test_memory_does_not_grow_with_the_batch():
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(50_000)}" for _ in range(300)) for _ in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(len(texts))), "text": texts})
+    everything = np.full(1 << 10, 255, np.uint8)
+    for function in (passages._minima(46), passages._signatures(46, everything), passages._runs):
+        tracemalloc.start()
+        rows = sum(b.num_rows for b in function(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows >= len(texts) and peak < 50e6
+
+
+def test_workers_get_small_batches(spark, monkeypatch):
+    name, during = "spark.sql.execution.arrow.maxBytesPerBatch", set()
+    before = spark.conf.get(name)
+    monkeypatch.setattr(passages, "stage", lambda df, folder: during.add(spark.conf.get(name)) or stage(df, folder))
+    text = " ".join(f"w{i}" for i in range(60))
+    assert repeated(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).count() == 2
+    assert during == {str(passages.BATCH_BYTES)} and spark.conf.get(name) == before
